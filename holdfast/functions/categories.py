@@ -1,0 +1,15 @@
+"""Looking categories up in a small mapping without a join."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lookup(category: Column, values: Mapping[str | None, float], default: float) -> Column:
+    """The value of a category, or ``default`` if it has none. The key ``None`` matches null."""
+    choice = F.when(category.isNull(), values.get(None, default))
+    for key, value in values.items():
+        if key is not None:
+            choice = choice.when(category == key, value)
+    return choice.otherwise(default)

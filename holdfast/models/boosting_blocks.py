@@ -1,0 +1,160 @@
+"""The arithmetic that a boosting task does on one block of rows.
+
+Trees are complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``. A node
+that does not split sends all its rows left.
+
+This module is shipped to the executors with each task, so it imports nothing else from the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+BYTE_VALUES = 256
+
+# Derivative sums under the numbers of their training set and booster.
+KeyedSums = tuple[tuple[int, int], np.ndarray]
+
+
+class Splits(NamedTuple):
+    """The candidate splits of a training set, one array entry each. Entry 0 is the split that splits nothing.
+
+    A row goes right if ``features[feature] > threshold``. In a block, where a byte holds either the bin of one
+    numeric feature or eight indicators, the same test reads ``(codes[byte] & mask) > cut``.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    byte: np.ndarray
+    mask: np.ndarray
+    cut: np.ndarray
+
+    @classmethod
+    def of(cls, edges: list[list[float]], n_features: int) -> Splits:
+        """From the bin edges of the leading, numeric features. All further features are indicators."""
+        entries = [(0, np.finfo(float).max, 0, 0, 0)]
+        for feature, own in enumerate(edges):
+            entries += [(feature, edge, feature, BYTE_VALUES - 1, cut) for cut, edge in enumerate(own)]
+        for bit, feature in enumerate(range(len(edges), n_features)):
+            entries.append((feature, 0.5, len(edges) + bit // 8, 1 << bit % 8, 0))
+        types = (np.intp, float, np.intp, np.uint8, np.uint8)
+        return cls(*(np.array(values, dtype) for values, dtype in zip(zip(*entries), types)))
+
+    def turns_right(self, chosen: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """For each of the ``chosen`` splits, which rows of a block it would send right."""
+        return (codes[self.byte[chosen]] & self.mask[chosen, None]) > self.cut[chosen, None]
+
+
+class Progress(NamedTuple):
+    """What a task must know about one booster.
+
+    Attributes:
+        trees: The splits of the trees that were finished since the blocks' margins were stored.
+        leaves: The leaf values of those trees.
+        growing: The unfinished trees. Row ``d`` is the one that has ``d`` levels of splits so far.
+    """
+
+    trees: np.ndarray
+    leaves: np.ndarray
+    growing: np.ndarray
+
+
+class Block(NamedTuple):
+    """One Arrow batch of a training set's rows, column by column, with their log-odds under each booster."""
+
+    dataset: int
+    codes: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    margins: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            for dataset, *cells in zip(*batch.columns):
+                types = (np.uint8, np.int8, float, float)
+                codes, label, weight, margins = (np.frombuffer(c.as_buffer(), t) for c, t in zip(cells, types))
+                shape = (-1, len(label))
+                yield cls(dataset.as_py(), codes.reshape(shape), label, weight, margins.reshape(shape))
+
+    def write(self) -> pa.RecordBatch:
+        cells = [self.dataset, *(array.tobytes() for array in self[1:])]
+        return pa.RecordBatch.from_pylist([dict(zip(self._fields, cells))])
+
+    def margin(self, booster: int, splits: Splits, progress: Progress) -> np.ndarray:
+        """The rows' log-odds under all the trees that a booster has finished."""
+        margin = self.margins[booster].copy()
+        for tree, leaves in zip(progress.trees, progress.leaves):
+            margin += leaves.take(descend(splits.turns_right(tree, self.codes)))
+        return margin
+
+    def derivative_sums(self, booster: int, splits: Splits, progress: Progress) -> np.ndarray:
+        """Sum the first and second derivatives of the log loss over the open nodes of the growing trees.
+
+        The result is indexed by (derivative, node, split) and covers the rows that the split would send right.
+        The entry of split 0 covers all the node's rows.
+        """
+        probability = 1 / (1 + np.exp(-self.margin(booster, splits, progress)))
+        derivatives = self.weight * np.array([probability - self.label, probability * (1 - probability)])
+        n_levels, n_nodes = progress.growing.shape
+        derivatives = np.tile(derivatives, n_levels)
+        decided = [tree[: 2**level - 1] for level, tree in enumerate(progress.growing)]
+        nodes = [len(tree) + descend(splits.turns_right(tree, self.codes)) for tree in decided]
+        first_cells = np.array(nodes, np.intp) * BYTE_VALUES
+
+        covers = (np.arange(BYTE_VALUES, dtype=np.uint8)[:, None] & splits.mask) > splits.cut
+        covers[:, 0] = True
+        sums = np.empty((2, n_nodes, len(splits.byte)))
+        for byte, codes in enumerate(self.codes):
+            cells, own = (first_cells + codes).ravel(), splits.byte == byte
+            histograms = np.array([np.bincount(cells, row, n_nodes * BYTE_VALUES) for row in derivatives])
+            sums[:, :, own] = histograms.reshape(2, n_nodes, BYTE_VALUES) @ covers[:, own].astype(float)
+        return sums
+
+
+def feature_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Feature vectors as a matrix indexed by (feature, row)."""
+    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
+
+
+def pack(features: np.ndarray, edges: list[list[float]]) -> np.ndarray:
+    """The byte codes of a (feature, row) matrix."""
+    bins = [np.searchsorted(own, values).astype(np.uint8) for own, values in zip(edges, features)]
+    return np.vstack([*bins, np.packbits(features[len(edges) :] > 0.5, axis=0, bitorder="little")])
+
+
+def descend(turns_right: np.ndarray) -> np.ndarray:
+    """Where each row arrives below some whole levels of nodes, counted from the left.
+
+    ``turns_right`` says for every one of those nodes which rows it would send right.
+    """
+    n_rows = turns_right.shape[1]
+    reached, place = np.ones((1, n_rows), bool), np.zeros(n_rows, np.uint16)
+    while len(reached) <= len(turns_right):
+        right = reached & turns_right[len(reached) - 1 : 2 * len(reached) - 1]
+        place += place + right.any(axis=0)
+        reached = np.concatenate([reached ^ right, right], axis=1).reshape(-1, n_rows)
+    return place
+
+
+def add_sums(parts: Iterable[KeyedSums]) -> dict[tuple[int, int], np.ndarray]:
+    totals = {}
+    for key, sums in parts:
+        totals[key] = totals.get(key, 0) + sums
+    return totals
+
+
+def write_sums(totals: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    rows = [{"dataset": key[0], "booster": key[1], "sums": sums.tobytes()} for key, sums in totals.items()]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[KeyedSums]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield (row["dataset"], row["booster"]), np.frombuffer(row["sums"])

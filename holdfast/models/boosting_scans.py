@@ -1,0 +1,109 @@
+"""The Spark side of boosting: binning training rows into blocks, and scanning the blocks.
+
+The functions that run in tasks are closures over ``boosting_blocks``, which is pickled by value, so executors
+do not need this package installed.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.frames import union_all
+from holdfast.functions.numbers import double_array
+from holdfast.models import boosting_blocks
+from holdfast.models.boosting_blocks import Block, Progress, Splits, add_sums, feature_matrix, pack, read_sums, write_sums
+from holdfast.models.learner import WEIGHT, TrainingSet, fitting_partitions
+from holdfast.models.stages import FEATURES
+from holdfast.runtime import checkpointed, map_concurrently
+from holdfast.spec import LABEL
+
+cloudpickle.register_pickle_by_value(boosting_blocks)
+
+# How many partitions' sums may meet in one place. More than that are first added up by further tasks.
+FAN_IN = 32
+
+_BLOCK_SCHEMA = "dataset bigint, codes binary, label binary, weight binary, margins binary"
+_SUMS_SCHEMA = "dataset bigint, booster bigint, sums binary"
+
+Batches = Iterable[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Several training sets as one checkpointed table of blocks, with the candidate splits of each set."""
+
+    blocks: DataFrame
+    partitions: int
+    splits: list[Splits]
+
+    @classmethod
+    def of(cls, sets: Sequence[TrainingSet], weight: Column, bins: int, boosters: int) -> BinnedRows:
+        """Bin each set at its own quantiles, and start the margins of its boosters at 0."""
+        spark = sets[0].spark
+        edges = map_concurrently(spark, lambda data: _bin_edges(data, bins), sets)
+        blocks = union_all(_blocks(data.weighted(weight), i, edges[i], boosters) for i, data in enumerate(sets))
+        partitions = fitting_partitions(spark, boosters * sum(data.counts.total for data in sets))
+        splits = [Splits.of(own, len(data.encoder.encoding.features)) for data, own in zip(sets, edges)]
+        return cls(checkpointed(blocks.coalesce(partitions)), partitions, splits)
+
+    def derivative_sums(self, progress: list[list[Progress]]) -> dict[tuple[int, int], np.ndarray]:
+        """One scan: the totals of :meth:`Block.derivative_sums` for each training set and booster."""
+        splits = self.splits
+
+        def sum_partition(batches: Batches) -> Batches:
+            sums = (
+                ((block.dataset, booster), block.derivative_sums(booster, splits[block.dataset], own))
+                for block in Block.read(batches)
+                for booster, own in enumerate(progress[block.dataset])
+            )
+            return write_sums(add_sums(sums))
+
+        sums, holders = self.blocks.mapInArrow(sum_partition, _SUMS_SCHEMA), self.partitions
+        while holders > FAN_IN:
+            holders = math.ceil(holders / FAN_IN)
+            gathered = sums.repartitionById(holders, F.spark_partition_id() % holders)
+            sums = gathered.mapInArrow(lambda batches: write_sums(add_sums(read_sums(batches))), _SUMS_SCHEMA)
+        return add_sums(((dataset, booster), np.frombuffer(data)) for dataset, booster, data in sums.collect())
+
+    def with_margins(self, progress: list[list[Progress]]) -> BinnedRows:
+        """A new checkpoint whose margins include the newly finished trees."""
+        splits = self.splits
+
+        def update_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for block in Block.read(batches):
+                own = enumerate(progress[block.dataset])
+                margins = [block.margin(booster, splits[block.dataset], trees) for booster, trees in own]
+                yield block._replace(margins=np.array(margins)).write()
+
+        return replace(self, blocks=checkpointed(self.blocks.mapInArrow(update_partition, _BLOCK_SCHEMA)))
+
+
+def _bin_edges(data: TrainingSet, bins: int) -> list[list[float]]:
+    """The distinct quantiles of each numeric feature."""
+    n_numeric = len(data.encoder.encoding.scales)
+    if not n_numeric:
+        return []
+    shares = double_array([step / bins for step in range(1, bins)])
+    values = data.rows.select(vector_to_array(FEATURES).alias(FEATURES))
+    quantiles = values.agg(*(F.percentile_approx(F.col(FEATURES)[slot], shares) for slot in range(n_numeric)))
+    return [sorted(set(own)) for own in quantiles.first()]
+
+
+def _blocks(rows: DataFrame, dataset: int, edges: list[list[float]], boosters: int) -> DataFrame:
+    def pack_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, label, weight = batch.columns
+            codes = pack(feature_matrix(vectors), edges)
+            yield Block(dataset, codes, label.to_numpy(), weight.to_numpy(), np.zeros((boosters, len(batch)))).write()
+
+    columns = rows.select(vector_to_array(FEATURES), F.col(LABEL).cast("tinyint"), WEIGHT)
+    return columns.mapInArrow(pack_partition, _BLOCK_SCHEMA)

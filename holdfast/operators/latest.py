@@ -1,0 +1,16 @@
+"""The newest row of each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in ``order``. Null is a key like any other.
+
+    This is an aggregate and not a window, so each task sends on one row per key, however hot the key is.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)
