@@ -6,8 +6,11 @@ cannot give only the two-valued fields a single slot. Either changes the optimum
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
+from statistics import mode
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,9 @@ MAX_FEATURES = 10_000
 _NUMERIC_PREFIX, _CATEGORY_PREFIX, _NULL_NAME = "num__", "cat__", "nan"
 _NO_SLOT, _UNSEEN = -1, -2
 
+Scales = dict[str, tuple[float, float]]
+Levels = dict[str, list[str | None]]
+
 
 class Feature(NamedTuple):
     """One slot of the vector. A numeric one has a center and a spread, and an indicator has neither."""
@@ -45,16 +51,21 @@ class Encoding:
         levels: The values of each categorical field by code point, with ``None`` last if null occurred.
     """
 
-    scales: dict[str, tuple[float, float]]
-    levels: dict[str, list[str | None]]
+    scales: Scales
+    levels: Levels
 
     @classmethod
     def learn(cls, rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Encoding:
         """Learn from clean rows. They are read twice, so checkpoint any that are costly to make."""
+        return cls.learn_each(rows, [F.lit(True)], spec)[0]
+
+    @classmethod
+    def learn_each(cls, rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> list[Encoding]:
+        """Learn a separate encoding from the rows that meet each condition, in the same two scans."""
         scales, levels = run_concurrently(
-            rows.sparkSession, lambda: learn_scales(rows, spec), lambda: learn_levels(rows, spec)
+            rows.sparkSession, lambda: _scales(rows, subsets, spec), lambda: _levels(rows, subsets, spec)
         )
-        return cls(scales, levels)
+        return list(map(cls, scales, levels))
 
     @cached_property
     def features(self) -> list[Feature]:
@@ -95,33 +106,17 @@ class Encoding:
         )
 
 
-def learn_scales(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> dict[str, tuple[float, float]]:
+def learn_scales(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Scales:
     """Center and spread of each numeric field. A constant field has spread 1, and an empty one center 0."""
-    if not spec.numeric:
-        return {}
-    statistics = rows.agg(*(F.struct(F.min(f), F.max(f), F.avg(f), F.stddev_pop(f)) for f in spec.numeric))
-    return {
-        field: (float(low or 0), 1.0) if low == high else (mean, deviation or 1.0)
-        for field, (low, high, mean, deviation) in zip(spec.numeric, statistics.first())
-    }
+    return _scales(rows, [F.lit(True)], spec)[0]
 
 
-def learn_levels(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> dict[str, list[str | None]]:
+def learn_levels(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Levels:
     """Every value of each categorical field, however rare. Fails if a field has run away into free text."""
-    if not spec.categorical:
-        return {}
-    room = MAX_FEATURES - len(spec.numeric)
-    found = stack_categories(rows, spec.categorical).distinct().take(room + 1)
-    levels = {field: [] for field in spec.categorical}
-    for field, category in sorted(found, key=lambda row: (row.category is None, row.category or "")):
-        levels[field].append(category)
-    if len(found) > room:
-        widest = max(levels, key=lambda field: len(levels[field]))
-        raise ValueError(f"Encoding needs more than {MAX_FEATURES} features. Is {widest} an id or free text?")
-    return levels
+    return _levels(rows, [F.lit(True)], spec)[0]
 
 
-def scaled_numbers(scales: dict[str, tuple[float, float]]) -> dict[str, Column]:
+def scaled_numbers(scales: Scales) -> dict[str, Column]:
     """Each numeric field in standard units. A missing value becomes 0, which is the mean."""
     return {
         field: F.coalesce((F.col(field) - center) / spread, F.lit(0.0))
@@ -133,3 +128,31 @@ def feature_name_column(field: Column, category: Column, spec: FeatureSpec = SUB
     """The name that an encoding gives the feature of this field and category."""
     indicator = F.concat(F.lit(_CATEGORY_PREFIX), field, F.lit("_"), F.coalesce(category, F.lit(_NULL_NAME)))
     return F.when(field.isin(*spec.numeric), F.concat(F.lit(_NUMERIC_PREFIX), field)).otherwise(indicator)
+
+
+def _scales(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> list[Scales]:
+    members = rows.select(F.posexplode(F.array(*subsets)).alias("_subset", "_is_member"), *spec.numeric)
+    statistics = (F.struct(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in spec.numeric)
+    scales = [dict.fromkeys(spec.numeric, (0.0, 1.0)) for _ in subsets]
+    for subset, by_field in members.where("_is_member").groupBy("_subset").agg(F.struct(*statistics)).collect():
+        for field, (low, high, mean, deviation) in zip(spec.numeric, by_field):
+            scales[subset][field] = (float(low or 0), 1.0) if low == high else (mean, deviation or 1.0)
+    return scales
+
+
+def _levels(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> list[Levels]:
+    if not spec.categorical:
+        return [{} for _ in subsets]
+    flags = {f"_in_subset_{index}": member for index, member in enumerate(subsets)}
+    categories = stack_categories(rows.withColumns(flags), spec.categorical, keep=list(flags))
+    room = MAX_FEATURES - len(spec.numeric)
+    distinct = categories.groupBy("field", "category").agg(*map(F.bool_or, flags))
+    found = distinct.orderBy("field", F.asc_nulls_last("category")).take(room + 1)
+    if len(found) > room:
+        widest = mode(row.field for row in found)
+        raise ValueError(f"Encoding needs more than {MAX_FEATURES} features. Is {widest} an id or free text?")
+    levels = [{field: [] for field in spec.categorical} for _ in subsets]
+    for field, category, *occurs in found:
+        for own in compress(levels, occurs):
+            own[field].append(category)
+    return levels

@@ -1,0 +1,184 @@
+"""Cross-validating many random forests in one job, after PLANET (Panda et al., 2009).
+
+A search needs the votes that trees give held-out rows, and not the trees. That matters, because trees of
+unlimited depth grow with the data, and MLlib would gather thousands of them in one process.
+
+* Grid points that differ in depth or size share their trees. A shallower tree is the top of a deeper one, and
+  a smaller forest is the start of a larger one.
+* The roots, and all nodes with many rows, are split from class counts that scans sum over the partitions.
+* The rows of smaller nodes are shuffled to tasks, a bounded number to each. A task finishes those subtrees,
+  emits the votes of the held-out rows, and forgets the trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.frames import union_all
+from holdfast.models.kernels.blocks import feature_matrix, from_batches, pack
+from holdfast.models.kernels.forest import VOTE_UNIT, Growth, Rows, children, root_keys
+from holdfast.models.learner import Fold, fitting_partitions
+from holdfast.models.scans import Blocks, bin_edges
+from holdfast.models.stages import FEATURES
+from holdfast.runtime import checkpointed
+from holdfast.spec import LABEL, ROW_KEY
+
+BINS = 32
+
+# A node with more rows than this is split by scans. Smaller ones are bundled into workloads of about this size.
+ROWS_PER_WORKLOAD = 500_000
+
+# Bounds on what is collected from one scan, and on the scanned nodes that are sent out with a task.
+NODES_PER_SCAN = 2_000
+SCANNED_NODES_AT_ONCE = 2_000_000
+
+_TASKS_PER_CORE = 4
+
+
+class Shape(NamedTuple):
+    """The settings of one forest."""
+
+    depth: int
+    trees: int
+    min_leaf: int
+    seed: int
+
+
+def held_out_scores(shapes: Sequence[Shape], folds: Sequence[Fold]) -> DataFrame:
+    """``(label, fold, point, score)`` for every held-out row and every shape."""
+    edges = bin_edges([fold.training for fold in folds], BINS)
+    blocks = _binned(folds, edges)
+    growths = [growth for fold, own in zip(folds, edges) for growth in _growths(shapes, fold, own)]
+
+    votes = []
+    for trees in _tree_batches(shapes, len(growths), sum(fold.training.counts.total for fold in folds)):
+        scanned, workloads = _split_large_nodes(blocks, growths, trees)
+        cast = _votes_at_scanned_nodes(blocks, scanned).union(_votes_in_subtrees(blocks, scanned, workloads))
+        votes.append(checkpointed(_tally(cast)))
+    scores = F.array(*(F.col(f"point_{point}") * VOTE_UNIT / shape.trees for point, shape in enumerate(shapes)))
+    return _tally(union_all(votes)).select(LABEL, "fold", F.posexplode(scores).alias("point", "score"))
+
+
+def _binned(folds: Sequence[Fold], edges: list[list[list[float]]]) -> Blocks:
+    """Blocks of :class:`Rows`. A training row's id seeds its bootstrap, and a held-out row's gathers its votes."""
+    numbers = [fold.number for fold in folds]
+
+    def convert(source: int, batch: pa.RecordBatch) -> tuple:
+        index, held_out = divmod(source, 2)
+        ids, label, vectors = batch.columns
+        codes = pack(feature_matrix(vectors), edges[index])
+        return Rows(numbers[index], bool(held_out), len(edges[index]), ids.to_numpy(), label.to_numpy(), codes).block
+
+    sources = [
+        rows.select(row_id, F.col(LABEL).cast("tinyint"), FEATURES)
+        for fold in folds
+        for rows, row_id in ((fold.training.rows, F.xxhash64(ROW_KEY)), (fold.held_out, F.monotonically_increasing_id()))
+    ]
+    partitions = sum(fitting_partitions(fold.training.spark, fold.training.counts.total) for fold in folds)
+    return Blocks.of(sources, convert, partitions)
+
+
+def _growths(shapes: Sequence[Shape], fold: Fold, edges: list[list[float]]) -> Iterator[Growth]:
+    n_indicators = fold.training.n_features - len(edges)
+    widths = np.array([len(own) + 1 for own in edges] + [2] * n_indicators)
+    class_weights = fold.training.counts.total / (2 * np.array(fold.training.counts))
+    for min_leaf, seed in sorted({(shape.min_leaf, shape.seed) for shape in shapes}):
+        served = [(s.depth, s.trees) if (s.min_leaf, s.seed) == (min_leaf, seed) else (0, 0) for s in shapes]
+        yield Growth(fold.number, widths, class_weights, min_leaf, seed, served)
+
+
+def _tree_batches(shapes: Sequence[Shape], n_growths: int, n_rows: int) -> list[range]:
+    """As many trees at a time as keeps their scanned nodes in bounds. A level has few nodes with many rows."""
+    depth, trees = max(shape.depth for shape in shapes), max(shape.trees for shape in shapes)
+    nodes_per_tree = min(2 ** (depth + 1), 2 * (depth + 1) * math.ceil(n_rows / ROWS_PER_WORKLOAD))
+    size = max(1, SCANNED_NODES_AT_ONCE // (n_growths * nodes_per_tree))
+    return [range(first, min(first + size, trees)) for first in range(0, trees, size)]
+
+
+def _split_large_nodes(
+    blocks: Blocks, growths: list[Growth], trees: range
+) -> tuple[list[Growth], list[tuple[np.ndarray, np.ndarray]]]:
+    """Scan until only small nodes are open. For each growth, also return their keys and workload numbers."""
+    growths, waiting = list(growths), [root_keys(trees)] * len(growths)
+    small_keys, small_sizes = defaultdict(list), defaultdict(list)
+    while any(map(len, waiting)):
+        scanned = [keys[:NODES_PER_SCAN] for keys in waiting]
+        for index, sums in _count_classes(blocks, growths, scanned).items():
+            sizes, counts = np.split(sums, [len(scanned[index])])
+            nodes = growths[index].decide(scanned[index], counts)
+            growths[index] = growths[index].with_scanned(nodes)
+            below, parent_sizes = children(nodes), sizes[nodes.is_split].repeat(2)
+            is_small = parent_sizes <= ROWS_PER_WORKLOAD
+            small_keys[index].append(below[is_small])
+            small_sizes[index].append(parent_sizes[is_small] / 2)
+            waiting[index] = np.union1d(waiting[index][NODES_PER_SCAN:], below[~is_small])
+
+    workloads = []
+    for index in range(len(growths)):
+        keys, sizes = np.concatenate(small_keys[index]), np.concatenate(small_sizes[index])
+        bundles = (sizes[keys.argsort()].cumsum() // ROWS_PER_WORKLOAD).astype(np.int64)
+        workloads.append((np.sort(keys), bundles * len(growths) + index))
+    return growths, workloads
+
+
+def _count_classes(blocks: Blocks, growths: list[Growth], scanned: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """One scan. For each growth, the rows at each of its ``scanned`` nodes, followed by their class counts."""
+
+    def count(_: int, block: tuple) -> Iterator[tuple[int, np.ndarray]]:
+        rows = Rows(*block)
+        for index, (growth, keys) in enumerate(zip(growths, scanned)):
+            for visits in growth.visits(rows, keys):
+                sizes = np.bincount(visits.node, minlength=len(keys))
+                yield index, np.append(sizes, growth.class_counts(rows, visits, keys))
+
+    return blocks.sum(count)
+
+
+def _votes_at_scanned_nodes(blocks: Blocks, growths: list[Growth]) -> DataFrame:
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (Rows(*block) for _, block in from_batches(batches)):
+            for growth in growths:
+                if rows.held_out and rows.fold == growth.fold:
+                    yield rows.ballot(growth.scanned_votes(rows))
+
+    return blocks.frame.mapInArrow(vote, _ballot_schema(growths))
+
+
+def _votes_in_subtrees(
+    blocks: Blocks, growths: list[Growth], workloads: list[tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    def address(_: int, block: tuple) -> Iterator[tuple[int, tuple]]:
+        rows = Rows(*block)
+        for growth, (keys, numbers) in zip(growths, workloads):
+            for visits in growth.visits(rows, keys):
+                for number, part in rows.by_group(visits.row, numbers.take(visits.node)):
+                    yield number, part.block
+
+    def finish(parts: pa.Table) -> pa.Table:
+        number, received = parts["key"][0].as_py(), [Rows(*b) for _, b in from_batches(parts.to_batches())]
+        growth, (keys, numbers) = growths[number % len(growths)], workloads[number % len(growths)]
+        training, held_out = (Rows.merged(received, side) for side in (False, True))
+        votes = growth.subtree_votes(training, held_out, keys[numbers == number])
+        return pa.table(held_out.ballot(votes))
+
+    tasks = _TASKS_PER_CORE * max(blocks.partitions, blocks.frame.sparkSession.sparkContext.defaultParallelism)
+    addressed = blocks.flat_map(address).frame.repartition(tasks, "key")
+    return addressed.groupBy("key").applyInArrow(finish, _ballot_schema(growths))
+
+
+def _ballot_schema(growths: list[Growth]) -> str:
+    points = (f"point_{point} bigint" for point in range(len(growths[0].shapes)))
+    return ", ".join(["fold bigint", "id bigint", f"{LABEL} tinyint", *points])
+
+
+def _tally(votes: DataFrame) -> DataFrame:
+    voter, points = votes.columns[:3], votes.columns[3:]
+    return votes.groupBy(*voter).agg(*(F.sum(name).alias(name) for name in points))

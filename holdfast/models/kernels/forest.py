@@ -1,0 +1,252 @@
+"""Counting classes at the nodes of many random trees at once, and choosing splits from the counts.
+
+A node's key is ``tree << 32 | place``, where the root has place 1 and the children of place ``i`` have ``2i``
+and ``2i + 1``. Bootstrap counts and feature draws are hashes of keys and row ids. Any task can therefore work
+on any node, and the trees are the same however the rows are spread.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from holdfast.models.kernels.blocks import unpack
+
+# Votes are whole multiples of this fraction, so they add up exactly and in any order.
+VOTE_UNIT = 2.0**-32
+
+_LEAF = -1
+_TREE_SHIFT = 32
+_PLACE = (1 << _TREE_SHIFT) - 1
+_VISITS_AT_ONCE = 1_000_000
+
+# A uniform 64-bit hash is above as many of these as a Poisson variable with mean 1 would count.
+_POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]) * 2.0**64).astype(np.uint64)
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Some of one fold's training rows, or some of its held-out rows, with their features as packed codes."""
+
+    fold: int
+    held_out: bool
+    n_numeric: int
+    ids: np.ndarray
+    label: np.ndarray
+    codes: np.ndarray
+
+    @cached_property
+    def bins(self) -> np.ndarray:
+        return unpack(self.codes, self.n_numeric)
+
+    @property
+    def block(self) -> tuple:
+        """These rows as plain values, from which ``Rows(*block)`` makes them again."""
+        return self.fold, self.held_out, self.n_numeric, self.ids, self.label, self.codes
+
+    def take(self, indexes: np.ndarray) -> Rows:
+        return replace(self, ids=self.ids[indexes], label=self.label[indexes], codes=self.codes.take(indexes, axis=1))
+
+    def by_group(self, indexes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, Rows]]:
+        """Each group with the distinct rows that are listed under it."""
+        pairs = np.sort(groups * len(self.ids) + indexes)
+        groups, indexes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.ids))
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        return zip(groups[starts].tolist(), map(self.take, np.split(indexes, starts[1:])))
+
+    @staticmethod
+    def merged(parts: Sequence[Rows], held_out: bool) -> Rows:
+        """The distinct training rows, or the distinct held-out rows, among some parts of one fold."""
+        own = [parts[0].take(np.arange(0)), *(part for part in parts if part.held_out == held_out)]
+        ids, label, codes = map(np.hstack, zip(*((part.ids, part.label, part.codes) for part in own)))
+        whole = replace(parts[0], held_out=held_out, ids=ids, label=label, codes=codes)
+        return whole.take(np.unique(ids, return_index=True)[1])
+
+    def ballot(self, votes: np.ndarray) -> pa.RecordBatch:
+        """These rows with a column of votes for each grid point."""
+        voters = {"fold": np.full(len(self.ids), self.fold), "id": self.ids, "label": self.label}
+        return pa.record_batch(voters | {f"point_{point}": own for point, own in enumerate(votes)})
+
+
+class Nodes(NamedTuple):
+    """Decided nodes. A row goes right if its bin of ``feature`` is above ``cut``."""
+
+    keys: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    probability: np.ndarray
+
+    @property
+    def is_split(self) -> np.ndarray:
+        return self.feature != _LEAF
+
+
+class Visits(NamedTuple):
+    """Which rows are at which nodes, both by index, and how many times the tree's bootstrap drew each."""
+
+    node: np.ndarray
+    row: np.ndarray
+    draws: np.ndarray
+
+    def at(self, is_kept: np.ndarray, new_index: np.ndarray) -> Visits:
+        """The visits to some of the nodes, under those nodes' new indexes."""
+        kept = np.flatnonzero(is_kept.take(self.node))
+        return Visits(new_index.take(self.node.take(kept)), self.row.take(kept), self.draws.take(kept))
+
+    def step_down(self, rows: Rows, nodes: Nodes) -> Visits:
+        """The same rows one level lower, by index into :func:`children`. Rows at leaves drop out."""
+        is_split = nodes.is_split
+        node, row, draws = self.at(is_split, is_split.cumsum() - 1)
+        value = rows.bins.take(row * rows.bins.shape[1] + nodes.feature[is_split].take(node))
+        return Visits(2 * node + (value > nodes.cut[is_split].take(node)), row, draws)
+
+
+class Growth(NamedTuple):
+    """The trees that some grid points share on one fold.
+
+    Attributes:
+        widths: The number of bins of each feature.
+        shapes: For each point of the grid, at which depth it cuts the trees off and how many of them it uses.
+        scanned: The nodes that scans have decided so far, in key order.
+    """
+
+    fold: int
+    widths: np.ndarray
+    class_weights: np.ndarray
+    min_leaf: int
+    seed: int
+    shapes: list[tuple[int, int]]
+    scanned: Nodes = Nodes(*np.zeros((4, 0), np.int64))
+
+    def with_scanned(self, nodes: Nodes) -> Growth:
+        order = np.append(self.scanned.keys, nodes.keys).argsort()
+        return self._replace(scanned=Nodes(*(np.append(*parts)[order] for parts in zip(self.scanned, nodes))))
+
+    def drawn_features(self, keys: np.ndarray) -> np.ndarray:
+        """The features that each node may split on: the root of their number, by Floyd's sampling."""
+        n_features, node_seeds, drawn = len(self.widths), _mix(keys, self.seed), []
+        for last in range(n_features - math.isqrt(n_features), n_features):
+            pick = ((_mix(node_seeds, last) >> 32) * (last + 1) >> 32).astype(np.intp)
+            drawn.append(np.where(np.any([pick == earlier for earlier in drawn], axis=0), last, pick))
+        return np.column_stack(drawn)
+
+    def bootstrap(self, roots: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """By (tree, row), how many times the tree's sample holds the row."""
+        return np.searchsorted(_POISSON_STEPS, _mix(_mix(roots, self.seed)[:, None], _mix(ids, 0)))
+
+    def visits(self, rows: Rows, keys: np.ndarray) -> Iterator[Visits]:
+        """Send this fold's rows down through the scanned nodes, some trees at a time, to the given sorted keys."""
+        roots = root_keys(np.unique(keys >> _TREE_SHIFT) if rows.fold == self.fold else [])
+        step = 1 + _VISITS_AT_ONCE // (1 + len(rows.ids))
+        for level in (roots[first : first + step] for first in range(0, len(roots), step)):
+            draws = np.zeros((len(level), len(rows.ids))) if rows.held_out else self.bootstrap(level, rows.ids)
+            is_present = (draws > 0) | rows.held_out
+            walk = Visits(*np.nonzero(is_present), draws[is_present].astype(float))
+            while len(level):
+                is_wanted, index = _look_up(level, keys)
+                if is_wanted.any():
+                    yield walk.at(is_wanted, index)
+                is_known, index = _look_up(level, self.scanned.keys)
+                known = Nodes(*(values[index[is_known]] for values in self.scanned))
+                level, walk = children(known), walk.at(is_known, is_known.cumsum() - 1).step_down(rows, known)
+
+    def class_counts(self, rows: Rows, visits: Visits, keys: np.ndarray) -> np.ndarray:
+        """Bootstrap counts by cell and then label. A node has a cell for each bin of each feature that it drew."""
+        features = self.drawn_features(keys)
+        widths = self.widths[features]
+        first_slots = 2 * (widths.cumsum().reshape(widths.shape) - widths)
+        row_starts, label = visits.row * rows.bins.shape[1], rows.label.take(visits.row)
+        counts = np.zeros(2 * widths.sum())
+        for feature, first_slot in zip(features.T, first_slots.T):
+            value = rows.bins.take(row_starts + feature.take(visits.node))
+            np.add.at(counts, first_slot.take(visits.node) + (2 * value + label), visits.draws)
+        return counts
+
+    def decide(self, keys: np.ndarray, counts: np.ndarray) -> Nodes:
+        """Give each node the split that lowers the weighted Gini impurity most, or make it a leaf."""
+        features = self.drawn_features(keys)
+        per_node, widths = features.shape[1], self.widths[features].ravel()
+        ends, running = widths.cumsum(), counts.reshape(-1, 2).T.cumsum(axis=1)
+        totals = np.diff(running[:, ends - 1], prepend=0)
+        right = running[:, ends - 1].repeat(widths, axis=1) - running
+        left = totals.repeat(widths, axis=1) - right
+
+        # For two classes the fall in impurity is this, times a factor that is the same throughout a node.
+        contrast = (left[0] * right[1] - left[1] * right[0]) ** 2
+        masses = (self.class_weights @ left) * (self.class_weights @ right)
+        is_allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= self.min_leaf
+        gain = np.divide(contrast, masses, np.zeros(len(masses)), where=is_allowed)
+
+        starts = (ends - widths)[::per_node]
+        best_gain = np.maximum.reduceat(gain, starts)
+        best_cells = np.flatnonzero(gain >= best_gain.repeat(np.diff(starts, append=len(gain))) * (1 - 1e-12))
+        cell = best_cells[np.searchsorted(best_cells, starts)]
+        slot = np.searchsorted(ends, cell, side="right")
+        is_split = (best_gain > 0) & (_depths(keys) < max(self.shapes)[0])
+        feature = np.where(is_split, features.ravel()[slot], _LEAF)
+        negative, positive = totals[:, ::per_node] * self.class_weights[:, None]
+        probability = np.divide(positive, negative + positive, np.full(len(keys), 0.5), where=negative + positive > 0)
+        return Nodes(keys, feature, cell - (ends - widths)[slot], probability)
+
+    def scanned_votes(self, rows: Rows) -> np.ndarray:
+        """The votes that held-out rows get where a point's tree ends at a scanned node."""
+        votes = np.zeros((len(self.shapes), len(rows.ids)), np.int64)
+        for visits in self.visits(rows, self.scanned.keys):
+            self._add_votes(votes, visits, self.scanned)
+        return votes
+
+    def subtree_votes(self, training: Rows, held_out: Rows, keys: np.ndarray) -> np.ndarray:
+        """Grow the subtrees below some nodes from all their rows, and keep only the votes of the held-out rows."""
+        bagged, waiting = (Visits(*map(np.hstack, zip(*self.visits(r, keys)))) for r in (training, held_out))
+        votes = np.zeros((len(self.shapes), len(held_out.ids)), np.int64)
+        while len(waiting.row):
+            # A node that no held-out row has reached cannot change a vote.
+            is_needed = np.bincount(waiting.node, minlength=len(keys)) > 0
+            keys, index = keys[is_needed], is_needed.cumsum() - 1
+            bagged, waiting = bagged.at(is_needed, index), waiting.at(is_needed, index)
+            nodes = self.decide(keys, self.class_counts(training, bagged, keys))
+            self._add_votes(votes, waiting, nodes)
+            keys, bagged, waiting = children(nodes), bagged.step_down(training, nodes), waiting.step_down(held_out, nodes)
+        return votes
+
+    def _add_votes(self, votes: np.ndarray, visits: Visits, nodes: Nodes) -> None:
+        depth, tree = _depths(nodes.keys), nodes.keys >> _TREE_SHIFT
+        units = np.round(nodes.probability / VOTE_UNIT).astype(np.int64)
+        for own, (limit, n_trees) in zip(votes, self.shapes):
+            is_end = ((depth == limit) | ~nodes.is_split & (depth < limit)) & (tree < n_trees)
+            if is_end.any():
+                np.add.at(own, visits.row, (units * is_end).take(visits.node))
+
+
+def root_keys(trees: Sequence[int]) -> np.ndarray:
+    return (np.array(trees, np.int64) << _TREE_SHIFT) + 1
+
+
+def children(nodes: Nodes) -> np.ndarray:
+    """The keys below those nodes that split, left before right."""
+    parents = nodes.keys[nodes.is_split]
+    return ((parents + (parents & _PLACE))[:, None] + [0, 1]).ravel()
+
+
+def _depths(keys: np.ndarray) -> np.ndarray:
+    return np.frexp(keys & _PLACE)[1] - 1
+
+
+def _look_up(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is among some sorted keys, and at which index."""
+    index = np.searchsorted(among, keys)
+    return index < np.searchsorted(among, keys, side="right"), index
+
+
+def _mix(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """The SplitMix64 hash of salted 64-bit values."""
+    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15 * (np.atleast_1d(salt).astype(np.uint64) + 1)
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return mixed ^ (mixed >> 31)

@@ -10,33 +10,34 @@ from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
+from holdfast.models.encoding import Encoding
 from holdfast.models.stages import FEATURES, ColumnClassifier, FeatureEncoder
 from holdfast.models.trained import TrainedModel, classify
-from holdfast.operators.sampling import ClassCounts
-from holdfast.runtime import checkpointed, map_concurrently
+from holdfast.operators.sampling import ClassCounts, ClassWeights
+from holdfast.runtime import checkpointed, map_concurrently, run_concurrently
 from holdfast.spec import LABEL, ROW_KEY, SUBSCRIBERS, FeatureSpec
 
 WEIGHT = "weight"
 
 # A fit scans its rows hundreds of times, so a task should be worth starting and still fit in memory.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-def fitting_partitions(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
-    """How many tasks should share the rows of one fit, when that many fits share the cluster."""
-    cores = spark.sparkContext.defaultParallelism // concurrent_fits
-    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+def fitting_partitions(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share this many training rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``features`` and ``label``, with the encoder and class counts that come from those rows alone."""
+    """Checkpointed rows of ``row_key``, ``label`` and ``features``, with what was learned from them alone."""
 
     rows: DataFrame
     encoder: FeatureEncoder
@@ -44,27 +45,26 @@ class TrainingSet:
 
     @classmethod
     def of(cls, clean: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> TrainingSet:
-        """Encode clean rows. They are read several times, so checkpoint any that are costly to make.
-
-        Bootstrap samples follow the order of rows in their partitions. Fixing that order by row key makes a
-        seeded fit the same however the input was laid out, and also after an executor is lost.
-        """
-        counts = ClassCounts.of(clean)
-        if not all(counts):
-            raise ValueError(
-                f"Training needs both classes, but {counts.positives} of the {counts.total} rows have label 1."
-            )
-        encoder = FeatureEncoder.learn(clean, spec)
-        partitions = fitting_partitions(clean.sparkSession, counts.total)
-        laid_out = clean.repartition(partitions, ROW_KEY).sortWithinPartitions(ROW_KEY)
-        return cls(checkpointed(encoder.transform(laid_out).select(FEATURES, LABEL)), encoder, counts)
+        """Encode clean rows. They are read several times, so checkpoint any that are costly to make."""
+        return _training_sets(clean, [F.lit(True)], spec)[0][0]
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def weighted(self, weight: Column) -> DataFrame:
-        return self.rows.withColumn(WEIGHT, weight)
+    @property
+    def n_features(self) -> int:
+        return len(self.encoder.encoding.features)
+
+    def for_mllib(self, weights: ClassWeights) -> DataFrame:
+        """The rows with a feature vector and a ``weight``.
+
+        MLlib's bootstrap follows the order of rows in their partitions. Fixing that order by row key makes a
+        seeded fit the same however the input was laid out, and also after an executor is lost.
+        """
+        partitions = fitting_partitions(self.spark, self.counts.total)
+        laid_out = self.rows.repartition(partitions, ROW_KEY).sortWithinPartitions(ROW_KEY).drop(ROW_KEY)
+        return checkpointed(_with_vectors(laid_out).withColumn(WEIGHT, weights.column()))
 
 
 @dataclass(frozen=True)
@@ -75,32 +75,62 @@ class Fold:
     training: TrainingSet
     held_out: DataFrame
 
-    @classmethod
-    def of(cls, dealt: DataFrame, number: int, spec: FeatureSpec = SUBSCRIBERS) -> Fold:
-        """From clean rows with a ``fold`` column. Rows without a fold are on neither side."""
-        is_own = F.col("fold") == number
-        training = TrainingSet.of(dealt.where(~is_own), spec)
-        held_out = training.encoder.transform(dealt.where(is_own)).select(ROW_KEY, LABEL, "fold", FEATURES)
-        return cls(number, training, checkpointed(held_out))
-
     def scores(self, classifiers: Sequence[ColumnClassifier]) -> DataFrame:
         """Score the held-out rows with every classifier in one scan. ``point`` is the classifier's index."""
-        rows = self.held_out.withColumn(FEATURES, vector_to_array(FEATURES))
         probabilities = F.array(*(classifier.probability(F.col(FEATURES)) for classifier in classifiers))
-        return rows.select(ROW_KEY, LABEL, "fold", F.posexplode(probabilities).alias("point", "score"))
+        fold = F.lit(self.number).alias("fold")
+        return self.held_out.select(ROW_KEY, LABEL, fold, F.posexplode(probabilities).alias("point", "score"))
+
+
+def encode_folds(dealt: DataFrame, folds: int, spec: FeatureSpec = SUBSCRIBERS) -> tuple[TrainingSet, list[Fold]]:
+    """Clean training rows with a ``fold`` column as one training set, and as that many folds."""
+    subsets = [F.lit(True), *(F.col("fold") != number for number in range(folds))]
+    (whole, _), *parts = _training_sets(dealt, subsets, spec)
+    return whole, [Fold(number, *part) for number, part in enumerate(parts)]
+
+
+def _training_sets(
+    clean: DataFrame, subsets: Sequence[Column], spec: FeatureSpec
+) -> list[tuple[TrainingSet, DataFrame]]:
+    """For each condition, the rows that meet it as a training set, and the other rows in that set's encoding."""
+    spark = clean.sparkSession
+    counts, encodings = run_concurrently(
+        spark, lambda: ClassCounts.of_each(clean, subsets), lambda: Encoding.learn_each(clean, subsets, spec)
+    )
+    for own in counts:
+        if not all(own):
+            raise ValueError(f"Training needs both classes, but {own.positives} of {own.total} rows have label 1.")
+
+    def encode(index: int) -> tuple[TrainingSet, DataFrame]:
+        vector, is_member = encodings[index].vector().alias(FEATURES), subsets[index].alias("is_member")
+        encoded = checkpointed(clean.select(ROW_KEY, LABEL, vector, is_member))
+        inside, outside = (encoded.where(side).drop("is_member") for side in ("is_member", "NOT is_member"))
+        return TrainingSet(inside, FeatureEncoder.of(encodings[index], spec), counts[index]), outside
+
+    return map_concurrently(spark, encode, range(len(subsets)))
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FEATURES, array_to_vector(FEATURES))
 
 
 class Trials(NamedTuple):
     """The outcome of trying several settings on every fold.
 
     Attributes:
-        scores: Held-out ``(row_key, label, fold, point, score)`` rows, where ``point`` indexes the settings.
+        scores: Held-out ``(label, fold, point, score)`` rows, where ``point`` indexes the settings.
         refit: Gives the classifier that a point's settings yield on all the training rows.
     """
 
     scores: DataFrame
     refit: Callable[[int], Transformer]
 
+    @classmethod
+    def of_fitted(cls, classifiers: Sequence[Sequence[ColumnClassifier]], folds: Sequence[Fold]) -> Trials:
+        """From each point's classifier for all the training rows, followed by those for each fold."""
+        on_all_rows, *on_folds = classifiers
+        return cls(union_all(map(Fold.scores, folds, on_folds)), lambda point: on_all_rows[point])
+
 
 class Learner(ABC):
     """A model family with one choice of settings. Subclasses are frozen dataclasses of those settings."""
@@ -124,9 +154,9 @@ class Learner(ABC):
 
         def held_out_scores(trial: tuple[int, Fold]) -> DataFrame:
             point, fold = trial
-            scored = classify(points[point].fit_classifier(fold.training), fold.held_out)
-            score = F.col("probability").alias("score")
-            return checkpointed(scored.select(ROW_KEY, LABEL, "fold", F.lit(point).alias("point"), score))
+            scored = classify(points[point].fit_classifier(fold.training), _with_vectors(fold.held_out))
+            log = scored.select(LABEL, F.lit(fold.number), F.lit(point), "probability")
+            return checkpointed(log.toDF(LABEL, "fold", "point", "score"))
 
         scores = map_concurrently(data.spark, held_out_scores, product(range(len(points)), folds))
         return Trials(union_all(scores), lambda point: points[point].fit_classifier(data))
@@ -140,7 +170,7 @@ class MllibLearner(Learner):
     estimator: Estimator
 
     def fit_classifier(self, data: TrainingSet) -> Transformer:
-        return self.estimator.copy().fit(data.weighted(data.counts.balanced_weight()))
+        return self.estimator.copy().fit(data.for_mllib(data.counts.balanced_weights))
 
     def with_settings(self, **settings: object) -> MllibLearner:
         return replace(self, estimator=self.estimator.copy().setParams(**settings))

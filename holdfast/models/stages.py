@@ -38,8 +38,8 @@ class FeatureEncoder(FittedStage):
     """Brings raw fields into model form and adds their ``features`` vector."""
 
     @classmethod
-    def learn(cls, clean: DataFrame, spec: FeatureSpec) -> FeatureEncoder:
-        return cls.with_state(spec=asdict(spec), encoding=asdict(Encoding.learn(clean, spec)))
+    def of(cls, encoding: Encoding, spec: FeatureSpec) -> FeatureEncoder:
+        return cls.with_state(spec=asdict(spec), encoding=asdict(encoding))
 
     @property
     def spec(self) -> FeatureSpec:

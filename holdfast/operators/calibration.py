@@ -1,15 +1,24 @@
 """Platt scaling: a logistic curve per model that turns its scores into honest probabilities.
 
-All curves are fitted together by Newton's method. A step is one aggregate over the distinct scores, and the
-state of the fits is a table with one row per model, so neither many scores nor many models gather anywhere.
+The curves are fitted together by Newton's method. A step is one aggregate over the distinct scores, of which
+six sums per model are collected.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+import math
+from dataclasses import astuple, dataclass, fields, replace
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from holdfast.frames import union_all
 from holdfast.functions.numbers import ratio_or_zero, sigmoid, softplus
 from holdfast.operators.metrics import score_counts
-from holdfast.runtime import BROADCAST_ROW_LIMIT, checkpointed
+from holdfast.runtime import checkpointed, small_table
+
+MODELS_AT_ONCE = 10_000
 
 _MAX_STEPS = 200
 
@@ -24,80 +33,92 @@ def calibrate(scores: DataFrame) -> DataFrame:
     the classes or only one class occurs.
     """
     points = checkpointed(score_counts(scores).withColumn("n_rows", F.col("positives") + F.col("negatives")))
-    fits = _flat_curves(points)
+    models = points.groupBy("model").agg(F.sum("positives"), F.sum("negatives"), F.min("score"), F.max("score"))
+    flat_curves = (_Curve.flat(*row) for row in models.toLocalIterator())
+    fitted = [_on_curves(points, [])]
+    while curves := list(islice(flat_curves, MODELS_AT_ONCE)):
+        fitted.append(_on_curves(points, _fit(points, curves)))
+    return union_all(fitted).select("model", "score", "n_rows", sigmoid(F.col("z")).alias("calibrated"))
+
+
+@dataclass(frozen=True)
+class _Curve:
+    """The log-odds ``offset + slope * (score - center) / extent`` of one model, and the targets to fit."""
+
+    model: str
+    positive_target: float
+    negative_target: float
+    extent: float
+    center: float
+    offset: float
+    slope: float = 0.0
+    offset_step: float = math.inf
+    slope_step: float = math.inf
+    loss_before_step: float = math.inf
+
+    @classmethod
+    def flat(cls, model: str, positives: int, negatives: int, lowest: float, highest: float) -> _Curve:
+        targets = (positives + 1) / (positives + 2), 1 / (negatives + 2)
+        prior = math.log((positives + 1) / (negatives + 1))
+        return cls(model, *targets, extent=highest - lowest, center=(lowest + highest) / 2, offset=prior)
+
+    @property
+    def is_settled(self) -> bool:
+        return abs(self.offset_step) + abs(self.slope_step) < _LAST_STEP
+
+    def stepped(self, sums: Row) -> _Curve:
+        """Take a Newton step, or take back half of the last one if it raised the loss.
+
+        A step also moves the center to the curvature-weighted mean score. There slope and offset are
+        uncorrelated, which keeps the equations well conditioned even if most scores sit in a narrow band.
+        """
+        if sums.loss > self.loss_before_step * (1 + 1e-9):
+            offset_step, slope_step = self.offset_step / 2, self.slope_step / 2
+            moved = replace(self, offset=self.offset - offset_step, slope=self.slope - slope_step)
+        else:
+            shift = sums.curvature_x / sums.curvature
+            spread = sums.curvature_xx - shift * sums.curvature_x
+            offset_step = sums.residual / sums.curvature
+            slope_step = (sums.residual_x - shift * sums.residual) / spread if spread > 0 else 0.0
+            moved = replace(
+                self,
+                center=self.center + shift * self.extent,
+                offset=self.offset + shift * self.slope + offset_step,
+                slope=self.slope + slope_step,
+                loss_before_step=sums.loss,
+            )
+        return replace(moved, offset_step=offset_step, slope_step=slope_step)
+
+
+def _fit(points: DataFrame, curves: list[_Curve]) -> list[_Curve]:
+    by_model, aggregates = {curve.model: curve for curve in curves}, _newton_sums()
     for _ in range(_MAX_STEPS):
-        fits = checkpointed(fits)
-        models, unsettled = fits.agg(F.count("*"), F.count_if(~F.col("settled"))).first()
-        on_curves = points.join(F.broadcast(fits) if models <= BROADCAST_ROW_LIMIT else fits, "model")
+        unsettled = [curve for curve in by_model.values() if not curve.is_settled]
         if not unsettled:
-            return on_curves.select("model", "score", "n_rows", sigmoid(_log_odds()).alias("calibrated"))
-        fits = _newton_step(on_curves, fits.columns)
-    raise RuntimeError(f"Calibration of {unsettled} models did not converge in {_MAX_STEPS} steps.")
-
-
-def _flat_curves(points: DataFrame) -> DataFrame:
-    """The first state: the curve ``slope * x + offset`` to try, the step that led to it and the loss to beat."""
-    positives, negatives, n_rows = F.sum("positives"), F.sum("negatives"), F.sum("n_rows")
-    return points.groupBy("model").agg(
-        ((positives + 1) / (positives + 2)).alias("positive_target"),
-        (1 / (negatives + 2)).alias("negative_target"),
-        (F.sum(F.col("n_rows") * F.col("score")) / n_rows).alias("center"),
-        (F.max("score") - F.min("score")).alias("extent"),
-        F.lit(0.0).alias("slope"),
-        F.log((positives + 1) / (negatives + 1)).alias("offset"),
-        F.lit(0.0).alias("slope_step"),
-        F.lit(0.0).alias("offset_step"),
-        F.lit(float("inf")).alias("best_loss"),
-        F.lit(False).alias("settled"),
-    )
-
-
-def _newton_step(on_curves: DataFrame, state: list[str]) -> DataFrame:
-    """Step on from each curve that lowered its loss, and go half a step back from each that did not.
-
-    A step also moves ``center`` to the curvature-weighted mean score. There slope and offset are uncorrelated,
-    which keeps the equations well conditioned when all the information sits in a narrow band of scores.
-    """
-    x, z, n_rows = _position(), _log_odds(), F.col("n_rows")
-    targets = F.col("positives") * F.col("positive_target") + F.col("negatives") * F.col("negative_target")
-    residual, curvature = targets - n_rows * sigmoid(z), n_rows * sigmoid(z) * sigmoid(-z)
-    sums = on_curves.groupBy("model").agg(
-        *(F.first(name).alias(name) for name in state if name != "model"),
-        F.sum(n_rows * softplus(z) - targets * z).alias("loss"),
-        F.sum(residual).alias("r"),
-        F.sum(residual * x).alias("rx"),
-        F.sum(curvature).alias("h"),
-        F.sum(curvature * x).alias("hx"),
-        F.sum(curvature * x * x).alias("hxx"),
-    )
-    slope, offset, r, h, hx = (F.col(name) for name in ("slope", "offset", "r", "h", "hx"))
-    shift, offset_step = ratio_or_zero(hx, h), ratio_or_zero(r, h)
-    slope_step = ratio_or_zero(F.col("rx") - shift * r, F.col("hxx") - shift * hx)
-    onward = {
-        "center": F.col("center") + shift * F.col("extent"),
-        "slope": slope + slope_step,
-        "offset": offset + slope * shift + offset_step,
-        "slope_step": slope_step,
-        "offset_step": offset_step,
-        "best_loss": F.col("loss"),
-        "settled": F.abs(slope_step) + F.abs(offset_step) < _LAST_STEP,
-    }
-    back = {
-        "slope": slope - F.col("slope_step") / 2,
-        "offset": offset - F.col("offset_step") / 2,
-        "slope_step": F.col("slope_step") / 2,
-        "offset_step": F.col("offset_step") / 2,
-    }
-    improved = F.col("loss") <= F.col("best_loss") * (1 + 1e-9)
-    return sums.withColumns(
-        {name: F.when(improved, value).otherwise(back.get(name, F.col(name))) for name, value in onward.items()}
-    ).select(*state)
+            return list(by_model.values())
+        for sums in _on_curves(points, unsettled).groupBy("model").agg(*aggregates).collect():
+            by_model[sums.model] = by_model[sums.model].stepped(sums)
+    raise RuntimeError(f"The calibration of {unsettled[0].model} did not converge in {_MAX_STEPS} steps.")
 
 
-def _position() -> Column:
-    """The score relative to its model's centre and range, from -1 to 1; 0 for a constant score."""
-    return ratio_or_zero(F.col("score") - F.col("center"), F.col("extent"))
+def _on_curves(points: DataFrame, curves: list[_Curve]) -> DataFrame:
+    """The points of these curves' models, with their position ``x`` and log-odds ``z``."""
+    schema = ", ".join(["model string", *(f"{field.name} double" for field in fields(_Curve)[1:])])
+    joined = points.join(F.broadcast(small_table(points.sparkSession, map(astuple, curves), schema)), "model")
+    placed = joined.withColumn("x", ratio_or_zero(F.expr("score - center"), F.col("extent")))
+    return placed.withColumn("z", F.expr("offset + slope * x"))
 
 
-def _log_odds() -> Column:
-    return F.col("slope") * _position() + F.col("offset")
+def _newton_sums() -> list[Column]:
+    x, z, n_rows = F.col("x"), F.col("z"), F.col("n_rows")
+    targets = F.expr("positives * positive_target + negatives * negative_target")
+    residual, curvature = targets - n_rows * sigmoid(z), n_rows * sigmoid(z) * sigmoid(-z)
+    summands = {
+        "loss": n_rows * softplus(z) - targets * z,
+        "residual": residual,
+        "residual_x": residual * x,
+        "curvature": curvature,
+        "curvature_x": curvature * x,
+        "curvature_xx": curvature * x * x,
+    }
+    return [F.sum(value).alias(name) for name, value in summands.items()]

@@ -1,10 +1,10 @@
 """Running sums, ranks and neighbours within groups of any size.
 
-A window partitioned by model or by customer sends each whole group to one task. Here the rows are instead
-range-partitioned by group and order together, which cuts a large group into as many *slices* as it needs.
-Windows run inside a slice. What they must know about other slices comes from a summary with at most two rows
-per slice, because only the first and the last group of a slice can reach beyond it. That bound is what makes
-the summaries safe to broadcast.
+A window partitioned by model or by customer sends each whole group to one task. That is fine for a small
+table. A larger one is range-partitioned by group and order together, which cuts a large group into as many
+*slices* as it needs, and windows run inside a slice. What they must know about other slices is carried in by
+a summary with at most two rows per slice, because only the first and the last group of a slice can reach
+beyond it. That bound is what makes the summaries safe to broadcast.
 """
 
 from __future__ import annotations
@@ -15,54 +15,54 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.runtime import checkpointed
+from holdfast.runtime import checkpointed, has_more_rows_than
+
+# The most rows for which a window may take whole groups.
+UNSLICED_ROW_LIMIT = 200_000
 
 _SLICE, _SERIAL, _GROUP, _CARRY = "_slice", "_serial", "_group", "_carry"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+Values = dict[str, str | Column]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows sorted within their groups. Start with :meth:`sort`, chain steps, and finish with :attr:`rows`."""
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
-
-    @classmethod
-    def sort(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
-        """Sort each group of ``keys`` by ``order``, which must leave no ties. No keys make one group.
+    frame: DataFrame
+    keys: Sequence[str]
+    window: WindowSpec
 
-        Range boundaries are sampled anew whenever a plan runs, so the slices are checkpointed: every later
-        step, and every retried task, then sees the same ones.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
-        return cls(checkpointed(placed), tuple(keys))
+    @staticmethod
+    def sort(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+        """Sort each group of ``keys`` by ``order``, which must leave no ties. No keys make one group."""
+        rows = checkpointed(rows)
+        if has_more_rows_than(rows, UNSLICED_ROW_LIMIT):
+            return _SlicedGroups.cut(rows, keys, order)
+        return OrderedGroups(rows, keys, Window.partitionBy(*keys).orderBy(*order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE, _SERIAL)
+        return self.frame.drop(_SLICE, _SERIAL)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows, in their order."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, frame=self.frame.where(condition))
 
     def with_row_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1, as a bigint."""
-        return self.with_running_sums(**{name: F.lit(1)})
+        return self._with_sums({name: F.lit(1)}, _SO_FAR)
 
     def with_running_sums(self, **values: str | Column) -> OrderedGroups:
         """Add, under each keyword, the sum of a value from the start of the group to the row itself."""
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._with_sums(values, {name: F.sum(name).over(earlier) for name in values}, so_far)
+        return self._with_sums(values, _SO_FAR)
 
     def with_totals(self, **values: str | Column) -> OrderedGroups:
         """Add, under each keyword, the sum of a value over the row's whole group."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        group = self._across_slices().rowsBetween(*everything)
-        elsewhere = {name: F.sum(name).over(group) - F.col(name) for name in values}
-        return self._with_sums(values, elsewhere, self._within_slice().rowsBetween(*everything))
+        return self._with_sums(values, _EVERYTHING)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the ``value`` of the row before, or null for the first row of a group."""
@@ -72,44 +72,57 @@ class OrderedGroups:
         """Add the ``value`` of the row after, or null for the last row of a group."""
         return self._with_neighbour(name, value, -1)
 
-    def _with_sums(
-        self, values: dict[str, str | Column], carried: dict[str, Column], frame: WindowSpec
-    ) -> OrderedGroups:
-        parts = self.sliced.groupBy(_SLICE, *self.keys).agg(*(F.sum(v).alias(n) for n, v in values.items()))
-        carries = parts.withColumn(_GROUP, self._group()).select(
+    def _with_sums(self, values: Values, span: tuple[int, int]) -> OrderedGroups:
+        sums = {name: F.sum(value).over(self.window.rowsBetween(*span)) for name, value in values.items()}
+        return replace(self, frame=self.frame.withColumns(sums))
+
+    def _with_neighbour(self, name: str, value: Column, lag: int) -> OrderedGroups:
+        return replace(self, frame=self.frame.withColumn(name, F.lag(value, lag).over(self.window)))
+
+
+class _SlicedGroups(OrderedGroups):
+    """The same steps for groups that may span several slices."""
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> _SlicedGroups:
+        """Slice the rows and checkpoint them.
+
+        Range boundaries are sampled anew whenever a plan runs. Without the checkpoint, later steps and retried
+        tasks could each see different slices.
+        """
+        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
+        return cls(checkpointed(placed), keys, Window.partitionBy(_SLICE, *keys).orderBy(_SERIAL))
+
+    def _with_sums(self, values: Values, span: tuple[int, int]) -> OrderedGroups:
+        parts = self.frame.groupBy(_SLICE, *self.keys).agg(*(F.sum(v).alias(n) for n, v in values.items()))
+        across = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        elsewhere = ((F.sum(name).over(across.rowsBetween(*span)) - F.col(name)).alias(name) for name in values)
+        carries = self._with_group(parts).select(
             _SLICE,
             _GROUP,
-            F.struct(*(total.alias(name) for name, total in carried.items())).alias(_CARRY),
-            F.count("*").over(Window.partitionBy(_GROUP)).alias("slices"),
+            F.struct(*elsewhere).alias(_CARRY),
+            F.count("*").over(across.rowsBetween(*_EVERYTHING)).alias("slices"),
         )
         sums = {
-            name: F.sum(value).over(frame) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
+            name: F.sum(value).over(self.window.rowsBetween(*span)) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
             for name, value in values.items()
         }
         return self._with_carries(carries.where(F.col("slices") > 1).drop("slices"), sums)
 
     def _with_neighbour(self, name: str, value: Column, lag: int) -> OrderedGroups:
-        edge_row = F.max_by if lag > 0 else F.min_by
-        edge = F.struct(self._group().alias(_GROUP), value.alias(_CARRY))
-        edges = self.sliced.groupBy(_SLICE).agg(edge_row(edge, _SERIAL).alias("edge"))
+        at_edge = F.max_by if lag > 0 else F.min_by
+        edge = at_edge(F.struct(_GROUP, value.alias(_CARRY)), _SERIAL)
+        edges = self._with_group(self.frame).groupBy(_SLICE).agg(edge.alias("edge"))
         handed_on = edges.withColumn("edge", F.lag("edge", lag).over(Window.orderBy(_SLICE)))
-        window = self._within_slice()
-        is_inside = F.lag(_SERIAL, lag).over(window).isNotNull()
-        neighbour = F.when(is_inside, F.lag(value, lag).over(window)).otherwise(F.col(_CARRY))
+        is_inside = F.lag(_SERIAL, lag).over(self.window).isNotNull()
+        neighbour = F.when(is_inside, F.lag(value, lag).over(self.window)).otherwise(F.col(_CARRY))
         return self._with_carries(handed_on.select(_SLICE, "edge.*"), {name: neighbour})
 
     def _with_carries(self, carries: DataFrame, columns: dict[str, Column]) -> OrderedGroups:
-        grouped = self.sliced.withColumn(_GROUP, self._group())
-        joined = grouped.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
-        return replace(self, sliced=joined.withColumns(columns).drop(_GROUP, _CARRY))
-
-    def _group(self) -> Column:
-        """The keys as one struct, which joins null keys as equal."""
-        return F.struct(*self.keys)
+        joined = self._with_group(self.frame).join(F.broadcast(carries), [_SLICE, _GROUP], "left")
+        return replace(self, frame=joined.withColumns(columns).drop(_GROUP, _CARRY))
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(_SERIAL)
-
-    @staticmethod
-    def _across_slices() -> WindowSpec:
-        return Window.partitionBy(_GROUP).orderBy(_SLICE)
+    def _with_group(self, rows: DataFrame) -> DataFrame:
+        """Add the keys as one struct, on which null keys join as equal."""
+        return rows.withColumn(_GROUP, F.struct(*self.keys))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -30,6 +30,16 @@ _PREFIXES_PER_PARTITION = 16
 _MAX_PREFIX_BITS = 17
 
 
+class ClassWeights(NamedTuple):
+    """The weight of a row with label 0 and of one with label 1."""
+
+    negative: float = 1.0
+    positive: float = 1.0
+
+    def column(self) -> Column:
+        return F.when(F.col(LABEL) == 1, self.positive).otherwise(self.negative)
+
+
 class ClassCounts(NamedTuple):
     """How many rows have label 0 and label 1. Indexing by a label gives its count."""
 
@@ -38,20 +48,28 @@ class ClassCounts(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> ClassCounts:
-        label = F.col(LABEL)
-        return cls(*rows.agg(F.count_if(label == 0), F.count_if(label == 1)).first())
+        return cls.of_each(rows, [F.lit(True)])[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, subsets: Sequence[Column]) -> list[ClassCounts]:
+        """The counts among the rows that meet each condition, from one scan."""
+        is_negative, is_positive = F.col(LABEL) == 0, F.col(LABEL) == 1
+        counts = (F.array(F.count_if(member & is_negative), F.count_if(member & is_positive)) for member in subsets)
+        return [cls(*pair) for pair in rows.agg(*counts).first()]
 
     @property
     def total(self) -> int:
         return self.negatives + self.positives
 
-    def balanced_weight(self) -> Column:
-        """A row weight under which both classes weigh the same and all weights sum to the row count."""
-        return _by_label(*(self.total / (2 * count) if count else None for count in self))
+    @property
+    def balanced_weights(self) -> ClassWeights:
+        """Row weights under which both classes weigh the same and all rows together as much as their number."""
+        return ClassWeights(*(self.total / (2 * max(count, 1)) for count in self))
 
-    def positive_weight(self) -> Column:
-        """A row weight that leaves label 0 at 1 and scales label 1 up to the same total."""
-        return _by_label(1.0, self.negatives / self.positives if self.positives else None)
+    @property
+    def positive_weights(self) -> ClassWeights:
+        """Row weights that leave label 0 at 1 and scale label 1 up to the same total."""
+        return ClassWeights(1.0, self.negatives / max(self.positives, 1))
 
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
@@ -59,7 +77,7 @@ def with_class_weights(rows: DataFrame) -> DataFrame:
     rows = checkpointed(rows)
     counts = ClassCounts.of(rows)
     return rows.withColumns(
-        {"balanced_weight": counts.balanced_weight(), "positive_weight": counts.positive_weight()}
+        {"balanced_weight": counts.balanced_weights.column(), "positive_weight": counts.positive_weights.column()}
     )
 
 
@@ -120,7 +138,8 @@ def split_rates(assigned: DataFrame) -> DataFrame:
 
 def _cuts(drawn: DataFrame, test_share: float, folds: int) -> list[Row]:
     """The first row of each fold in each label. Empty folds share the first row of the next one."""
-    bits = min(_MAX_PREFIX_BITS, (drawn.rdd.getNumPartitions() * _PREFIXES_PER_PARTITION + 1).bit_length())
+    partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(_MAX_PREFIX_BITS, (partitions * _PREFIXES_PER_PARTITION).bit_length())
     drawn = drawn.withColumn("prefix", F.shiftright("draw", 64 - bits))
     prefixes = sorted(drawn.groupBy(LABEL, "prefix").count().collect())
     places = list(_cut_places(prefixes, test_share, folds))
@@ -142,7 +161,3 @@ def _cut_places(prefixes: list[Row], test_share: float, folds: int) -> Iterator[
             if rows_before < counts[label]:
                 index = bisect_right(starts, rows_before) - 1
                 yield label, by_label[label][index].prefix, rows_before - starts[index] + 1
-
-
-def _by_label(negative: float | None, positive: float | None) -> Column:
-    return F.when(F.col(LABEL) == 1, positive).otherwise(negative).cast("double")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.models.trained import load_model
 from holdfast.operators.retention import customer_scores
 from holdfast.operators.serving import answer_messages, distinct_messages, message_answers, unscored_messages
-from holdfast.runtime import cached
+from holdfast.runtime import checkpointed
 from holdfast.sources.customers import read_customers
 from holdfast.sources.lines import read_messages
 from holdfast.sources.sinks import OutputFolder
@@ -22,9 +22,9 @@ def predict_messages(spark: SparkSession, source: Source, model: Source, output:
     scorer = load_model(spark, model)
     messages, identity = read_messages(spark, source)
     folder = OutputFolder(spark, output)
-    with cached(distinct_messages(answer_messages(messages, scorer))) as answered:
-        folder.append_new("quarantine", unscored_messages(answered), identity)
-        return folder.append_new("predictions", message_answers(answered), identity)
+    answered = checkpointed(distinct_messages(answer_messages(messages, scorer)))
+    folder.append_new("quarantine", unscored_messages(answered), identity)
+    return folder.append_new("predictions", message_answers(answered), identity)
 
 
 def score_customers(spark: SparkSession, source: Source, model: Source, output: str) -> DataFrame:

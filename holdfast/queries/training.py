@@ -1,14 +1,13 @@
 """Queries that fit models to the customer table. The searches use their full default grids."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
 from holdfast.models import logistic, search
 from holdfast.models.boosting import BoostedTrees
 from holdfast.models.forest import Forest
-from holdfast.models.learner import Fold, TrainingSet
-from holdfast.operators.sampling import FOLDS, TEST, in_split
+from holdfast.models.learner import TrainingSet
+from holdfast.operators.sampling import TEST, in_split
 from holdfast.plans import evaluate, study, train
 from holdfast.queries.cleaning import clean_subscribers
 from holdfast.runtime import checkpointed, map_concurrently, scratch_folder
@@ -38,9 +37,7 @@ def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     These scores let a team choose a threshold without spending the test set.
     """
     assigned = train.split_customers(spark, _subscribers(sf_dir))
-    folds = map_concurrently(spark, lambda number: Fold.of(assigned, number), range(FOLDS))
-    scores = logistic.held_out_scores([logistic.Logistic()], folds)
-    scored = scores.select(ROW_KEY, LABEL, "fold", F.col("score").alias("probability"))
+    scored = logistic.out_of_fold_scores(logistic.Logistic(), search.CrossValidation.of(assigned).folds)
     return scored.unionByName(in_split(assigned, TEST).select(ROW_KEY, LABEL), allowMissingColumns=True)
 
 

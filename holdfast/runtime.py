@@ -60,13 +60,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
+    """A size check that stops reading as soon as the answer is known."""
+    return bool(rows.select().offset(limit).take(1))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint and count a narrow join side, and mark it for broadcast only if it is small.
+    """Checkpoint a narrow join side, and mark it for broadcast only if it turns out small.
 
     A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
+    return rows if has_more_rows_than(rows, BROADCAST_ROW_LIMIT) else F.broadcast(rows)
 
 
 @contextmanager
@@ -83,7 +88,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A DataFrame of a few computed figures. It goes through Arrow, so reading it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def map_concurrently(

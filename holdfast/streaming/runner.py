@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.runtime import cached
 
+_ROWS_PER_FILE = 100_000
+
 # A redelivery may come at any time, so no id is ever forgotten. That state belongs on disk and not on the
 # heap, and each batch should upload only what it changed.
 _STATE_SETTINGS = {
@@ -36,8 +38,8 @@ def start_stream(
         # Spark commits the stream's state only if a batch is read in full, which a repeated batch that finds
         # its output already written would not do. Caching it also lets several writes share the work.
         with cached(batch):
-            batch.count()
-            write_batch(batch, number)
+            files = 1 + batch.count() // _ROWS_PER_FILE
+            write_batch(batch.coalesce(files), number)
 
     writer = stream.writeStream.foreachBatch(write_cached).outputMode(mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
