@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _ITEMS, _SEAL, _CORRUPT = "_wrapped_items", "_wrapped_seal", "_wrapped_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -12,6 +12,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # How a fraction, an overflowing number, an array or an object reads once it has been turned into text.
 _COMPOUND_OR_FRACTION = r'\A(?:[\[{]|-?\d++[.eE]|"?-?Infinity)'
 
+# Skips everything up to the next string that is not a key, and matches that too.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
 
 def object_fields(payload: Column, names: Sequence[str]) -> Column:
     """A struct with the text of the named top-level keys, or null unless the payload is exactly one object.
@@ -21,7 +25,7 @@ def object_fields(payload: Column, names: Sequence[str]) -> Column:
     """
     seal = F.xxhash64(payload).cast("string")
     wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), payload, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    schema = StructType().add(_ITEMS, ArrayType(_struct_of([*names, _SEAL], StringType())))
+    schema = StructType().add(_ITEMS, ArrayType(_text_struct([*names, _SEAL])))
     parsed = F.from_json(
         wrapped, schema.add(_CORRUPT, StringType()), {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
     )
@@ -38,18 +42,18 @@ def may_be_compound_or_fraction(text: Column) -> Column:
     return text.rlike(_COMPOUND_OR_FRACTION)
 
 
-def variant_fields(payload: Column, names: Sequence[str]) -> Column:
-    """A struct with the named top-level keys as variants, which remember their JSON type."""
-    return F.from_json(payload, _struct_of(names, VariantType()), _STRICT)
+def non_string_fields(payload: Column, names: Sequence[str]) -> Column:
+    """Like :func:`object_fields` for a payload that is known to be valid, but with null for every string."""
+    return F.from_json(F.regexp_replace(payload, _UP_TO_NEXT_STRING_VALUE, "$1null"), _text_struct(names))
 
 
-def category_text(text: Column, typed: Column) -> Column:
+def category_text(text: Column, non_string: Column) -> Column:
     """The text of a JSON string, integer or boolean; null for other values.
 
-    ``typed`` is the same value as a variant. It is consulted only where the text is ambiguous.
+    ``non_string`` is the same field from :func:`non_string_fields`. It matters only where the text is ambiguous.
     """
-    return F.when(~may_be_compound_or_fraction(text) | (F.schema_of_variant(typed) == "STRING"), text)
+    return F.when(non_string.isNull() | ~may_be_compound_or_fraction(text), text)
 
 
-def _struct_of(names: Sequence[str], data_type: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name in names])
+def _text_struct(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

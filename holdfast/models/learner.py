@@ -25,14 +25,14 @@ from holdfast.spec import LABEL, ROW_KEY, SUBSCRIBERS, FeatureSpec
 WEIGHT = "weight"
 
 # A fit scans its rows hundreds of times, so a task should be worth starting and still fit in memory.
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def fitting_partitions(spark: SparkSession, n_rows: int) -> int:
     """How many tasks should share this many training rows."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from holdfast.models.terms import TOP_FEATURES, TermModel
 from holdfast.runtime import small_table
 from holdfast.sources import files
 from holdfast.sources.sinks import OutputFolder
-from holdfast.sources.tables import Source, read_table
+from holdfast.sources.tables import Source, is_table, read_table
 from holdfast.spec import FeatureSpec
 
 _PIPELINE, _METADATA = "pipeline", "metadata"
@@ -77,7 +77,8 @@ class TrainedModel:
 
 def load_model(spark: SparkSession, source: Source) -> TrainedModel | TermModel:
     """The model in a folder that the training job wrote, or the current one in a table of terms."""
-    if isinstance(source, str) and (files.exists(spark, f"{source}/{_PIPELINE}") or not files.exists(spark, source)):
+    has_pipeline = isinstance(source, str) and files.exists(spark, f"{source}/{_PIPELINE}")
+    if has_pipeline or not is_table(spark, source):
         return TrainedModel.load(spark, source)
     return TermModel.current(read_table(spark, source))
 

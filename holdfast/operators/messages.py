@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.frames import evaluated_once
-from holdfast.functions.json_fields import category_text, may_be_compound_or_fraction, object_fields, variant_fields
+from holdfast.functions import json_fields
 from holdfast.functions.numbers import parse_number
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
@@ -17,18 +17,18 @@ def parse_messages(messages: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Data
     Callers differ in how they type things, so a numeric field takes a number or a string that holds one, and
     a categorical field takes a string, an integer or a boolean. Any other value is null in that field alone.
     """
-    payload, texts, variants = F.col("payload"), F.col("_texts"), F.col("_variants")
+    payload, texts, non_strings = F.col("payload"), F.col("_texts"), F.col("_non_strings")
     categories = {name: texts[name] for name in spec.categorical}
+    read = messages.withColumn("_texts", evaluated_once(json_fields.object_fields(payload, spec.fields)))
     # Few payloads hold a category whose JSON type matters, and only those are read a second time.
-    is_ambiguous = F.exists(F.array(*categories.values()), may_be_compound_or_fraction)
-    read = messages.withColumn("_texts", evaluated_once(object_fields(payload, spec.fields))).withColumn(
-        "_variants", evaluated_once(F.when(is_ambiguous, variant_fields(payload, spec.categorical)))
-    )
+    is_ambiguous = F.exists(F.array(*categories.values()), json_fields.may_be_compound_or_fraction)
+    second_reading = F.when(is_ambiguous, json_fields.non_string_fields(payload, spec.categorical))
+    read = read.withColumn("_non_strings", evaluated_once(second_reading))
     return read.select(
         *messages.columns,
         texts.isNotNull().alias("well_formed"),
         *(parse_number(texts[name]).alias(name) for name in spec.numeric),
-        *(category_text(text, variants[name]).alias(name) for name, text in categories.items()),
+        *(json_fields.category_text(text, non_strings[name]).alias(name) for name, text in categories.items()),
     )
 
 

@@ -33,9 +33,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet table, judging by its name or else by that of its first data file."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
     file_system, location = _locate(spark, path)
+    if path.rstrip("/").endswith(".parquet"):
+        return bool(file_system.globStatus(location))
     if not file_system.exists(location):
         return False
     files = file_system.listFiles(location, True)
