@@ -29,6 +29,7 @@ JOBS = {
     "baseline": Job(train.fit_baseline, ["source", "output"]),
     "train": Job(train.train_and_select, ["source", "model", "output"], ["select_by"]),
     "retrain": Job(train.retrain, ["source", "model"]),
+    "next-version": Job(train.next_logistic_version, ["source", "terms", "output"]),
     "evaluate": Job(evaluate.evaluate_tuned_models, ["source", "output"]),
     "compare": Job(evaluate.compare_logged_models, ["holdout_scores", "fold_scores", "grid_points", "output"]),
     "study": Job(study.run_study, ["source", "output"]),

@@ -77,11 +77,10 @@ def _binned(folds: Sequence[Fold], edges: list[list[list[float]]]) -> Blocks:
         codes = pack(feature_matrix(vectors), edges[index])
         return Rows(numbers[index], bool(held_out), len(edges[index]), ids.to_numpy(), label.to_numpy(), codes).block
 
-    sources = [
-        rows.select(row_id, F.col(LABEL).cast("tinyint"), FEATURES)
-        for fold in folds
-        for rows, row_id in ((fold.training.rows, F.xxhash64(ROW_KEY)), (fold.held_out, F.monotonically_increasing_id()))
-    ]
+    label, sources = F.col(LABEL).cast("tinyint"), []
+    for fold in folds:
+        sources.append(fold.training.rows.select(F.xxhash64(ROW_KEY), label, FEATURES))
+        sources.append(fold.held_out.select(F.monotonically_increasing_id(), label, FEATURES))
     partitions = sum(fitting_partitions(fold.training.spark, fold.training.counts.total) for fold in folds)
     return Blocks.of(sources, convert, partitions)
 

@@ -212,7 +212,8 @@ class Growth(NamedTuple):
             bagged, waiting = bagged.at(is_needed, index), waiting.at(is_needed, index)
             nodes = self.decide(keys, self.class_counts(training, bagged, keys))
             self._add_votes(votes, waiting, nodes)
-            keys, bagged, waiting = children(nodes), bagged.step_down(training, nodes), waiting.step_down(held_out, nodes)
+            bagged, waiting = bagged.step_down(training, nodes), waiting.step_down(held_out, nodes)
+            keys = children(nodes)
         return votes
 
     def _add_votes(self, votes: np.ndarray, visits: Visits, nodes: Nodes) -> None:

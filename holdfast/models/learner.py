@@ -59,11 +59,12 @@ class TrainingSet:
     def for_mllib(self, weights: ClassWeights) -> DataFrame:
         """The rows with a feature vector and a ``weight``.
 
-        MLlib's bootstrap follows the order of rows in their partitions. Fixing that order by row key makes a
-        seeded fit the same however the input was laid out, and also after an executor is lost.
+        MLlib's bootstrap follows the order of rows in their partitions, so fixing that order makes a seeded fit
+        the same however the input was laid out. Rows with the same categories go side by side: they visit the
+        same tree nodes, which then stay in the processor's cache.
         """
-        partitions = fitting_partitions(self.spark, self.counts.total)
-        laid_out = self.rows.repartition(partitions, ROW_KEY).sortWithinPartitions(ROW_KEY).drop(ROW_KEY)
+        spread = self.rows.repartition(fitting_partitions(self.spark, self.counts.total), ROW_KEY)
+        laid_out = spread.drop(ROW_KEY).sortWithinPartitions(F.reverse(FEATURES), LABEL)
         return checkpointed(_with_vectors(laid_out).withColumn(WEIGHT, weights.column()))
 
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import evaluated_once, require_columns
 from holdfast.functions.categories import lookup
 from holdfast.functions.numbers import sigmoid
-from holdfast.models.encoding import MAX_FEATURES, feature_name_column
+from holdfast.models.encoding import MAX_FEATURES, Encoding, feature_name_column
 from holdfast.operators.cleaning import model_fields
+from holdfast.runtime import small_table
+from holdfast.sources.schemas import TERM_SCHEMA
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
 INTERCEPT = "intercept"
@@ -51,7 +53,7 @@ class TermModel:
     @classmethod
     def newest_first(cls, table: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Iterator[TermModel]:
         """Every version in a table of terms. They are fetched a bounded page at a time."""
-        require_columns(table, ("model_version", "term_id", *Term._fields))
+        require_columns(table, TERM_SCHEMA.names)
         page_size = MAX_FEATURES + 2
         while True:
             page = table.orderBy(F.desc("model_version"), "term_id").take(page_size)
@@ -68,6 +70,22 @@ class TermModel:
             yield from whole
             table = table.where(F.col("model_version") <= cut_off.version)
 
+    @classmethod
+    def of(
+        cls, version: int, encoding: Encoding, coefficients: Sequence[float], intercept: float, spec: FeatureSpec
+    ) -> TermModel:
+        """A fitted logistic model as terms, with its encoding folded into them."""
+        features = (
+            Term(feature.field, feature.category, feature.center or 0.0, feature.spread or 1.0, weight)
+            for feature, weight in zip(encoding.features, coefficients, strict=True)
+        )
+        return cls(version, (Term(INTERCEPT, None, 0.0, 1.0, intercept), *features), spec)
+
+    def table(self, spark: SparkSession, first_id: int) -> DataFrame:
+        """This version's rows for a table of terms."""
+        rows = [(term_id, self.version, *term) for term_id, term in enumerate(self.terms, first_id)]
+        return small_table(spark, rows, TERM_SCHEMA)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Bring the fields into model form and add the ``probability`` of leaving. Works on streams too."""
         return model_fields(rows, self.spec).withColumn("probability", evaluated_once(self.probability()))

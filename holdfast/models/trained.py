@@ -64,7 +64,7 @@ class TrainedModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether ``folder`` holds a model. The metadata is written last, so it vouches for the rest."""
+        """Whether a save to ``folder`` has ever run to its end. The metadata is written last."""
         return files.is_complete(spark, f"{folder}/{_METADATA}")
 
     @classmethod

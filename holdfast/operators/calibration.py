@@ -1,7 +1,7 @@
-"""Platt scaling: a logistic curve per model that turns its scores into honest probabilities.
+"""Whether scores can be read as probabilities, and Platt scaling to make them so.
 
-The curves are fitted together by Newton's method. A step is one aggregate over the distinct scores, of which
-six sums per model are collected.
+Platt scaling fits a logistic curve per model. The curves are fitted together by Newton's method. A step is one
+aggregate over the distinct scores, of which six sums per model are collected.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ import math
 from dataclasses import astuple, dataclass, fields, replace
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
 from holdfast.functions.numbers import ratio_or_zero, sigmoid, softplus
 from holdfast.operators.metrics import score_counts
 from holdfast.runtime import checkpointed, small_table
+from holdfast.spec import LABEL
 
 MODELS_AT_ONCE = 10_000
 
@@ -26,6 +27,19 @@ _MAX_STEPS = 200
 _LAST_STEP = 1e-3
 
 
+def reliability(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equal-width band of scores, the churn rate that was predicted and the one that followed.
+
+    ``calibration_error`` is the model's mean gap between the two, weighted by the size of the bands.
+    """
+    band = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    bands = scores.groupBy("model", band.alias("band")).agg(
+        F.count("*").alias("n_rows"), F.avg("score").alias("mean_score"), F.avg(LABEL).alias("churn_rate")
+    )
+    model, gap = Window.partitionBy("model"), F.abs(F.col("mean_score") - F.col("churn_rate"))
+    return bands.withColumn("calibration_error", F.sum(gap * F.col("n_rows")).over(model) / F.sum("n_rows").over(model))
+
+
 def calibrate(scores: DataFrame) -> DataFrame:
     """Each model's distinct scores with their ``n_rows`` and ``calibrated`` probability.
 

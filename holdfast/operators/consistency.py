@@ -1,0 +1,56 @@
+"""Records that contradict themselves or each other, which no check of a single field can find."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.frames import as_rows
+from holdfast.operators.cleaning import model_fields
+from holdfast.spec import SUBSCRIBERS, FeatureSpec
+
+# Each base service, with the value that its add-ons hold when a customer does not have it.
+NOT_APPLICABLE = {"phone_service": "No phone service", "internet_service": "No internet service"}
+
+
+def conflicting_outcomes(raw: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
+    """Groups of customers who look the same to a model although some left and some stayed.
+
+    Cleaning keeps a row for each outcome, and no model can get both right. A group is named by its smallest id.
+    """
+    target = F.col(spec.target)
+    labelled = model_fields(raw.where(target.isin(spec.positive, spec.negative)), spec)
+    groups = labelled.groupBy(*reversed(spec.numeric), *spec.categorical).agg(
+        F.min(spec.key).alias("first_id"),
+        F.count_if(target == spec.positive).alias("n_left"),
+        F.count_if(target == spec.negative).alias("n_stayed"),
+    )
+    return groups.where(F.least("n_left", "n_stayed") > 0).select("first_id", "n_left", "n_stayed", *spec.fields)
+
+
+def service_conflicts(
+    rows: DataFrame, services: Mapping[str, str] = NOT_APPLICABLE, spec: FeatureSpec = SUBSCRIBERS
+) -> DataFrame:
+    """Count the rows in which an add-on disagrees with its base service about whether that service exists.
+
+    A model never met such combinations in sound training data, so its scores for them mean little. Values that
+    the form does not list are another problem, and are left out here.
+    """
+    pairs = rows.select(
+        as_rows(
+            {
+                "service": service,
+                "service_value": F.col(service),
+                "add_on": add_on,
+                "add_on_value": F.col(add_on),
+                "conflicts": F.col(service).isin(*spec.choices[service])
+                & F.col(add_on).isin(*listed)
+                & ((F.col(service) == "No") != (F.col(add_on) == not_applicable)),
+            }
+            for service, not_applicable in services.items()
+            for add_on, listed in spec.choices.items()
+            if not_applicable in listed
+        )
+    )
+    conflicts = pairs.where("conflicts").groupBy("service", "service_value", "add_on", "add_on_value")
+    return conflicts.agg(F.count("*").alias("n_rows"))

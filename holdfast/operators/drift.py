@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.frames import stack_categories
+from holdfast.operators.distributions import stack_numbers
+from holdfast.operators.ordering import OrderedGroups
 from holdfast.runtime import checkpointed
 
 
@@ -15,12 +17,8 @@ def category_drift(clean: DataFrame, requests: DataFrame, fields: Sequence[str])
     ``unseen`` marks the values that the encoder cannot represent. ``field_shift`` is the total variation
     distance of the field: 0 for the same mix, 1 for no category in common.
     """
-    is_clean = F.col("is_clean")
-    sides = [rows.select(*fields, F.lit(flag).alias("is_clean")) for rows, flag in ((clean, True), (requests, False))]
-    categories = stack_categories(sides[0].union(sides[1]), fields, keep=["is_clean"]).groupBy("field", "category")
-    counts = checkpointed(
-        categories.agg(F.count_if(is_clean).alias("n_clean"), F.count_if(~is_clean).alias("n_requests"))
-    )
+    categories = stack_categories(_both_sides(clean, requests, fields), fields, keep=["is_clean"])
+    counts = checkpointed(_count_sides(categories, "category"))
 
     # Both broadcast tables have one row per field.
     totals = counts.groupBy("field").agg(F.sum("n_clean").alias("clean"), F.sum("n_requests").alias("requests"))
@@ -33,3 +31,34 @@ def category_drift(clean: DataFrame, requests: DataFrame, fields: Sequence[str])
     gap = F.abs(F.col("clean_share") - F.col("request_share"))
     shifts = shares.groupBy("field").agg((F.sum(gap) / 2).alias("field_shift"))
     return shares.join(F.broadcast(shifts), "field")
+
+
+def numeric_drift(clean: DataFrame, requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance between the two sides' finite values of each field.
+
+    ``distance`` is the largest gap between the shares of each side that lie at or below some value, and
+    ``at_value`` the lowest value with that gap. Both are null if a side has no values.
+    """
+    counts = _count_sides(stack_numbers(_both_sides(clean, requests, fields), fields, keep=["is_clean"]), "value")
+    placed = (
+        OrderedGroups.sort(counts, ["field"], ["value"])
+        .with_running_sums(clean_so_far="n_clean", requests_so_far="n_requests")
+        .with_totals(all_clean="n_clean", all_requests="n_requests")
+    )
+    gap = F.abs(F.try_divide("clean_so_far", "all_clean") - F.try_divide("requests_so_far", "all_requests"))
+    return placed.rows.groupBy("field").agg(
+        F.sum("n_clean").alias("n_clean"),
+        F.sum("n_requests").alias("n_requests"),
+        F.max(gap).alias("distance"),
+        F.min_by("value", F.when(gap.isNotNull(), F.struct(-gap, "value"))).alias("at_value"),
+    )
+
+
+def _both_sides(clean: DataFrame, requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return clean.select(*fields, F.lit(True).alias("is_clean")).union(requests.select(*fields, F.lit(False)))
+
+
+def _count_sides(stacked: DataFrame, value: str) -> DataFrame:
+    is_clean = F.col("is_clean")
+    values = stacked.groupBy("field", value)
+    return values.agg(F.count_if(is_clean).alias("n_clean"), F.count_if(~is_clean).alias("n_requests"))

@@ -61,6 +61,27 @@ def revenue_at_risk(customers: DataFrame, model: Scorer, charge: str) -> DataFra
     )
 
 
+def offer_effects(customers: DataFrame, model: Scorer, field: str, ladder: Sequence[str]) -> DataFrame:
+    """Score each flagged current customer again with every later value of ``field`` on a ladder of offers.
+
+    ``clears_flag`` marks the offers under which the customer would no longer be flagged. This is what the model
+    associates with the value, and no proof that the offer causes it.
+    """
+    key, offers = model.spec.key, F.lit(list(ladder))
+    rung = F.array_position(offers, F.col(field)).cast("int")
+    flagged = _score_current(customers.where(F.col(field).isin(*ladder)), model).where(is_flagged(F.col("probability")))
+    offered = flagged.withColumnRenamed("probability", "current_probability").withColumn(
+        "offer", F.explode(F.slice(offers, rung + 1, len(ladder)))
+    )
+    return model.score(offered.withColumn(field, F.col("offer"))).select(
+        key,
+        "offer",
+        "current_probability",
+        F.col("probability").alias("offered_probability"),
+        (~is_flagged(F.col("probability"))).alias("clears_flag"),
+    )
+
+
 def prediction_reasons(customers: DataFrame, model: TermModel, reasons: int = 3) -> DataFrame:
     """For each flagged customer, the fields that add most to the log-odds, ties to the first by name."""
     contributions = model.contributions()

@@ -47,13 +47,24 @@ def score_if_valid(requests: DataFrame, model: Scorer) -> DataFrame:
 
 
 def form_verdicts(requests: DataFrame, model: Scorer) -> DataFrame:
-    """The valid requests with everything that the form shows: the answer, its wording and its percentage."""
+    """The valid requests with their answers."""
+    return model.score(valid_rows(requests, model.spec)).select("*", *answer_columns(F.col("probability")))
+
+
+def answer_requests(requests: DataFrame, model: Scorer) -> DataFrame:
+    """Each request's ``violations`` and, if it has none, all that the form shows: answer, wording, percentage.
+
+    Only an invalid request is kept whole, as the struct ``refused``, so that later shuffles stay narrow.
+    """
     probability = F.col("probability")
-    return model.score(valid_rows(requests, model.spec)).select(
-        "*",
+    return score_if_valid(requests.withColumn("refused", F.struct("*")), model).select(
+        "request_id",
+        model.spec.key,
+        "violations",
         *answer_columns(probability),
         verdict(probability).alias("verdict"),
         percent_text(probability).alias("percent_text"),
+        F.when(~F.col("is_valid"), F.col("refused")).alias("refused"),
     )
 
 

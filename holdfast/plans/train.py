@@ -9,8 +9,9 @@ from holdfast.functions.decisions import churn_prediction, predicted_class
 from holdfast.models.boosting import BoostedTrees
 from holdfast.models.comparison import Comparison, search_report
 from holdfast.models.learner import Learner, TrainingSet
-from holdfast.models.logistic import BASELINE
+from holdfast.models.logistic import BASELINE, Logistic
 from holdfast.models.search import DEFAULT_GRIDS, CrossValidation, Grid
+from holdfast.models.terms import TermModel
 from holdfast.models.trained import TrainedModel
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.metrics import METRICS, performance
@@ -87,6 +88,22 @@ def retrain(
     learner.fit(TrainingSet.of(training, spec)).save(spark, model)
 
 
+def next_logistic_version(
+    spark: SparkSession, source: Source, terms: Source, output: str, spec: FeatureSpec = SUBSCRIBERS
+) -> DataFrame:
+    """Fit the balanced logistic model on the training rows as the next version of a table of terms.
+
+    Replaces and returns ``model_terms`` in the ``output`` folder, which holds the new version alone. Appending
+    it to ``terms`` puts it into service, so compare the two versions first.
+    """
+    latest = read_table(spark, terms).agg(F.max("model_version"), F.max("term_id")).first()
+    version, first_id = ((number or 0) + 1 for number in latest)
+    data = TrainingSet.of(in_split(split_customers(spark, source, spec), TRAIN), spec)
+    fitted = Logistic().fit_classifier(data)
+    model = TermModel.of(version, data.encoder.encoding, fitted.coefficients, fitted.intercept, spec)
+    return OutputFolder(spark, output).replace_table("model_terms", model.table(spark, first_id))
+
+
 def retrain_and_score(spark: SparkSession, source: Source, requests: Source, model: str, output: str) -> DataFrame:
     """Retrain the usual winner, and score all stored requests, valid or not, with the copy that was saved.
 
@@ -94,7 +111,7 @@ def retrain_and_score(spark: SparkSession, source: Source, requests: Source, mod
     the ``output`` folder.
     """
     retrain(spark, source, model)
-    scored = TrainedModel.load(spark, model).score(distinct_requests(read_table(spark, requests)))
+    scored = TrainedModel.load(spark, model).score(read_table(spark, requests))
     answer = churn_prediction(F.col("probability")).alias("churn_prediction")
-    predictions = scored.select("request_id", "customer_id", "probability", answer)
+    predictions = distinct_requests(scored.select("request_id", "customer_id", "probability", answer))
     return OutputFolder(spark, output).replace_table("predictions", predictions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import curves, metrics
-from holdfast.operators.calibration import calibrate
+from holdfast.operators.calibration import calibrate, reliability
 from holdfast.operators.selection import CANDIDATES, rank_grid_points
 from holdfast.plans import evaluate
 from holdfast.queries import sql_parts as sql
@@ -148,6 +148,18 @@ FROM placed GROUP BY model, decile, overall_rate, all_churned
 """
 
 
+def score_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted against observed churn in ten bands of each model's scores, which shows who needs calibrating."""
+    return reliability(_holdout(spark, sf_dir))
+
+
+SCORE_RELIABILITY_SQL = f"""
+SELECT model, least(floor(score * 10), 9)::INT AS band, count(*) AS n_rows, avg(score) AS mean_score,
+       avg(label) AS churn_rate, sum(abs(sum(score - label))) OVER w / sum(n_rows) OVER w AS calibration_error
+FROM {_HOLDOUT} GROUP BY model, band WINDOW w AS (PARTITION BY model)
+"""
+
+
 def calibrate_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's distinct scores, which class weighting inflates, with the churn probability they stand for."""
     return calibrate(_holdout(spark, sf_dir))

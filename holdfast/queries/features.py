@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.models.encoding import Encoding, learn_levels, learn_scales, scaled_numbers
 from holdfast.operators.cleaning import model_fields
 from holdfast.operators.correlation import vector_correlations
-from holdfast.operators.drift import category_drift
+from holdfast.operators.drift import category_drift, numeric_drift
 from holdfast.operators.serving import distinct_requests
 from holdfast.queries import sql_parts as sql
 from holdfast.queries.cleaning import clean_subscribers
@@ -139,3 +139,26 @@ shares AS (
 )
 SELECT *, sum(abs(clean_share - request_share)) OVER (PARTITION BY field) / 2 AS field_shift FROM shares
 """
+
+
+def request_numeric_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the distribution of each numeric field in the distinct requests is from that of the clean table."""
+    requests = distinct_requests(load_table(spark, sf_dir, "score_requests"))
+    return numeric_drift(clean_subscribers(spark, sf_dir), requests, SUBSCRIBERS.numeric)
+
+
+REQUEST_NUMERIC_DRIFT_SQL = f"""
+WITH sides AS (
+    FROM {sql.stacked(sql.CLEAN_SUBSCRIBERS, sql.NUMERIC, "value", keep="1 AS clean")}
+    UNION ALL FROM {sql.stacked(sql.DISTINCT_REQUESTS, sql.NUMERIC, "value", keep="0")}
+),
+gaps AS (
+    SELECT *, abs(sum(clean) OVER so_far / nullif(sum(clean) OVER whole, 0)
+                  - sum(1 - clean) OVER so_far / nullif(sum(1 - clean) OVER whole, 0)) AS gap
+    FROM sides WHERE isfinite(value)
+    WINDOW whole AS (PARTITION BY field), so_far AS (PARTITION BY field ORDER BY value)
+)
+SELECT field, sum(clean)::BIGINT AS n_clean, sum(1 - clean)::BIGINT AS n_requests, max(gap) AS distance,
+       first(value ORDER BY gap DESC, value) FILTER (gap IS NOT NULL) AS at_value
+FROM gaps GROUP BY field
+"""

@@ -42,6 +42,7 @@ def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CLASS_WEIGHTS_SQL = f"""
-SELECT row_key, label, n / (2 * n_alike) AS balanced_weight, if(label = 1, (n - n_alike) / n_alike, 1) AS positive_weight
+SELECT row_key, label, n / (2 * n_alike) AS balanced_weight,
+       if(label = 1, (n - n_alike) / n_alike, 1) AS positive_weight
 FROM (SELECT *, count(*) OVER () AS n, count(*) OVER (PARTITION BY label) AS n_alike FROM {sql.CLEAN_SUBSCRIBERS})
 """

@@ -8,6 +8,7 @@ from holdfast.plans import predict
 from holdfast.queries import sql_parts as sql
 from holdfast.runtime import scratch_folder
 from holdfast.sources.tables import load_table, table_path
+from holdfast.spec import SUBSCRIBERS
 
 _SCORED_SUBSCRIBERS = sql.scored(sql.FILLED_SUBSCRIBERS)
 
@@ -88,6 +89,24 @@ FROM {_SCORED_SUBSCRIBERS} WHERE NOT {sql.CHURNED} GROUP BY {sql.each(sql.SEGMEN
 """
 
 
+def contract_offer_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each current customer expected to leave, their probability under each longer contract."""
+    subscribers, model = load_table(spark, sf_dir, "subscribers"), _current_model(spark, sf_dir)
+    return retention.offer_effects(subscribers, model, "contract", SUBSCRIBERS.choices["contract"])
+
+
+_OFFERS = f"""(
+    SELECT * EXCLUDE (p, contract), p AS current_probability,
+           unnest(CASE contract WHEN 'Month-to-month' THEN ['One year', 'Two year']
+                                WHEN 'One year' THEN ['Two year'] END) AS contract
+    FROM {_SCORED_SUBSCRIBERS} WHERE p >= 0.5 AND NOT {sql.CHURNED}
+)"""
+CONTRACT_OFFER_EFFECTS_SQL = f"""
+SELECT customer_id, contract AS offer, current_probability, p AS offered_probability, p < 0.5 AS clears_flag
+FROM {sql.scored(_OFFERS)}
+"""
+
+
 def prediction_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every customer expected to leave, the three fields that raise their score most."""
     return retention.prediction_reasons(load_table(spark, sf_dir, "subscribers"), _current_model(spark, sf_dir))

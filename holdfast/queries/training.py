@@ -41,6 +41,12 @@ def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.unionByName(in_split(assigned, TEST).select(ROW_KEY, LABEL), allowMissingColumns=True)
 
 
+def next_model_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A freshly fitted logistic model as the rows that would make it the next version in ``model_terms``."""
+    terms = table_path(sf_dir, "model_terms")
+    return train.next_logistic_version(spark, _subscribers(sf_dir), terms, scratch_folder(spark, "next-version"))
+
+
 def fit_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every clean row scored by a forest of the training rows: 200 trees, depth 6, 3 rows per leaf."""
     return train.fit_and_score(spark, _subscribers(sf_dir), Forest())

@@ -1,4 +1,4 @@
-"""The declared schemas of the tables that arrive as text or as streams."""
+"""The declared schemas of the tables that arrive as text or as streams, and of saved logistic models."""
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -60,3 +60,13 @@ MESSAGE_SCHEMA = _schema(
     received_at=TimestampNTZType(),
     payload=StringType(),
 )
+
+TERM_SCHEMA = _schema(
+    term_id=LongType(),
+    model_version=LongType(),
+    field=StringType(),
+    category=StringType(),
+    center=DoubleType(),
+    spread=DoubleType(),
+    weight=DoubleType(),
+)

@@ -6,38 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.models.trained import TrainedModel, load_model
 from holdfast.operators import serving
-from holdfast.operators.validation import with_violations
 from holdfast.sources.schemas import MESSAGE_SCHEMA, REQUEST_SCHEMA
 from holdfast.sources.tables import Source, read_stream
 from holdfast.sources.versioned import KeyedTable, Versions
 from holdfast.streaming.runner import start_stream
 
-_REQUEST_OUTCOME = ("request_id", "customer_id", "violations")
-
 
 def serve_requests(
     spark: SparkSession, source: Source, model: Source, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Validate arriving form requests and answer the valid ones with the saved model.
 
-    Appends to ``verdicts`` and, for invalid requests, to ``quarantine`` in the ``output`` folder.
+    Appends a row per request to ``verdicts`` in the ``output`` folder. Invalid requests have their violations
+    there and no answer, and are also appended whole to ``quarantine``.
     """
-    scorer = load_model(spark, model)
-    requests = serving.distinct_requests(read_stream(spark, source, REQUEST_SCHEMA))
 
-    def write_batch(checked: DataFrame, number: int) -> None:
-        verdicts = serving.form_verdicts(checked, scorer)
-        answers = verdicts.select(*_REQUEST_OUTCOME, *serving.ANSWER, "verdict", "percent_text")
-        Versions(spark, f"{output}/verdicts").write(number, answers)
-        Versions(spark, f"{output}/quarantine").write(number, checked.where(~F.col("is_valid")).drop("is_valid"))
+    def write_batch(answered: DataFrame, number: int) -> None:
+        refused = answered.where(F.isnotnull("refused")).select("refused.*", "violations")
+        Versions(spark, f"{output}/verdicts").write(number, answered.drop("refused"))
+        Versions(spark, f"{output}/quarantine").write(number, refused)
 
-    return start_stream(with_violations(requests, scorer.spec), write_batch, output, interval)
+    requests = serving.answer_requests(read_stream(spark, source, REQUEST_SCHEMA), load_model(spark, model))
+    return start_stream(serving.distinct_requests(requests), write_batch, output, interval)
 
 
 def served_requests(spark: SparkSession, output: str) -> DataFrame:
     """Every request that :func:`serve_requests` has seen, with its verdict or its violations."""
-    refused = Versions(spark, f"{output}/quarantine").read_all().select(*_REQUEST_OUTCOME)
-    return Versions(spark, f"{output}/verdicts").read_all().unionByName(refused, allowMissingColumns=True)
+    return Versions(spark, f"{output}/verdicts").read_all()
 
 
 def serve_messages(

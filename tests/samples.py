@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from holdfast.plans.study import HIGH_RISK_CUSTOMER
+from holdfast.runtime import small_table
 from holdfast.sources import schemas
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
@@ -27,13 +28,7 @@ _SCHEMAS = {
     "holdout_scores": pa.schema({"model": pa.string(), **_SCORE_COLUMNS}),
     "fold_scores": pa.schema({"grid_id": pa.int64(), "fold": pa.int32(), **_SCORE_COLUMNS}),
     "grid_points": pa.schema({"grid_id": pa.int64(), "model": pa.string(), "params": pa.string()}),
-    "model_terms": pa.schema(
-        {
-            **dict.fromkeys(("term_id", "model_version"), pa.int64()),
-            **dict.fromkeys(("field", "category"), pa.string()),
-            **dict.fromkeys(("center", "spread", "weight"), pa.float64()),
-        }
-    ),
+    "model_terms": to_arrow_schema(schemas.TERM_SCHEMA),
 }
 
 # A table of another trade, which shows that the models depend on the spec alone.
@@ -64,7 +59,8 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMAS[table]), _spark_schema(table)).coalesce(1)
+    schema = from_arrow_schema(_SCHEMAS[table], prefer_timestamp_ntz=True)
+    return small_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
 def customer(customer_id: str | None, **changes: object) -> dict:
@@ -106,18 +102,13 @@ def awkward_rows() -> dict[str, list[dict]]:
         "holdout_scores": _holdout_scores(draw),
         "fold_scores": _fold_scores(draw),
         "grid_points": [
-            {"grid_id": index, "model": "random_forest" if index < 5 else "boosted_trees", "params": f'{{"n": {index}}}'}
-            for index in range(1, 7)
+            {"grid_id": grid_id, "model": model, "params": json.dumps({"n": grid_id})}
+            for grid_id, model in enumerate(["random_forest"] * 4 + ["boosted_trees"] * 2, 1)
         ],
         "model_terms": _model_terms(),
     }
 
 
-def _spark_schema(table: str) -> object:
-    declared = {"export_lines": schemas.EXPORT_LINE_SCHEMA, "score_requests": schemas.REQUEST_SCHEMA}
-    return {**declared, "request_messages": schemas.MESSAGE_SCHEMA}.get(table)
-
-
 def _random_fields(draw: random.Random) -> dict:
     categories = {name: draw.choice(values) for name, values in SUBSCRIBERS.choices.items()}
     numbers = {"tenure": draw.randrange(73), "monthly_charges": draw.randrange(400) / 4}
@@ -131,13 +122,14 @@ def _subscribers(draw: random.Random) -> list[dict]:
         stored = {"senior_citizen": int(fields["senior_citizen"]), "total_charges": str(fields["total_charges"])}
         rows.append(customer(f"S-{index}", **{**fields, **stored}, churn=draw.choice(["Yes", "No", "No"])))
     rows += [customer(f"copy-{index}") for index in range(40)]
-    charges = [" ", "", None, "0", "-0.0", "NaN", "inf", "1d", "$5", "1,000", " 1.5\t", "1e3", "1e999", "5.", ".5", "-7"]
+    charges = [" ", "", None, "0", "-0.0", "NaN", "inf", "1d", "$5", "1,000"]
+    charges += [" 1.5\t", "1e3", "1e999", "5.", ".5", "-7"]
     rows += [customer(f"c{index}", tenure=index % 2, total_charges=text) for index, text in enumerate(charges)]
     amounts = [math.nan, math.inf, -math.inf, None, -3.0, 200.0, 9e6]
     rows += [customer(f"m{index}", monthly_charges=amount) for index, amount in enumerate(amounts)]
     rows += [customer(f"t{index}", tenure=months) for index, months in enumerate([-1, -12, -13, 72, 900, None])]
     rows += [customer(f"o{index}", churn=text) for index, text in enumerate(["yes", "Yes ", None, "", "Yes"])]
-    contracts = ["", "nan", None, "One year ", "month-to-month", "～", "\U0001f600", "it's \\ ${x}", "n" * 600]
+    contracts = ["", "nan", None, "One year ", "month-to-month", "\uff5e", "\U0001f600", "it's \\ ${x}", "n" * 600]
     rows += [customer(f"É-{index}", contract=text) for index, text in enumerate(contracts)]
     return [*rows, {"customer_id": ""}]
 
@@ -180,7 +172,7 @@ def _requests(draw: random.Random) -> list[dict]:
         {"tenure": 73, "gender": "female"},
         {"tenure": None, "monthly_charges": math.nan, "total_charges": math.inf},
         {"monthly_charges": -0.01, "total_charges": None},
-        {"contract": "Month‑to‑month", "partner": ""},
+        {"contract": "Month\u2011to\u2011month", "partner": ""},
         {"contract": None, "phone_service": "No"},
         {"submitted_at": None},
         *[{}] * 80,

@@ -16,13 +16,10 @@ def test_a_small_a_constant_and_an_empty_field(spark):
     rows = [(1, 4.0, "x"), (2, 4.0, None), (3, math.nan, ""), (10, math.inf, " "), (None, 4.0, "NaN")]
     table = small_table(spark, rows, "small bigint, constant double, empty string")
     described = Distributions.of(table, table.columns)
-    assert_same_rows(
-        described.box_summary().collect(), [("small", 4, 1.75, 2.5, 4.75, 1.0, 3.0, 0, 1), ("constant", 3, *[4.0] * 5, 0, 0)]
-    )
-    assert_same_rows(
-        described.histogram().collect(),
-        [("small", 0, 1.0, 4.0, 3), ("small", 1, 4.0, 7.0, 0), ("small", 2, 7.0, 10.0, 1), ("constant", 0, 3.5, 4.5, 3)],
-    )
+    boxes = [("small", 4, 1.75, 2.5, 4.75, 1, 3, 0, 1), ("constant", 3, 4, 4, 4, 4, 4, 0, 0)]
+    bins = [("small", 0, 1, 4, 3), ("small", 1, 4, 7, 0), ("small", 2, 7, 10, 1), ("constant", 0, 3.5, 4.5, 3)]
+    assert_same_rows(described.box_summary().collect(), boxes)
+    assert_same_rows(described.histogram().collect(), bins)
     assert [row.field for row in described.density().collect()] == ["small"] * 200
 
 

@@ -36,7 +36,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, set_conf, tmp_pat
 
 def test_ingesting_a_growing_folder_adds_no_row_twice(spark, tmp_path):
     source, output = tmp_path / "exports", str(tmp_path / "out")
-    write_lines(source / "b.csv", ["﻿" + samples.HEADER, *[samples.csv_line("S-1")] * 2, "", "cut,off"], 120)
+    write_lines(source / "b.csv", ["\ufeff" + samples.HEADER, *[samples.csv_line("S-1")] * 2, "", "cut,off"], 120)
     assert ingest.ingest_exports(spark, str(source), output).count() == 3
     write_lines(source / "a.csv", [samples.HEADER, samples.csv_line("S-2", tenure="NA")], 60)
     rows = ingest.ingest_exports(spark, str(source), output).select("accepted", "customer_id", "tenure").collect()
@@ -119,10 +119,12 @@ def test_predicting_a_folder_of_records_twice_answers_each_once(spark, awkward_t
     model, output = f"{awkward_tables}/model_terms.parquet", str(tmp_path / "out")
     for _ in range(2):
         answers = predict.predict_messages(spark, str(tmp_path / "records"), model, output)
-    assert_same_rows(
-        answers.select("line_no", "customer_id", "status", "churn_prediction").collect(),
-        [(1, "S-1", "scored", "Yes"), (3, None, "scored", "Yes"), (4, None, "incomplete", None), (5, None, "malformed", None)],
-    )
+    assert sorted(answers.select("line_no", "customer_id", "status", "churn_prediction").collect()) == [
+        (1, "S-1", "scored", "Yes"),
+        (3, None, "scored", "Yes"),
+        (4, None, "incomplete", None),
+        (5, None, "malformed", None),
+    ]
     quarantined = spark.read.parquet(f"{output}/quarantine").select("payload", "status").collect()
     assert_same_rows(quarantined, [(json.dumps({"tenure": 3}), "incomplete"), ("{", "malformed")])
 

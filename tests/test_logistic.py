@@ -5,8 +5,10 @@ import pytest
 from holdfast.models import logistic
 from holdfast.models.learner import TrainingSet
 from holdfast.models.logistic import BASELINE, Logistic
+from holdfast.models.terms import TermModel
 from holdfast.plans.train import split_customers
 from holdfast.queries import training
+from holdfast.sources.tables import load_table
 from holdfast.spec import SUBSCRIBERS
 from tests import brute_force, samples
 
@@ -85,6 +87,15 @@ def test_the_balanced_query(spark, awkward_tables, customers):
     )
 
 
+def test_the_next_version_takes_over_when_appended(spark, awkward_tables, customers):
+    terms = load_table(spark, awkward_tables, "model_terms").union(training.next_model_terms(spark, awkward_tables))
+    model = TermModel.current(terms)
+    assert model.version == 10 and terms.toPandas().term_id.is_unique
+    scored = model.score(load_table(spark, awkward_tables, "subscribers").withColumnRenamed("customer_id", "row_key"))
+    _, expected = fit_by_hand(customers, customers.split == "train", Logistic(10.0))
+    pd.testing.assert_series_equal(probabilities(scored)[customers.index], expected, rtol=1e-3, check_names=False)
+
+
 def test_out_of_fold_scores_never_see_their_own_fold(spark, awkward_tables, customers):
     expected = pd.Series(np.nan, customers.index)
     for fold in range(5):

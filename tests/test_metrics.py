@@ -53,7 +53,8 @@ def test_approximate_auc_however_scores_cluster(spark):
 
 
 def test_approximate_auc_of_awkward_logs(spark, awkward_tables):
-    bounds, exact = (sorted(q(spark, awkward_tables).collect()) for q in (evaluation.approx_roc_auc, evaluation.roc_auc))
+    bounds = sorted(evaluation.approx_roc_auc(spark, awkward_tables).collect())
+    exact = sorted(evaluation.roc_auc(spark, awkward_tables).collect())
     for pair in zip(bounds, exact, strict=True):
         assert_encloses(*pair)
 

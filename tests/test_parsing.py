@@ -29,7 +29,7 @@ def evaluate(spark, function, values, data_type="string"):
 def test_numbers_are_decimal_text_only(spark, set_conf, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
     numbers = {" 1.5 ": 1.5, "1e3": 1000, "+.5E-1": 0.05, "5.": 5, "\t-7\r\n": -7, "\x0b8\x0c": 8, "1e-999": 0}
-    others = [None, "", " ", ".", "NaN", "inf", "1d", "1f", "0x1p3", "$5", "1,000", "1e", "1e999", "١", "\xa01"]
+    others = [None, "", " ", ".", "NaN", "inf", "1d", "1f", "0x1p3", "$5", "1,000", "1e", "1e999", "\u0661", "\xa01"]
     assert evaluate(spark, parse_number, [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
 
 
@@ -125,10 +125,10 @@ def test_random_payloads_read_as_by_hand(spark):
         *['"1"', '" 1.5 "', '"1.0"', '"true"', '""', '"[x]"', '"{}"', '"Infinity"', r'"é\n\""', "'a'"],
         *[r'"\q"', '"a\tb"', '{"c": "inner"}', '{"x": 1, "x": 2}'],
     ]
-    wrappers = ["{%s}"] * 12 + [" {%s}\n", "[{%s}]", "{%s}}", "{%s},{}", "{%s} x", "{%s}]}", "{%s,}", "﻿{%s}"]
+    wrappers = ["{%s}"] * 12 + [" {%s}\n", "[{%s}]", "{%s}}", "{%s},{}", "{%s} x", "{%s}]}", "{%s,}", "\ufeff{%s}"]
     draw, payloads = random.Random(2), ["", " ", "null", "1", '"a"', '""', "{}", "[]", "{}/**/"]
     for _ in range(5000):
-        keys = draw.choices(["n", "c", "d", "C", "other", r"c"], k=draw.randrange(1, 5))
+        keys = draw.choices(["n", "c", "d", "C", "other", "\\" + "u0063"], k=draw.randrange(1, 5))
         payload = draw.choice(wrappers) % ", ".join(f'"{key}": {draw.choice(values)}' for key in keys)
         cut = draw.randrange(len(payload))
         payloads.append(draw.choice([payload] * 5 + [payload[:cut], payload[:cut] + payload[cut + 1 :]]))

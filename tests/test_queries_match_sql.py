@@ -8,7 +8,7 @@ import pytest
 from holdfast import queries
 from tests.comparing import assert_matches_sql
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{info.name}") for info in pkgutil.iter_modules(queries.__path__)]
+MODULES = [importlib.import_module(f"holdfast.queries.{info.name}") for info in pkgutil.iter_modules(queries.__path__)]
 PAIRS = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
     for module in MODULES

@@ -53,8 +53,8 @@ def test_the_split_follows_the_seed_and_nothing_else(spark, set_conf):
 
 def test_queries_and_jobs_use_the_same_split(spark, awkward_tables):
     folds = sorted(sampling.stratified_folds(spark, awkward_tables).collect())
-    in_jobs = split_customers(spark, f"{awkward_tables}/subscribers.parquet").select("row_key", "label", "split", "fold")
-    assert sorted(in_jobs.collect()) == folds
+    in_jobs = split_customers(spark, f"{awkward_tables}/subscribers.parquet")
+    assert sorted(in_jobs.select("row_key", "label", "split", "fold").collect()) == folds
     assert sorted(sampling.stratified_split(spark, awkward_tables).collect()) == [row[:3] for row in folds]
 
 

@@ -36,12 +36,20 @@ def run_with_stops(start, table, folder, between_runs=lambda: None):
     return str(output)
 
 
+def current_risk(spark, output):
+    return scoring.current_risk_table(spark, output).read()
+
+
+def daily_risk(spark, output):
+    return monitoring.daily_risk_table(spark, output).read()
+
+
 @pytest.mark.parametrize(
     ("job", "result", "statement"),
     [
         (scoring.serve_requests, scoring.served_requests, streams.SCORE_REQUEST_STREAM_SQL),
-        (scoring.track_current_risk, lambda *at: scoring.current_risk_table(*at).read(), streams.CURRENT_RISK_STREAM_SQL),
-        (monitoring.track_daily_risk, lambda *at: monitoring.daily_risk_table(*at).read(), streams.DAILY_RISK_STREAM_SQL),
+        (scoring.track_current_risk, current_risk, streams.CURRENT_RISK_STREAM_SQL),
+        (monitoring.track_daily_risk, daily_risk, streams.DAILY_RISK_STREAM_SQL),
     ],
     ids=["verdicts", "current_risk", "daily_risk"],
 )

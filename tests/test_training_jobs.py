@@ -28,7 +28,8 @@ def customers(small_tables):
 
 def test_training_saves_the_model_that_it_reports(spark, customers, tmp_path):
     model = str(tmp_path / "model")
-    results = {row.model: row for row in train.train_and_select(spark, customers, model, str(tmp_path), GRIDS).collect()}
+    comparison = train.train_and_select(spark, customers, model, str(tmp_path), GRIDS)
+    results = {row.model: row for row in comparison.collect()}
     baseline = results.pop("baseline_logreg")
     assert (baseline.selected, baseline.cv_roc_auc, baseline.best_params) == (False, None, None)
     for grid in GRIDS:
@@ -41,7 +42,8 @@ def test_training_saves_the_model_that_it_reports(spark, customers, tmp_path):
     assert metadata.best_model == winner.model
     assert (*metadata.numeric_features, *metadata.categorical_features) == SUBSCRIBERS.fields
 
-    test_rows = dict(train.split_customers(spark, customers).where("split = 'test'").select("row_key", "label").collect())
+    assigned = train.split_customers(spark, customers)
+    test_rows = dict(assigned.where("split = 'test'").select("row_key", "label").collect())
     unlabelled = spark.read.parquet(customers).drop("churn")
     scores = predict.score_customers(spark, unlabelled, model, str(tmp_path)).toPandas().set_index("customer_id")
     scores = scores.loc[list(test_rows)].assign(label=list(test_rows.values()))
