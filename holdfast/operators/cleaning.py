@@ -44,7 +44,8 @@ def clean_customers(raw: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> DataFram
     '0' while the outcomes 'No' and null stay apart. ``row_key`` is the smallest id among the copies.
     """
     require_columns(raw, (spec.key, *spec.fields, spec.target))
-    records = model_fields(raw, spec).groupBy(*_record_columns(spec)).agg(F.min(spec.key).alias(ROW_KEY))
+    copies = model_fields(raw, spec).groupBy(*_grouping_order(spec), spec.target)
+    records = copies.agg(F.min(spec.key).alias(ROW_KEY))
     return records.select(ROW_KEY, *spec.fields, has_churned(spec).cast("int").alias(LABEL))
 
 
@@ -55,7 +56,7 @@ def duplicate_groups(raw: DataFrame, charge: str, spec: FeatureSpec = SUBSCRIBER
     cleaning makes the two equal. Members meet their group on the record and a salt of their id, which spreads
     even a huge group of copies over many tasks. A group is repeated only for the salts that it has.
     """
-    columns = _record_columns(spec)
+    columns = [*_grouping_order(spec), spec.target]
     salt = F.pmod(F.xxhash64(spec.key), F.lit(_DUPLICATE_SALTS))
     members = model_fields(raw.withColumns({"raw_charge": F.col(charge), "salt": salt}), spec)
     groups = members.groupBy(*columns).agg(
@@ -73,6 +74,21 @@ def duplicate_groups(raw: DataFrame, charge: str, spec: FeatureSpec = SUBSCRIBER
     return matched.select(spec.key, "kept_id", "group_size", same_charge.alias("same_raw_charge"))
 
 
+def conflicting_outcomes(raw: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
+    """Groups of customers who look the same to a model although some left and some stayed.
+
+    Cleaning keeps a row for each outcome, and no model can get both right. A group is named by its smallest id.
+    """
+    target = F.col(spec.target)
+    labelled = model_fields(raw.where(target.isin(spec.positive, spec.negative)), spec)
+    groups = labelled.groupBy(*_grouping_order(spec)).agg(
+        F.min(spec.key).alias("first_id"),
+        F.count_if(target == spec.positive).alias("n_left"),
+        F.count_if(target == spec.negative).alias("n_stayed"),
+    )
+    return groups.where(F.least("n_left", "n_stayed") > 0).select("first_id", "n_left", "n_stayed", *spec.fields)
+
+
 def parsed_charges(raw: DataFrame, charge: str, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
     """Each customer's text ``charge`` as a number or null (``parsed``), and with null as 0 (``filled``)."""
     parsed = raw.select(spec.key, parse_number(F.col(charge)).alias("parsed"))
@@ -98,6 +114,6 @@ def zero_fill_audit(raw: DataFrame, charge: str, tenure: str) -> DataFrame:
     return kinds.agg(F.count("*").alias("n_rows")).withColumn("fill_unexplained", unexplained)
 
 
-def _record_columns(spec: FeatureSpec) -> list[str]:
+def _grouping_order(spec: FeatureSpec) -> list[str]:
     # Taking the least of a text id makes Spark sort by these. The amounts lead because they rarely tie.
-    return [*reversed(spec.numeric), *spec.categorical, spec.target]
+    return [*reversed(spec.numeric), *spec.categorical]

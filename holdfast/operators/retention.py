@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import accumulate, islice, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.frames import as_rows, evaluated_once, union_all
@@ -114,26 +114,27 @@ def _upgrade_effects(customers: DataFrame, upgrades: list[tuple[TermModel, TermM
     scored = model_fields(customers, models[0].spec)
     for age, model in enumerate(models):
         scored = scored.withColumn(f"_probability_{age}", evaluated_once(model.probability()))
-    changes = scored.select(
-        as_rows(
-            {
-                "model_version": new.version,
-                "previous_version": old.version,
-                "new": F.col(f"_probability_{age}"),
-                "old": F.col(f"_probability_{age + 1}"),
-            }
-            for age, (new, old) in enumerate(upgrades)
-        )
-    )
-    was, now, change = is_flagged(F.col("old")), is_flagged(F.col("new")), F.abs(F.col("new") - F.col("old"))
-    return changes.groupBy("model_version", "previous_version").agg(
-        F.count_if(~was & ~now).alias("stayed_no"),
-        F.count_if(~was & now).alias("no_to_yes"),
-        F.count_if(was & ~now).alias("yes_to_no"),
-        F.count_if(was & now).alias("stayed_yes"),
-        F.avg(change).alias("mean_abs_change"),
-        F.max(change).alias("max_abs_change"),
+    shifts = (
+        {
+            "model_version": new.version,
+            "previous_version": old.version,
+            **_decision_shift(F.col(f"_probability_{age + 1}"), F.col(f"_probability_{age}")),
+        }
+        for age, (new, old) in enumerate(upgrades)
     )
+    return scored.agg(as_rows(shifts))
+
+
+def _decision_shift(old: Column, new: Column) -> dict[str, Column]:
+    was, now, change = is_flagged(old), is_flagged(new), F.abs(new - old)
+    return {
+        "stayed_no": F.count_if(~was & ~now),
+        "no_to_yes": F.count_if(~was & now),
+        "yes_to_no": F.count_if(was & ~now),
+        "stayed_yes": F.count_if(was & now),
+        "mean_abs_change": F.avg(change),
+        "max_abs_change": F.max(change),
+    }
 
 
 def _score_current(customers: DataFrame, model: Scorer) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import cleaning, consistency, validation
+from holdfast.operators import cleaning, validation
 from holdfast.operators.serving import distinct_requests
 from holdfast.queries import sql_parts as sql
 from holdfast.sources.tables import load_table
-from holdfast.spec import SUBSCRIBERS
 
 
 def parse_total_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ GROUP BY field
 
 def conflicting_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of customers who agree in all 19 fields although some left and some stayed."""
-    return consistency.conflicting_outcomes(load_table(spark, sf_dir, "subscribers"))
+    return cleaning.conflicting_outcomes(load_table(spark, sf_dir, "subscribers"))
 
 
 CONFLICTING_OUTCOMES_SQL = f"""
@@ -101,20 +100,3 @@ SELECT min(customer_id) AS first_id, count(*) FILTER (churn = 'Yes') AS n_left,
 FROM {sql.FILLED_SUBSCRIBERS} WHERE churn IN ('Yes', 'No')
 GROUP BY {sql.each(sql.FIELDS)} HAVING count(DISTINCT churn) = 2
 """
-
-
-def request_service_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many distinct requests pair an add-on with a base service that rules it out, which the form allows."""
-    return consistency.service_conflicts(distinct_requests(load_table(spark, sf_dir, "score_requests")))
-
-
-REQUEST_SERVICE_CONFLICTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{service}' AS service, {service} AS service_value, '{add_on}' AS add_on, {add_on} AS add_on_value,
-               count(*) AS n_rows
-        FROM {sql.DISTINCT_REQUESTS}
-        WHERE if({service} = 'No', {add_on} IN ('Yes', 'No'), {sql.is_allowed(service)} AND {add_on} = '{absent}')
-        GROUP BY {service}, {add_on}"""
-    for service, absent in consistency.NOT_APPLICABLE.items()
-    for add_on, listed in SUBSCRIBERS.choices.items()
-    if absent in listed
-)

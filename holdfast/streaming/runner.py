@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.runtime import cached
+from holdfast.sources import files
 
 _ROWS_PER_FILE = 100_000
 
@@ -19,6 +20,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk the default checkpoint manager starts several processes for every rename. This one does not.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -43,16 +51,17 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(write_cached).outputMode(mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
+    spark = stream.sparkSession
+    with _defaults(spark, _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if files.is_local(spark, output) else {})):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user has not chosen. A stream copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Briefly fill in the settings that the user has not chosen. A stream copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
