@@ -50,12 +50,14 @@ _SETTINGS = {
     "interval": {"help": "keep running with a batch this often, like '1 minute'; otherwise stop when caught up"},
 }
 
+_SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the start of its result."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("job")
-    spark = SparkSession.builder.appName(f"holdfast {name}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(f"holdfast {name}").config(map=_SESSION_SETTINGS).getOrCreate()
     result = JOBS[name].run(spark, **options)
     if isinstance(result, dict):
         result = result["summary"]

@@ -1,8 +1,6 @@
 """Reading numbers from dirty columns. No input makes these fail, with or without ANSI mode."""
 
-import json
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +68,3 @@ def sigmoid(log_odds: Column) -> Column:
 def softplus(value: Column) -> Column:
     """``log(1 + exp(value))`` without overflow. Of the log-odds against the true class, it is the log loss."""
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
-
-
-def double_array(values: Sequence[float]) -> Column:
-    """A constant array. Unlike ``lit``, it reaches the JVM in one call and not in one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

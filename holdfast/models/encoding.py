@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.frames import stack_categories
-from holdfast.functions.categories import lookup
+from holdfast.functions.constants import lookup
 from holdfast.runtime import run_concurrently, small_table
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
@@ -31,6 +31,10 @@ Scales = dict[str, tuple[float, float]]
 Levels = dict[str, list[str | None]]
 
 
+class TooManyFeaturesError(ValueError):
+    """The categorical fields have more levels than one encoding may hold."""
+
+
 class Feature(NamedTuple):
     """One slot of the vector. A numeric one has a center and a spread, and an indicator has neither."""
 
@@ -150,7 +154,7 @@ def _levels(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> li
     found = distinct.orderBy("field", F.asc_nulls_last("category")).take(room + 1)
     if len(found) > room:
         widest = mode(row.field for row in found)
-        raise ValueError(f"Encoding needs more than {MAX_FEATURES} features. Is {widest} an id or free text?")
+        raise TooManyFeaturesError(f"Encoding needs more than {MAX_FEATURES} features. Is {widest} an id or free text?")
     levels = [{field: [] for field in spec.categorical} for _ in subsets]
     for field, category, *occurs in found:
         for own in compress(levels, occurs):

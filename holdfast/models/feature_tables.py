@@ -1,0 +1,59 @@
+"""The list of features and the sparse form of the indicators, for any number of categories.
+
+No model can be fitted to an encoding with too many features, but such an encoding can still be inspected and
+applied. Its levels then stay in a table, and are joined where a smaller encoding would be inlined.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.frames import stack_categories
+from holdfast.models.encoding import Encoding, TooManyFeaturesError, feature_name_column, learn_levels, learn_scales
+from holdfast.operators.ordering import OrderedGroups
+from holdfast.spec import SUBSCRIBERS, FeatureSpec
+
+
+def feature_table(clean: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
+    """:meth:`Encoding.table` of the encoding that is learned from some checkpointed clean rows."""
+    try:
+        return Encoding.learn(clean, spec).table(clean.sparkSession)
+    except TooManyFeaturesError:
+        numbers = Encoding(learn_scales(clean, spec), levels={}).table(clean.sparkSession)
+        name = feature_name_column(F.col("field"), F.col("category"), spec)
+        indicators = _level_slots(clean, spec).where(F.isnotnull("slot")).withColumn("feature", name)
+        return numbers.unionByName(indicators, allowMissingColumns=True)
+
+
+def active_slots(training: DataFrame, rows: DataFrame, key: str, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
+    """:meth:`Encoding.active_slots` for each distinct ``key`` of ``rows``, with the levels of ``training``.
+
+    Slots depend on the levels alone, and copies add none, so the training rows need not be clean.
+    """
+    try:
+        unscaled = Encoding(dict.fromkeys(spec.numeric, (0.0, 1.0)), learn_levels(training, spec))
+    except TooManyFeaturesError:
+        return _joined_slots(_level_slots(training, spec), rows.dropDuplicates([key]), key, spec)
+    return unscaled.active_slots(rows, key).dropDuplicates([key])
+
+
+def _level_slots(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Every ``(field, category)`` with its ``slot``, which is null for the first of exactly two levels."""
+    levels = stack_categories(rows, spec.categorical).distinct()
+    in_field = OrderedGroups.sort(levels, ["field"], [F.asc_nulls_last("category")])
+    numbered = in_field.with_row_number("level_no").with_totals(n_levels=F.lit(1)).rows
+    has_slot = (F.col("n_levels") != 2) | (F.col("level_no") == 2)
+    field_no = F.array_position(F.lit(list(spec.categorical)), F.col("field"))
+    overall = OrderedGroups.sort(numbered, [], [field_no, "level_no"]).with_running_sums(taken=has_slot.cast("int"))
+    slot = F.when(has_slot, len(spec.numeric) + F.col("taken") - 1)
+    return overall.rows.select("field", "category", slot.cast("int").alias("slot"))
+
+
+def _joined_slots(slots: DataFrame, rows: DataFrame, key: str, spec: FeatureSpec) -> DataFrame:
+    """Levels are unique, which lets adaptive execution split the rows of a common category across tasks."""
+    level = F.struct("field", "category").alias("level")
+    values = stack_categories(rows, spec.categorical, keep=[key]).select(key, level)
+    matched = values.join(slots.select(level, "field", "slot"), "level", "left")
+    return matched.groupBy(key).agg(
+        F.sort_array(F.collect_list("slot")).alias("active_slots"),
+        F.count_if(F.isnull("field")).cast("int").alias("n_unseen"),
+    )

@@ -86,9 +86,10 @@ def _binned(folds: Sequence[Fold], edges: list[list[list[float]]]) -> Blocks:
 
 
 def _growths(shapes: Sequence[Shape], fold: Fold, edges: list[list[float]]) -> Iterator[Growth]:
+    """One growth per leaf size and seed. The points that it does not serve take none of its trees."""
     n_indicators = fold.training.n_features - len(edges)
     widths = np.array([len(own) + 1 for own in edges] + [2] * n_indicators)
-    class_weights = fold.training.counts.total / (2 * np.array(fold.training.counts))
+    class_weights = np.array(fold.training.counts.balanced_weights)
     for min_leaf, seed in sorted({(shape.min_leaf, shape.seed) for shape in shapes}):
         served = [(s.depth, s.trees) if (s.min_leaf, s.seed) == (min_leaf, seed) else (0, 0) for s in shapes]
         yield Growth(fold.number, widths, class_weights, min_leaf, seed, served)
@@ -142,6 +143,8 @@ def _count_classes(blocks: Blocks, growths: list[Growth], scanned: list[np.ndarr
 
 
 def _votes_at_scanned_nodes(blocks: Blocks, growths: list[Growth]) -> DataFrame:
+    """The votes of trees that end at a scanned node. The held-out rows get these where they are."""
+
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (Rows(*block) for _, block in from_batches(batches)):
             for growth in growths:
@@ -154,6 +157,8 @@ def _votes_at_scanned_nodes(blocks: Blocks, growths: list[Growth]) -> DataFrame:
 def _votes_in_subtrees(
     blocks: Blocks, growths: list[Growth], workloads: list[tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
+    """Shuffle the rows of small nodes to their workloads, and finish the subtrees there."""
+
     def address(_: int, block: tuple) -> Iterator[tuple[int, tuple]]:
         rows = Rows(*block)
         for growth, (keys, numbers) in zip(growths, workloads):

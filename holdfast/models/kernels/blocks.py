@@ -9,6 +9,21 @@ import pyarrow as pa
 BLOCK_SCHEMA = "key bigint, block binary"
 BYTE_VALUES = 256
 
+# Enough rows to dwarf the cost of a NumPy call, and few enough to stay in the processor's cache.
+_BLOCK_ROWS = 30_000
+
+
+def in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join consecutive Arrow batches until they make a full block."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _BLOCK_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
 
 def to_batches(blocks: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
     for key, block in blocks:

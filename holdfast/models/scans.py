@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
-from holdfast.functions.numbers import double_array
-from holdfast.models.kernels.blocks import BLOCK_SCHEMA, add_by_key, from_batches, to_batches
+from holdfast.functions.constants import constant_array
+from holdfast.models.kernels.blocks import BLOCK_SCHEMA, add_by_key, from_batches, in_block_sizes, to_batches
 from holdfast.models.learner import TrainingSet
 from holdfast.models.stages import FEATURES
 from holdfast.runtime import checkpointed
@@ -27,6 +27,7 @@ from holdfast.runtime import checkpointed
 # How many partitions' sums may meet in one place. More than that are first added up by further tasks.
 FAN_IN = 32
 
+Batches = Iterable[pa.RecordBatch]
 BlockFunction = Callable[[int, tuple], Iterable[tuple[int, object]]]
 
 
@@ -41,10 +42,13 @@ class Blocks:
     def of(
         cls, sources: Sequence[DataFrame], convert: Callable[[int, pa.RecordBatch], tuple], partitions: int
     ) -> Blocks:
-        """Checkpoint a block for each Arrow batch of each source, with the index of the source as its key."""
+        """Cut each source into blocks, which have the index of their source as key, and checkpoint them."""
 
         def blocks_of(key: int, rows: DataFrame) -> DataFrame:
-            return rows.mapInArrow(lambda batches: to_batches((key, convert(key, b)) for b in batches), BLOCK_SCHEMA)
+            def convert_all(batches: Batches) -> Batches:
+                return to_batches((key, convert(key, batch)) for batch in in_block_sizes(batches))
+
+            return rows.mapInArrow(convert_all, BLOCK_SCHEMA)
 
         frame = union_all(blocks_of(key, rows) for key, rows in enumerate(sources))
         return cls(frame.coalesce(partitions), partitions).checkpointed()
@@ -55,7 +59,7 @@ class Blocks:
     def flat_map(self, function: BlockFunction) -> Blocks:
         """The keyed blocks that ``function`` yields for each block."""
 
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        def apply(batches: Batches) -> Batches:
             return to_batches(made for block in from_batches(batches) for made in function(*block))
 
         return replace(self, frame=self.frame.mapInArrow(apply, BLOCK_SCHEMA))
@@ -63,10 +67,10 @@ class Blocks:
     def sum(self, function: BlockFunction) -> dict[int, np.ndarray]:
         """One scan: the totals, by key, of the keyed arrays that ``function`` yields for each block."""
 
-        def sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        def sum_blocks(batches: Batches) -> Batches:
             return to_batches(add_by_key(made for block in from_batches(batches) for made in function(*block)).items())
 
-        def sum_sums(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        def sum_sums(batches: Batches) -> Batches:
             return to_batches(add_by_key(from_batches(batches)).items())
 
         sums, holders = self.frame.mapInArrow(sum_blocks, BLOCK_SCHEMA), self.partitions
@@ -81,7 +85,7 @@ def bin_edges(sets: Sequence[TrainingSet], bins: int) -> list[list[list[float]]]
     slots = range(len(sets[0].encoder.encoding.scales))
     if not slots:
         return [[] for _ in sets]
-    shares = double_array([step / bins for step in range(1, bins)])
+    shares = constant_array([step / bins for step in range(1, bins)])
     stacked = union_all(data.rows.select(F.lit(index).alias("set"), FEATURES) for index, data in enumerate(sets))
     quantiles = stacked.groupBy("set").agg(*(F.percentile_approx(F.col(FEATURES)[slot], shares) for slot in slots))
     return [[sorted(set(own)) for own in row[1:]] for row in sorted(quantiles.collect())]

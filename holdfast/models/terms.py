@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import evaluated_once, require_columns
-from holdfast.functions.categories import lookup
+from holdfast.functions.constants import lookup
 from holdfast.functions.numbers import sigmoid
 from holdfast.models.encoding import MAX_FEATURES, Encoding, feature_name_column
 from holdfast.operators.cleaning import model_fields

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.frames import as_rows, stack_categories
+from holdfast.functions.constants import constant_array
 from holdfast.functions.decisions import predicted_class
-from holdfast.functions.numbers import double_array, ratio_or_zero
+from holdfast.functions.numbers import ratio_or_zero
 from holdfast.operators.ordering import OrderedGroups
 from holdfast.spec import LABEL, SUBSCRIBERS, FeatureSpec
 
@@ -77,7 +78,7 @@ def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFra
     Their distribution function is nowhere further from the true one than half a step plus the sketch's rank
     error, however the scores cluster or tie, and the AUC moves by at most the sum of that for both labels.
     """
-    midpoints = double_array([(step + 0.5) / _SKETCH_QUANTILES for step in range(_SKETCH_QUANTILES)])
+    midpoints = constant_array([(step + 0.5) / _SKETCH_QUANTILES for step in range(_SKETCH_QUANTILES)])
     sketches = scores.groupBy(*keys, LABEL).agg(
         F.count("*").alias("n"), F.percentile_approx("score", midpoints, _SKETCH_ACCURACY).alias("quantiles")
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.encoding import Encoding, learn_levels, learn_scales, scaled_numbers
+from holdfast.models.encoding import Encoding, learn_scales, scaled_numbers
+from holdfast.models.feature_tables import active_slots, feature_table
 from holdfast.operators.cleaning import model_fields
 from holdfast.operators.correlation import vector_correlations
 from holdfast.operators.drift import category_drift, numeric_drift
@@ -46,7 +47,7 @@ entries AS (
 
 def feature_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every encoded feature with its slot, its name, and its category or scaling statistics."""
-    return Encoding.learn(checkpointed(clean_subscribers(spark, sf_dir))).table(spark)
+    return feature_table(checkpointed(clean_subscribers(spark, sf_dir)))
 
 
 FEATURE_NAMES_SQL = f"{_ENCODING} SELECT * FROM encoding"
@@ -82,10 +83,8 @@ FROM (SELECT request_id, tenure, {sql.finite("monthly_charges")} AS monthly_char
 
 def one_hot_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The indicator slots that each distinct request switches on, and how many of its values are unseen."""
-    # Slots depend on the levels alone, and copies add none, so the customers need no deduplication here.
-    levels = learn_levels(load_table(spark, sf_dir, "subscribers"))
-    encoding = Encoding(dict.fromkeys(SUBSCRIBERS.numeric, (0.0, 1.0)), levels)
-    return distinct_requests(encoding.active_slots(load_table(spark, sf_dir, "score_requests"), "request_id"))
+    subscribers, requests = load_table(spark, sf_dir, "subscribers"), load_table(spark, sf_dir, "score_requests")
+    return active_slots(subscribers, requests, "request_id")
 
 
 ONE_HOT_REQUESTS_SQL = f"""

@@ -36,17 +36,12 @@ GYM = FeatureSpec(key="member", target="quit", numeric=("visits", "fee"), catego
 GYM_SCHEMA = "row_key string, visits bigint, fee double, plan string, towel string, label int"
 
 
-def quitting_risk(visits: int, plan: str | None) -> float:
-    """The true probability behind the labels of :func:`gym_members`."""
-    return 1 / (1 + math.exp(0.2 * visits - 1 - 1.5 * (plan == "monthly")))
-
-
 def gym_members(n: int = 600) -> list[tuple]:
     """Clean rows in which few visits and a monthly plan mean quitting. Some values are missing or rare."""
     draw, rows = random.Random(5), []
     for index in range(n):
         visits, plan = draw.randrange(30), draw.choice(["monthly", "monthly", "yearly", "family", None])
-        risk = quitting_risk(visits, plan)
+        risk = 1 / (1 + math.exp(0.2 * visits - 1 - 1.5 * (plan == "monthly")))
         fee = None if index % 50 == 0 else round(draw.uniform(10, 90), 2)
         plan = "founder's \\ plan" if index == 7 else plan
         rows.append((f"m{index}", visits, fee, plan, draw.choice(["Yes", "No"]), int(draw.random() < risk)))
