@@ -11,6 +11,7 @@ BYTE_VALUES = 256
 
 # Enough rows to dwarf the cost of a NumPy call, and few enough to stay in the processor's cache.
 _BLOCK_ROWS = 30_000
+_BLOCK_BYTES = 16 * 2**20
 
 
 def in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,7 +19,7 @@ def in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= _BLOCK_ROWS:
+        if sum(map(len, waiting)) >= _BLOCK_ROWS or sum(part.nbytes for part in waiting) >= _BLOCK_BYTES:
             yield pa.concat_batches(waiting)
             waiting = []
     if waiting:

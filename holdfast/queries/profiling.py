@@ -87,7 +87,7 @@ def churn_rate_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
 _DIMENSIONS = (*sql.SEGMENTS, "tenure_years")
 CHURN_RATE_BY_SEGMENT_SQL = f"""
 SELECT {sql.each(_DIMENSIONS)}, count(*) AS n_rows, sum(label)::BIGINT AS n_churned, 100 * avg(label) AS churn_percent
-FROM (SELECT *, floor(tenure / 12)::BIGINT AS tenure_years FROM {sql.CLEAN_SUBSCRIBERS})
+FROM (SELECT *, tenure // 12 - (tenure % 12 < 0)::INT AS tenure_years FROM {sql.CLEAN_SUBSCRIBERS})
 GROUP BY CUBE ({sql.each(_DIMENSIONS)})
 HAVING n_rows > 0 AND {sql.each(_DIMENSIONS, "(grouping({0}) = 1 OR {0} IS NOT NULL)", " AND ")}
 """

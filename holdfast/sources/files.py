@@ -5,6 +5,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Write options that make sure of the marker which is_complete looks for, whatever the cluster's defaults.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""

@@ -41,7 +41,7 @@ class OutputFolder:
 
     def replace_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write JSON lines, with nulls spelled out, in place of those from an earlier run."""
-        rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        rows.write.options(**files.MARK_COMPLETE).json(self.path(name), mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(self.path(name), rows.schema)
 
     def append_new(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:

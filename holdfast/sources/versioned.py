@@ -36,7 +36,7 @@ class Versions:
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a version, unless an earlier attempt has completed it."""
         if not files.is_complete(self.spark, self.path(number)):
-            rows.write.parquet(self.path(number), mode="overwrite")
+            rows.write.options(**files.MARK_COMPLETE).parquet(self.path(number), mode="overwrite")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The rows of the newest version, for tables in which each version replaces the one before."""

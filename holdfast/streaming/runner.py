@@ -41,8 +41,8 @@ def start_stream(
         # Spark commits the stream's state only if a batch is read in full, which a repeated batch that finds
         # its output already written would not do. Caching it also lets several writes share the work.
         with cached(batch):
-            files = 1 + batch.count() // _ROWS_PER_FILE
-            write_batch(batch.coalesce(files), number)
+            n_files = 1 + batch.count() // _ROWS_PER_FILE
+            write_batch(batch.coalesce(n_files), number)
 
     writer = stream.writeStream.foreachBatch(write_cached).outputMode(mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
