@@ -10,7 +10,7 @@ from holdfast.frames import evaluated_once
 from holdfast.functions.csv_fields import null_if_spelled_missing, split_csv_line
 from holdfast.functions.numbers import parse_as, parse_integer, parse_number
 from holdfast.operators.cleaning import null_non_finite
-from holdfast.operators.latest import latest_per_key
+from holdfast.operators.per_key import latest_per_key
 from holdfast.sources.schemas import CUSTOMER_SCHEMA, EXPORT_LINE_SCHEMA
 from holdfast.spec import SUBSCRIBERS
 

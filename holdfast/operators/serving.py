@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.decisions import answer_columns, is_flagged, percent_text, verdict
 from holdfast.operators.messages import SCORED, message_status, parse_messages
 from holdfast.operators.ordering import OrderedGroups
+from holdfast.operators.per_key import drop_copies
 from holdfast.operators.validation import valid_rows, with_violations
 from holdfast.spec import FeatureSpec
 
@@ -27,12 +28,12 @@ class Scorer(Protocol):
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop redeliveries. They are exact copies, so do this late, once the rows are narrow."""
-    return requests.dropDuplicates(["request_id"])
+    return drop_copies(requests, "request_id")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered messages."""
-    return messages.dropDuplicates(["message_id"])
+    return drop_copies(messages, "message_id")
 
 
 def request_time() -> Column:

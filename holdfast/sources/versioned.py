@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.latest import latest_per_key
+from holdfast.operators.per_key import latest_per_key
 from holdfast.sources import files
 
 _PREFIX = "version="

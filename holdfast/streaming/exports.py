@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import exports
 from holdfast.operators.cleaning import has_churned
-from holdfast.operators.latest import latest_per_key
+from holdfast.operators.per_key import latest_per_key
 from holdfast.operators.rates import category_rates, revised_rates
 from holdfast.runtime import cached
 from holdfast.sources.schemas import EXPORT_LINE_SCHEMA

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.functions.decisions import is_flagged
 from holdfast.models.trained import load_model
 from holdfast.operators.serving import distinct_requests, request_time, score_if_valid
-from holdfast.operators.validation import violation_rows
+from holdfast.operators.validation import violation_rows, violations
 from holdfast.sources.schemas import REQUEST_SCHEMA
 from holdfast.sources.tables import Source, read_stream
 from holdfast.sources.versioned import KeyedTable
@@ -51,9 +51,8 @@ def track_violations(spark: SparkSession, source: Source, output: str, interval:
     redeliveries are, so the stream remembers only the ids of faulty ones.
     """
     table = violations_table(spark, output)
-    requests = read_stream(spark, source, REQUEST_SCHEMA)
-    violations = violation_rows(requests, keep=["request_id", "channel", "received_at"])
-    kinds = violations.dropDuplicates(["request_id", "field"]).groupBy(*table.keys)
+    faulty = distinct_requests(read_stream(spark, source, REQUEST_SCHEMA).where(violations() != ""))
+    kinds = violation_rows(faulty, keep=["channel", "received_at"]).groupBy(*table.keys)
     figures = kinds.agg(
         F.count("*").alias("n_requests"),
         F.min("received_at").alias("first_seen"),

@@ -89,6 +89,16 @@ def test_messages_get_the_batch_answers_even_if_the_model_is_replaced(spark, awk
     assert spark.read.parquet(f"{output}/quarantine").count() == sum(row.status != "scored" for row in expected)
 
 
+def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, awkward_tables, tmp_path):
+    first, second, *_ = samples.awkward_rows()["score_requests"]
+    samples.write_table(tmp_path / "source/0.parquet", "score_requests", [first] * 5000 + [second])
+    model, output = f"{awkward_tables}/model_terms.parquet", str(tmp_path / "output")
+    stream = scoring.serve_requests(spark, str(tmp_path / "source"), model, output)
+    stream.awaitTermination()
+    (deduplication,) = stream.lastProgress.stateOperators
+    assert (deduplication.numRowsUpdated, deduplication.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["at"], snapshot_interval=2)
     batches = [[("a", 1), (None, 5)], [("a", 3), ("a", 2), ("b", 1)], [(None, 4)], [("b", 2), ("a", 0)]]
