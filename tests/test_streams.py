@@ -3,6 +3,7 @@
 import pytest
 
 from holdfast.models.boosting import BoostedTrees
+from holdfast.operators.validation import with_violations
 from holdfast.plans import predict, train
 from holdfast.queries import streams
 from holdfast.runtime import small_table
@@ -89,6 +90,14 @@ def test_messages_get_the_batch_answers_even_if_the_model_is_replaced(spark, awk
     assert spark.read.parquet(f"{output}/quarantine").count() == sum(row.status != "scored" for row in expected)
 
 
+def test_invalid_requests_are_quarantined_as_they_came(spark, awkward_tables, tmp_path):
+    source, model = f"{awkward_tables}/score_requests.parquet", f"{awkward_tables}/model_terms.parquet"
+    scoring.serve_requests(spark, source, model, str(tmp_path)).awaitTermination()
+    expected = with_violations(spark.read.parquet(source)).where("NOT is_valid").drop("is_valid").distinct()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("version")
+    assert sorted(map(repr, quarantined.collect())) == sorted(map(repr, expected.collect())) != []
+
+
 def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, awkward_tables, tmp_path):
     first, second, *_ = samples.awkward_rows()["score_requests"]
     samples.write_table(tmp_path / "source/0.parquet", "score_requests", [first] * 5000 + [second])

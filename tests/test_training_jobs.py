@@ -3,15 +3,17 @@
 import json
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from holdfast.models.boosting import BoostedTrees
 from holdfast.models.forest import Forest
+from holdfast.models.learner import MllibLearner
 from holdfast.models.logistic import Logistic
 from holdfast.models.search import Grid
 from holdfast.plans import evaluate, predict, study, train
 from holdfast.queries import training
 from holdfast.spec import SUBSCRIBERS
-from tests import brute_force
+from tests import brute_force, samples
 
 GRIDS = [
     Grid(Logistic(), {"c": (0.01, 1.0)}),
@@ -52,6 +54,15 @@ def test_training_saves_the_model_that_it_reports(spark, customers, tmp_path):
     assert (winner.tp, winner.tp + winner.fp) == ((scores.label * scores.prediction).sum(), scores.prediction.sum())
 
 
+def test_training_another_table_with_another_classifier(spark, members, tmp_path):
+    raw = members.selectExpr("row_key AS member", *samples.GYM.fields, "if(label = 1, 'Yes', 'No') AS quit")
+    trees = Grid(MllibLearner("tree", DecisionTreeClassifier(weightCol="weight")), {"maxDepth": (2,)})
+    model = str(tmp_path / "model")
+    results = train.train_and_select(spark, raw, model, str(tmp_path), [trees], spec=samples.GYM)
+    assert dict(results.select("model", "selected").collect()) == {"baseline_logreg": False, "tree": True}
+    assert predict.score_customers(spark, raw, model, str(tmp_path)).dropna().count() == raw.count()
+
+
 def test_the_evaluation_report(spark, customers, tmp_path):
     figures = evaluate.evaluate_tuned_models(spark, customers, str(tmp_path), GRIDS[::2]).toPandas()
     by_item = figures.pivot(index="model", columns="item", values="value")
