@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import decoded, encode_documents
+from holdfast.llm.embedding_dedup import PivotIndex
+from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.packing import Capacity, cut_into_pieces, pack_pieces, shards_for
 from holdfast.llm.token_counts import ArrayMerger, count_tokens
 from holdfast.llm.vocabularies import read_ranks, vocabulary_path
@@ -45,6 +47,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.93 within its label, and whether it is the one to keep."""
+    return PivotIndex().near_duplicates(load_table(spark, folder, "embeddings"))
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component at a Jaccard similarity of 0.75."""
+    return JaccardJoin().components(load_table(spark, folder, "documents"))
+
+
 def _ids_sha256(ids: str) -> Column:
     """The digest of an array of ids, written as little-endian unsigned 32-bit integers."""
 
