@@ -50,3 +50,15 @@ def map_texts(documents: DataFrame, describe: Callable[[pa.Array], Sequence], co
             yield pa.record_batch([batch["doc_id"], *describe(batch["text"])], schema=schema)
 
     return texts_of(documents).mapInArrow(describe_all, columns)
+
+
+def describe_text(text: Column | str, describe: Callable[[pa.Array], Sequence], columns: str) -> Column:
+    """:func:`map_texts` as an expression: a struct of the ``columns`` that ``describe`` makes of a whole text."""
+    schema = arrow_schema(columns)
+
+    def describe_all(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})])
+        parts = [pa.record_batch(list(describe(part["text"])), schema=schema).to_struct_array() for part in slices]
+        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+
+    return F.arrow_udf(describe_all, StructType.fromDDL(columns))(whole_text(text))

@@ -1,6 +1,7 @@
 """Ready-made ``(spark, folder)`` queries that apply the corpus operators to the standard tables."""
 
 import hashlib
+import warnings
 from itertools import pairwise
 
 import pyarrow as pa
@@ -10,20 +11,35 @@ from pyspark.sql import functions as F
 from holdfast.llm.bpe import decoded, encode_documents
 from holdfast.llm.embedding_dedup import PivotIndex
 from holdfast.llm.jaccard import JaccardJoin
+from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.packing import Capacity, cut_into_pieces, pack_pieces, shards_for
+from holdfast.llm.pii import replace_pii
 from holdfast.llm.token_counts import ArrayMerger, count_tokens
+from holdfast.llm.toxicity import NearestExamples
 from holdfast.llm.vocabularies import read_ranks, vocabulary_path
 from holdfast.sources.tables import load_table
 
 MERGES_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.holdfast.surrogate.secret"
+_TRIAL_KEY = "a public key, for trials only"
+
 
 def standard_tokenizer() -> ArrayMerger:
     """The tokenizer by which documents are measured and packed."""
     return ArrayMerger.from_file(vocabulary_path(MERGES_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key is used, with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone could test guesses against the surrogates.", stacklevel=2)
+    return key or _TRIAL_KEY
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum in place of its ids."""
     documents, capacity = load_table(spark, folder, "documents"), Capacity()
@@ -31,6 +47,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity, shards_for(documents))
 
 
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return scan_licenses(load_table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more than 1,024 tokens."""
     return count_tokens(load_table(spark, folder, "documents"), standard_tokenizer())
@@ -47,6 +68,20 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score. The labels of the fifth that is ``held_out`` are not learned from."""
+    documents, labels = load_table(spark, folder, "documents"), load_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = NearestExamples().fit(documents, labels.where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and what was replaced."""
+    replaced = replace_pii(load_table(spark, folder, "documents").select("doc_id", "text"), surrogate_key(spark))
+    return replaced.withColumn("n_replacements", F.size("replacements").cast("long"))
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and component at a cosine of 0.93 within its label, and whether it is the one to keep."""
     return PivotIndex().near_duplicates(load_table(spark, folder, "embeddings"))

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +50,26 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that are named like an operator's own."""
     return rows.withColumns(dict.fromkeys(names, F.lit("not the operator's")))
+
+
+def odd_rows() -> list[tuple[int | None, str | None]]:
+    """The odd texts, a very long one, a repeated row and a row without an id."""
+    return [*enumerate(ODD_TEXTS), (100, prose(60_000, seed=1)), (101, "twice"), (101, "twice"), (None, "no id")]
+
+
+def unordered(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(map(tuple, rows), key=repr)
+
+
+# Short texts of the fragments on which splitting and merging can go wrong.
+_FRAGMENTS = (*" \n\t\xa0　'sdtl1½.é語😀", "re", "ve", "aa", "the", "<|endoftext|>")
+tricky_texts = st.lists(st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join), max_size=5)
+
+# Made-up words that stand in for insults.
+INSULTS = ("grub", "snark", "blight", "ölk", "wretch", "dolt")
+
+
+def abusive(seed: int) -> str:
+    chance = random.Random(seed)
+    mixed = words(chance.randint(20, 200), seed) + chance.choices(INSULTS, k=4)
+    return " ".join(chance.sample(mixed, len(mixed)))
