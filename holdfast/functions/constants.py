@@ -1,11 +1,14 @@
 """A model's arrays and mappings as constants in a plan, so that applying them needs no join."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BUCKET_SIZE = 8
+
 
 def constant_array(values: Iterable, element_type: str = "double") -> Column:
     """Unlike ``lit``, this reaches the JVM in one call and not in several per element."""
@@ -13,9 +16,15 @@ def constant_array(values: Iterable, element_type: str = "double") -> Column:
 
 
 def lookup(category: Column, values: Mapping[str | None, float], default: float) -> Column:
-    """The value of a category, or ``default`` if it has none. The key ``None`` matches null."""
-    named = {key: value for key, value in values.items() if key is not None}
-    value_type = "int" if isinstance(default, int) else "double"
-    mapping = F.map_from_arrays(constant_array(named, "string"), constant_array(named.values(), value_type))
-    found = F.coalesce(F.try_element_at(mapping, category), F.lit(default))
+    """The value of a category, or ``default`` if it has none. The key ``None`` matches null.
+
+    Spark searches a map from end to end, so the entries are dealt by a checksum into maps of a few each.
+    """
+    buckets = [{} for _ in range(1 + len(values) // _BUCKET_SIZE)]
+    for key, value in values.items():
+        if key is not None:
+            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = constant_array(buckets, f"map<string, {'int' if isinstance(default, int) else 'double'}>")
+    bucket = F.get(maps, (F.crc32(category.cast("binary")) % len(buckets)).cast("int"))
+    found = F.coalesce(F.try_element_at(bucket, category), F.lit(default))
     return F.nvl2(category, found, F.lit(values[None])) if None in values else found

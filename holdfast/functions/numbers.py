@@ -1,6 +1,7 @@
 """Reading numbers from dirty columns. No input makes these fail, with or without ANSI mode."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ _DECIMAL_TEXT = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _INTEGER_TEXT = r"\A\s*+[+-]?+\d++\s*+\z"
 _BLANK_TEXT = r"\A\s*+\z"
 
+# Sums of squares may overflow from this magnitude on. Times the factor, which changes no digit, no double's do.
+_HUGE = 1e70
+SHRINKING_FACTOR = 2.0**-600
+
 
 def is_finite(value: Column) -> Column:
     """False for the infinities and for NaN, which Spark orders above them."""
@@ -50,6 +55,12 @@ def number_in(rows: DataFrame, name: str) -> Column:
     return F.when(is_finite(column), column.cast("double"))
 
 
+def without_overflow(figure: Callable[[Column, float], Column], value: Column) -> Column:
+    """An aggregate that squares ``value``. It is given the values times a factor that keeps that finite, and the factor."""
+    is_huge = F.max(F.abs(value)) > _HUGE
+    return F.when(is_huge, figure(value * SHRINKING_FACTOR, SHRINKING_FACTOR)).otherwise(figure(value, 1.0))
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

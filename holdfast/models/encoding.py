@@ -2,28 +2,30 @@
 
 MLlib's own stages encode differently: its scaler divides by the sample deviation, and its one-hot encoder
 cannot give only the two-valued fields a single slot. Either changes the optimum of a penalised model.
+
+An encoded row is sparse. It has one entry per field: a scaled number, or the place of the one indicator that is on
+among the slots of its field. So its size, and the time to make it, do not depend on how many levels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress
-from statistics import mode
+from itertools import accumulate, compress
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.frames import stack_categories
-from holdfast.functions.constants import lookup
+from holdfast.functions.constants import constant_array, lookup
+from holdfast.functions.numbers import without_overflow
 from holdfast.runtime import run_concurrently, small_table
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
-# An encoding is part of every model and travels with each task, so its size is bounded.
-MAX_FEATURES = 10_000
-
 _NUMERIC_PREFIX, _CATEGORY_PREFIX, _NULL_NAME = "num__", "cat__", "nan"
 _NO_SLOT, _UNSEEN = -1, -2
 
@@ -31,10 +33,6 @@ Scales = dict[str, tuple[float, float]]
 Levels = dict[str, list[str | None]]
 
 
-class TooManyFeaturesError(ValueError):
-    """The categorical fields have more levels than one encoding may hold."""
-
-
 class Feature(NamedTuple):
     """One slot of the vector. A numeric one has a center and a spread, and an indicator has neither."""
 
@@ -71,12 +69,22 @@ class Encoding:
         )
         return list(map(cls, scales, levels))
 
+    @cached_property
+    def indicated(self) -> Levels:
+        """The levels that have a slot. Of exactly two only the second gets one: the first is its absence."""
+        return {field: levels[1:] if len(levels) == 2 else levels for field, levels in self.levels.items()}
+
+    @property
+    def widths(self) -> list[int]:
+        """How many slots each categorical field has."""
+        return list(map(len, self.indicated.values()))
+
     @cached_property
     def features(self) -> list[Feature]:
-        """The slots in order. Of exactly two levels only the second gets one: the first is its absence."""
+        """The slots in order."""
         described = [(_NUMERIC_PREFIX + field, field, None, *scale) for field, scale in self.scales.items()]
-        for field, levels in self.levels.items():
-            for level in levels[1:] if len(levels) == 2 else levels:
+        for field, levels in self.indicated.items():
+            for level in levels:
                 name = f"{_CATEGORY_PREFIX}{field}_{_NULL_NAME if level is None else level}"
                 described.append((name, field, level))
         return [Feature(slot, *description) for slot, description in enumerate(described)]
@@ -90,11 +98,46 @@ class Encoding:
         schema = "slot int, feature string, field string, category string, center double, spread double"
         return small_table(spark, self.features, schema)
 
-    def vector(self) -> Column:
-        """All slots as an array of doubles. An unseen category leaves its field's indicators at 0."""
-        indicators = [F.equal_null(f.field, F.lit(f.category)) for f in self.features[len(self.scales) :]]
-        numbers = F.array(*scaled_numbers(self.scales).values()).cast("array<double>")
-        return F.concat(numbers, F.array(*indicators).cast("array<double>"))
+    def encoded(self) -> Column:
+        """A row as an array with one double per field. A category without a slot gets its field's width."""
+        places = (
+            lookup(F.col(field), {level: place for place, level in enumerate(levels)}, default=len(levels))
+            for field, levels in self.indicated.items()
+        )
+        return F.array(*scaled_numbers(self.scales).values(), *(place.cast("double") for place in places))
+
+    def dense(self, encoded: Column) -> Column:
+        """An encoded row as an array with a double for every slot."""
+        blocks = [F.slice(encoded, 1, len(self.scales))]
+        for index, width in enumerate(self.widths, len(self.scales)):
+            lone_one = constant_array([0] * width + [1] + [0] * width)
+            blocks.append(F.slice(lone_one, width + 1 - encoded[index].cast("int"), width))
+        return F.concat(*blocks)
+
+    def entries(self, encoded: Column) -> Column:
+        """An encoded row as an array of ``slot`` and ``value``, for the numbers and the indicators that are on."""
+        n_numeric = len(self.scales)
+        listed = [F.struct(F.lit(slot).alias("slot"), encoded[slot].alias("value")) for slot in range(n_numeric)]
+        for index, (width, first) in enumerate(zip(self.widths, accumulate(self.widths, initial=n_numeric)), n_numeric):
+            place = encoded[index].cast("int")
+            listed.append(F.when(place < width, F.struct((first + place).alias("slot"), F.lit(1.0).alias("value"))))
+        return F.array_compact(F.array(*listed))
+
+    def with_vectors(self, rows: DataFrame, name: str) -> DataFrame:
+        """Turn the encoded rows in the named column into MLlib's sparse vectors. Works on streams too."""
+        numbers = {f"_number_{index}": F.col(name)[index] for index in range(len(self.scales))}
+        # With the number of values declared, the one-hot encoder has nothing to learn. It drops the last: no slot.
+        places = [
+            F.col(name)[index].alias(f"_place_{index}", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+            for index, width in enumerate(self.widths, len(numbers))
+        ]
+        spread = rows.select("*", *places)
+        inputs = spread.columns[len(rows.columns) :]
+        indicators = OneHotEncoder(inputCols=inputs, outputCols=[f"{place}_on" for place in inputs])
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators.getOutputCols()], outputCol="_vector")
+        spread, stages = spread.withColumns(numbers), [indicators, assembler] if inputs else [assembler]
+        assembled = Pipeline(stages=stages).fit(spread).transform(spread)
+        return assembled.withColumn(name, F.col("_vector")).select(*rows.columns)
 
     def active_slots(self, rows: DataFrame, key: str) -> DataFrame:
         """The indicators in sparse form: the slots that are 1, and how many fields hold an unseen value."""
@@ -116,14 +159,14 @@ def learn_scales(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Scales:
 
 
 def learn_levels(rows: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Levels:
-    """Every value of each categorical field, however rare. Fails if a field has run away into free text."""
+    """Every value of each categorical field, however rare."""
     return _levels(rows, [F.lit(True)], spec)[0]
 
 
 def scaled_numbers(scales: Scales) -> dict[str, Column]:
-    """Each numeric field in standard units. A missing value becomes 0, which is the mean."""
+    """Each numeric field in standard units. A missing value becomes 0, the mean. Halving avoids overflow."""
     return {
-        field: F.coalesce((F.col(field) - center) / spread, F.lit(0.0))
+        field: F.coalesce((F.col(field) / 2 - center / 2) / spread * 2, F.lit(0.0))
         for field, (center, spread) in scales.items()
     }
 
@@ -136,7 +179,10 @@ def feature_name_column(field: Column, category: Column, spec: FeatureSpec = SUB
 
 def _scales(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> list[Scales]:
     members = rows.select(F.posexplode(F.array(*subsets)).alias("_subset", "_is_member"), *spec.numeric)
-    statistics = (F.struct(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in spec.numeric)
+    statistics = (
+        F.struct(F.min(name), F.max(name), *(_moment(aggregate, name) for aggregate in (F.avg, F.stddev_pop)))
+        for name in spec.numeric
+    )
     scales = [dict.fromkeys(spec.numeric, (0.0, 1.0)) for _ in subsets]
     for subset, by_field in members.where("_is_member").groupBy("_subset").agg(F.struct(*statistics)).collect():
         for field, (low, high, mean, deviation) in zip(spec.numeric, by_field):
@@ -144,17 +190,17 @@ def _scales(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> li
     return scales
 
 
+def _moment(aggregate: Callable[[Column], Column], name: str) -> Column:
+    return without_overflow(lambda value, factor: aggregate(value) / factor, F.col(name).cast("double"))
+
+
 def _levels(rows: DataFrame, subsets: Sequence[Column], spec: FeatureSpec) -> list[Levels]:
     if not spec.categorical:
         return [{} for _ in subsets]
     flags = {f"_in_subset_{index}": member for index, member in enumerate(subsets)}
     categories = stack_categories(rows.withColumns(flags), spec.categorical, keep=list(flags))
-    room = MAX_FEATURES - len(spec.numeric)
     distinct = categories.groupBy("field", "category").agg(*map(F.bool_or, flags))
-    found = distinct.orderBy("field", F.asc_nulls_last("category")).take(room + 1)
-    if len(found) > room:
-        widest = mode(row.field for row in found)
-        raise TooManyFeaturesError(f"Encoding needs more than {MAX_FEATURES} features. Is {widest} an id or free text?")
+    found = sorted(distinct.collect(), key=lambda row: (row.category is None, row.category or ""))
     levels = [{field: [] for field in spec.categorical} for _ in subsets]
     for field, category, *occurs in found:
         for own in compress(levels, occurs):

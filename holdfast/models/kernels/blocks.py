@@ -5,9 +5,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 
 BLOCK_SCHEMA = "key bigint, block binary"
-BYTE_VALUES = 256
 
 # Enough rows to dwarf the cost of a NumPy call, and few enough to stay in the processor's cache.
 _BLOCK_ROWS = 30_000
@@ -28,7 +28,7 @@ def in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def to_batches(blocks: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
     for key, block in blocks:
-        yield pa.record_batch({"key": [key], "block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+        yield pa.record_batch({"key": [key], "block": [cloudpickle.dumps(block)]})
 
 
 def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, object]]:
@@ -40,22 +40,15 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, objec
 def add_by_key(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
     for key, values in parts:
-        totals[key] = totals.get(key, 0) + values
+        totals[key] = totals[key] + values if key in totals else values
     return totals
 
 
 def feature_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Feature vectors as a matrix indexed by (feature, row)."""
+    """Encoded rows as a matrix indexed by (field, row)."""
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
 
 
-def pack(features: np.ndarray, edges: list[list[float]]) -> np.ndarray:
-    """A feature matrix in bytes: the bin of each leading, numeric feature, then eight indicators per byte."""
-    bins = [np.searchsorted(own, values).astype(np.uint8) for own, values in zip(edges, features)]
-    return np.vstack([*bins, np.packbits(features[len(edges) :] > 0.5, axis=0, bitorder="little")])
-
-
-def unpack(codes: np.ndarray, n_numeric: int) -> np.ndarray:
-    """Packed codes as a matrix of bins indexed by (row, feature). An indicator has the bins 0 and 1."""
-    indicators = np.unpackbits(codes[n_numeric:], axis=0, bitorder="little")
-    return np.ascontiguousarray(np.vstack([codes[:n_numeric], indicators]).T)
+def smallest_codes(codes: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return codes.astype(np.min_scalar_type(int(codes.max(initial=0))))

@@ -10,15 +10,14 @@ from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.frames import union_all
+from holdfast.frames import evaluated_once, union_all
 from holdfast.models.encoding import Encoding
-from holdfast.models.stages import FEATURES, ColumnClassifier, FeatureEncoder
+from holdfast.models.stages import FEATURES, FeatureEncoder
 from holdfast.models.trained import TrainedModel, classify
-from holdfast.operators.sampling import ClassCounts, ClassWeights
+from holdfast.operators.sampling import ClassCounts
 from holdfast.runtime import checkpointed, map_concurrently, run_concurrently
 from holdfast.spec import LABEL, ROW_KEY, SUBSCRIBERS, FeatureSpec
 
@@ -37,7 +36,10 @@ def fitting_partitions(spark: SparkSession, n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``row_key``, ``label`` and ``features``, with what was learned from them alone."""
+    """Rows of ``row_key``, ``label`` and ``features``, with what was learned from them alone.
+
+    The features are derived on reading, so all the folds of a search rest on one stored copy of the clean rows.
+    """
 
     rows: DataFrame
     encoder: FeatureEncoder
@@ -52,12 +54,16 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def encoding(self) -> Encoding:
+        return self.encoder.encoding
+
     @property
     def n_features(self) -> int:
-        return len(self.encoder.encoding.features)
+        return len(self.encoding.features)
 
-    def for_mllib(self, weights: ClassWeights) -> DataFrame:
-        """The rows with a feature vector and a ``weight``.
+    def for_mllib(self) -> DataFrame:
+        """The rows with a sparse feature vector and the ``weight`` that balances the classes.
 
         MLlib's bootstrap follows the order of rows in their partitions, so fixing that order makes a seeded fit
         the same however the input was laid out. Rows with the same categories go side by side: they visit the
@@ -65,7 +71,8 @@ class TrainingSet:
         """
         spread = self.rows.repartition(fitting_partitions(self.spark, self.counts.total), ROW_KEY)
         laid_out = spread.drop(ROW_KEY).sortWithinPartitions(F.reverse(FEATURES), LABEL)
-        return checkpointed(_with_vectors(laid_out).withColumn(WEIGHT, weights.column()))
+        weighted = laid_out.withColumn(WEIGHT, self.counts.balanced_weights.column())
+        return checkpointed(self.encoding.with_vectors(weighted, FEATURES))
 
 
 @dataclass(frozen=True)
@@ -76,12 +83,6 @@ class Fold:
     training: TrainingSet
     held_out: DataFrame
 
-    def scores(self, classifiers: Sequence[ColumnClassifier]) -> DataFrame:
-        """Score the held-out rows with every classifier in one scan. ``point`` is the classifier's index."""
-        probabilities = F.array(*(classifier.probability(F.col(FEATURES)) for classifier in classifiers))
-        fold = F.lit(self.number).alias("fold")
-        return self.held_out.select(ROW_KEY, LABEL, fold, F.posexplode(probabilities).alias("point", "score"))
-
 
 def encode_folds(dealt: DataFrame, folds: int, spec: FeatureSpec = SUBSCRIBERS) -> tuple[TrainingSet, list[Fold]]:
     """Clean training rows with a ``fold`` column as one training set, and as that many folds."""
@@ -103,16 +104,12 @@ def _training_sets(
             raise ValueError(f"Training needs both classes, but {own.positives} of {own.total} rows have label 1.")
 
     def encode(index: int) -> tuple[TrainingSet, DataFrame]:
-        vector, is_member = encodings[index].vector().alias(FEATURES), subsets[index].alias("is_member")
-        encoded = checkpointed(clean.select(ROW_KEY, LABEL, vector, is_member))
-        inside, outside = (encoded.where(side).drop("is_member") for side in ("is_member", "NOT is_member"))
+        features = evaluated_once(encodings[index].encoded()).alias(FEATURES)
+        sides = subsets[index], ~subsets[index]
+        inside, outside = (clean.where(side).select(ROW_KEY, LABEL, features) for side in sides)
         return TrainingSet(inside, FeatureEncoder.of(encodings[index], spec), counts[index]), outside
 
-    return map_concurrently(spark, encode, range(len(subsets)))
-
-
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(FEATURES, array_to_vector(FEATURES))
+    return list(map(encode, range(len(subsets))))
 
 
 class Trials(NamedTuple):
@@ -126,12 +123,6 @@ class Trials(NamedTuple):
     scores: DataFrame
     refit: Callable[[int], Transformer]
 
-    @classmethod
-    def of_fitted(cls, classifiers: Sequence[Sequence[ColumnClassifier]], folds: Sequence[Fold]) -> Trials:
-        """From each point's classifier for all the training rows, followed by those for each fold."""
-        on_all_rows, *on_folds = classifiers
-        return cls(union_all(map(Fold.scores, folds, on_folds)), lambda point: on_all_rows[point])
-
 
 class Learner(ABC):
     """A model family with one choice of settings. Subclasses are frozen dataclasses of those settings."""
@@ -155,7 +146,7 @@ class Learner(ABC):
 
         def held_out_scores(trial: tuple[int, Fold]) -> DataFrame:
             point, fold = trial
-            scored = classify(points[point].fit_classifier(fold.training), _with_vectors(fold.held_out))
+            scored = classify(points[point].fit_classifier(fold.training), fold.held_out, fold.training.encoding)
             log = scored.select(LABEL, F.lit(fold.number), F.lit(point), "probability")
             return checkpointed(log.toDF(LABEL, "fold", "point", "score"))
 
@@ -171,7 +162,7 @@ class MllibLearner(Learner):
     estimator: Estimator
 
     def fit_classifier(self, data: TrainingSet) -> Transformer:
-        return self.estimator.copy().fit(data.for_mllib(data.counts.balanced_weights))
+        return self.estimator.copy().fit(data.for_mllib())
 
     def with_settings(self, **settings: object) -> MllibLearner:
         return replace(self, estimator=self.estimator.copy().setParams(**settings))

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
-from holdfast.functions.constants import constant_array
+from holdfast.functions.numbers import floor_divide
 from holdfast.models.kernels.blocks import BLOCK_SCHEMA, add_by_key, from_batches, in_block_sizes, to_batches
 from holdfast.models.learner import TrainingSet
 from holdfast.models.stages import FEATURES
+from holdfast.operators.ordering import OrderedGroups
 from holdfast.runtime import checkpointed
 
 # How many partitions' sums may meet in one place. More than that are first added up by further tasks.
@@ -81,11 +82,18 @@ class Blocks:
 
 
 def bin_edges(sets: Sequence[TrainingSet], bins: int) -> list[list[list[float]]]:
-    """By training set and numeric feature, the distinct quantiles that cut it into at most ``bins`` bins."""
-    slots = range(len(sets[0].encoder.encoding.scales))
-    if not slots:
-        return [[] for _ in sets]
-    shares = constant_array([step / bins for step in range(1, bins)])
-    stacked = union_all(data.rows.select(F.lit(index).alias("set"), FEATURES) for index, data in enumerate(sets))
-    quantiles = stacked.groupBy("set").agg(*(F.percentile_approx(F.col(FEATURES)[slot], shares) for slot in slots))
-    return [[sorted(set(own)) for own in row[1:]] for row in sorted(quantiles.collect())]
+    """By training set and numeric feature, the distinct quantiles that cut it into at most ``bins`` bins.
+
+    They are exact, because those of a sketch, and with them the model, would depend on how the rows are laid out.
+    """
+    n_numeric = len(sets[0].encoding.scales)
+    numbers = F.posexplode(F.slice(FEATURES, 1, n_numeric)).alias("slot", "value")
+    stacked = union_all(data.rows.select(F.lit(index).alias("set"), numbers) for index, data in enumerate(sets))
+    ordered = OrderedGroups.sort(stacked.groupBy("set", "slot", "value").count(), ["set", "slot"], ["value"])
+    n_rows, up_to = F.get(F.lit([data.counts.total for data in sets]), "set"), F.col("up_to")
+    ends_a_bin = floor_divide(up_to * bins, n_rows) > floor_divide((up_to - F.col("count")) * bins, n_rows)
+    found = ordered.with_running_sums(up_to="count").rows.where(ends_a_bin & (up_to < n_rows))
+    edges = [[[] for _ in range(n_numeric)] for _ in sets]
+    for index, slot, value in sorted(found.select("set", "slot", "value").collect()):
+        edges[index][slot].append(value)
+    return edges

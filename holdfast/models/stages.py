@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import asdict
 from typing import Self
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+from holdfast.frames import evaluated_once
 from holdfast.models.encoding import Encoding
 from holdfast.operators.cleaning import model_fields
 from holdfast.spec import FeatureSpec
@@ -35,7 +36,7 @@ class FittedStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class FeatureEncoder(FittedStage):
-    """Brings raw fields into model form and adds their ``features`` vector."""
+    """Brings raw fields into model form and adds the encoded row as ``features``."""
 
     @classmethod
     def of(cls, encoding: Encoding, spec: FeatureSpec) -> FeatureEncoder:
@@ -50,20 +51,13 @@ class FeatureEncoder(FittedStage):
         return Encoding(**self.state["encoding"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return model_fields(dataset, self.spec).withColumn(FEATURES, array_to_vector(self.encoding.vector()))
+        return model_fields(dataset, self.spec).withColumn(FEATURES, evaluated_once(self.encoding.encoded()))
 
 
 class ColumnClassifier(FittedStage):
-    """A fitted classifier that is a column expression, so that many can score rows in one scan."""
-
-    def probability(self, features: Column) -> Column:
-        """The probability of label 1 for an array of features."""
-        raise NotImplementedError
+    """A fitted classifier that adds the ``probability`` of label 1 as a column expression over encoded rows."""
 
     @property
+    @abstractmethod
     def importances(self) -> list[float]:
         """How much each feature matters to the model."""
-        raise NotImplementedError
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("probability", self.probability(vector_to_array(FEATURES)))

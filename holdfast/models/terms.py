@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.frames import evaluated_once, require_columns
 from holdfast.functions.constants import lookup
 from holdfast.functions.numbers import sigmoid
-from holdfast.models.encoding import MAX_FEATURES, Encoding, feature_name_column
+from holdfast.models.encoding import Encoding, feature_name_column
 from holdfast.operators.cleaning import model_fields
 from holdfast.runtime import small_table
 from holdfast.sources.schemas import TERM_SCHEMA
@@ -52,23 +51,12 @@ class TermModel:
 
     @classmethod
     def newest_first(cls, table: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> Iterator[TermModel]:
-        """Every version in a table of terms. They are fetched a bounded page at a time."""
-        require_columns(table, TERM_SCHEMA.names)
-        page_size = MAX_FEATURES + 2
-        while True:
-            page = table.orderBy(F.desc("model_version"), "term_id").take(page_size)
-            models = [
-                cls(version, tuple(Term(*(row[name] for name in Term._fields)) for row in rows), spec)
-                for version, rows in groupby(page, lambda row: row.model_version)
-            ]
-            if len(page) < page_size:
-                yield from models
-                return
-            *whole, cut_off = models
-            if not whole:
-                raise ValueError(f"Model version {cut_off.version} has more than {MAX_FEATURES} features.")
-            yield from whole
-            table = table.where(F.col("model_version") <= cut_off.version)
+        """Every version in a table of terms. They are fetched one at a time."""
+        version = require_columns(table, TERM_SCHEMA.names)["model_version"]
+        while (newest := table.agg(F.max(version)).first()[0]) is not None:
+            rows = sorted(table.where(version == newest).collect(), key=lambda row: row.term_id)
+            yield cls(newest, tuple(Term(*(row[name] for name in Term._fields)) for row in rows), spec)
+            table = table.where(version < newest)
 
     @classmethod
     def of(

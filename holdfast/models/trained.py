@@ -10,12 +10,14 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.models.encoding import Encoding
 from holdfast.models.stages import FEATURES, ColumnClassifier, FeatureEncoder
 from holdfast.models.terms import TOP_FEATURES, TermModel
 from holdfast.runtime import small_table
 from holdfast.sources import files
 from holdfast.sources.sinks import OutputFolder
 from holdfast.sources.tables import Source, is_table, read_table
+from holdfast.sources.versioned import Versions
 from holdfast.spec import FeatureSpec
 
 _PIPELINE, _METADATA = "pipeline", "metadata"
@@ -35,7 +37,7 @@ class TrainedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Bring the fields into model form and add the ``probability`` of leaving. Works on streams too."""
-        return classify(self.classifier, self.encoder.transform(rows)).drop(FEATURES)
+        return classify(self.classifier, self.encoder.transform(rows), self.encoder.encoding).drop(FEATURES)
 
     def feature_importance(self, spark: SparkSession, top: int = TOP_FEATURES) -> DataFrame:
         """Every feature with its importance and rank, ties to the lower slot.
@@ -52,9 +54,13 @@ class TrainedModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``: a Spark ML ``pipeline``, and JSON ``metadata`` that describes it."""
-        output = OutputFolder(spark, folder)
-        PipelineModel([self.encoder, self.classifier]).write().overwrite().save(output.path(_PIPELINE))
+        """Replace the model in ``folder`` by adding a version: a Spark ML ``pipeline``, and JSON ``metadata``.
+
+        The metadata is written last, and publishes the version. Until then the earlier model stays in use.
+        """
+        versions = Versions(spark, folder)
+        output = OutputFolder(spark, versions.path(max(versions.started(), default=-1) + 1))
+        PipelineModel([self.encoder, self.classifier]).save(output.path(_PIPELINE))
         metadata = small_table(
             spark,
             [(self.name, self.spec.numeric, self.spec.categorical)],
@@ -63,28 +69,33 @@ class TrainedModel:
         output.replace_json(_METADATA, metadata)
 
     @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a save to ``folder`` has ever run to its end. The metadata is written last."""
-        return files.is_complete(spark, f"{folder}/{_METADATA}")
+    def published(spark: SparkSession, folder: str) -> str | None:
+        """The path of the newest version in ``folder`` whose save ran to its end, if there is one."""
+        versions = Versions(spark, folder)
+        paths = map(versions.path, reversed(versions.started()))
+        return next((path for path in paths if files.is_complete(spark, f"{path}/{_METADATA}")), None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
-        if not cls.is_saved(spark, folder):
+        path = cls.published(spark, folder)
+        if path is None:
             raise FileNotFoundError(f"There is no saved model in {folder}. Run the training job first.")
-        metadata = spark.read.json(f"{folder}/{_METADATA}", "best_model string").first()
-        return cls(metadata.best_model, *PipelineModel.load(f"{folder}/{_PIPELINE}").stages)
+        metadata = spark.read.json(f"{path}/{_METADATA}", "best_model string").first()
+        return cls(metadata.best_model, *PipelineModel.load(f"{path}/{_PIPELINE}").stages)
 
 
 def load_model(spark: SparkSession, source: Source) -> TrainedModel | TermModel:
     """The model in a folder that the training job wrote, or the current one in a table of terms."""
-    has_pipeline = isinstance(source, str) and files.exists(spark, f"{source}/{_PIPELINE}")
-    if has_pipeline or not is_table(spark, source):
+    has_versions = isinstance(source, str) and Versions(spark, source).started()
+    if has_versions or not is_table(spark, source):
         return TrainedModel.load(spark, source)
     return TermModel.current(read_table(spark, source))
 
 
-def classify(classifier: Transformer, encoded: DataFrame) -> DataFrame:
+def classify(classifier: Transformer, encoded: DataFrame, encoding: Encoding) -> DataFrame:
     """Add the ``probability`` of label 1 as a double, and none of the other columns that MLlib would add."""
+    if not isinstance(classifier, ColumnClassifier):
+        encoded = encoding.with_vectors(encoded, FEATURES)
     scored, probability = classifier.transform(encoded), F.col("probability")
     if isinstance(scored.schema["probability"].dataType, VectorUDT):
         probability = vector_to_array(probability)[1]

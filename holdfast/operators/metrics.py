@@ -13,6 +13,7 @@ from holdfast.functions.constants import constant_array
 from holdfast.functions.decisions import predicted_class
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.operators.ordering import OrderedGroups
+from holdfast.skew import join_salted
 from holdfast.spec import LABEL, SUBSCRIBERS, FeatureSpec
 
 BY_MODEL = ("model",)
@@ -41,8 +42,12 @@ def score_counts(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
 
 def thresholds(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> OrderedGroups:
     """:func:`score_counts` from the highest score down, with the ``tp`` and ``fp`` that score at least that."""
-    ordered = OrderedGroups.sort(score_counts(scores, keys), keys, [F.desc("score")])
-    return ordered.with_running_sums(tp="positives", fp="negatives")
+    return counted_thresholds(score_counts(scores, keys), keys)
+
+
+def counted_thresholds(counts: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+    """:func:`thresholds` of scores that are counted already."""
+    return OrderedGroups.sort(counts, keys, [F.desc("score")]).with_running_sums(tp="positives", fp="negatives")
 
 
 def classification_metrics(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -53,8 +58,7 @@ def classification_metrics(scores: DataFrame, keys: Sequence[str] = BY_MODEL) ->
 
 def performance(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """:func:`classification_metrics` and the exact ``roc_auc``, which is null if a label is absent."""
-    cells = _confusion_cells(F.col("negatives"), F.col("positives"))
-    return _with_rates(thresholds(scores, keys).rows.groupBy(*keys).agg(*cells, _area().alias("roc_auc")))
+    return _performance(thresholds(scores, keys))
 
 
 def confusion_matrix(metrics: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -110,12 +114,19 @@ def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFra
 def segment_performance(scores: DataFrame, customers: DataFrame, spec: FeatureSpec = SUBSCRIBERS) -> DataFrame:
     """:func:`performance` of each model in each category of the segment fields.
 
-    Unknown customers join the null category, so every field accounts for all of a model's rows. Customers are
-    unique, which lets adaptive execution split the scores of a hot account across tasks.
+    Unknown customers join the null category, so every field accounts for all of a model's rows. A hot account's
+    equal scores are counted before the join, and its different ones are salted.
     """
-    described = scores.join(customers.select(spec.key, *spec.segments), spec.key, "left")
-    stacked = stack_categories(described, spec.segments, keep=["model", LABEL, "score"])
-    return performance(stacked, ["model", "field", "category"])
+    counts, keys = score_counts(scores, ["model", spec.key]), ["model", "field", "category"]
+    described = join_salted(counts, customers.select(spec.key, *spec.segments), [spec.key], "score", "left")
+    stacked = stack_categories(described, spec.segments, keep=["model", "score", "positives", "negatives"])
+    totals = (F.sum(name).alias(name) for name in ("positives", "negatives"))
+    return _performance(counted_thresholds(stacked.groupBy(*keys, "score").agg(*totals), keys))
+
+
+def _performance(ranked: OrderedGroups) -> DataFrame:
+    cells = _confusion_cells(F.col("negatives"), F.col("positives"))
+    return _with_rates(ranked.rows.groupBy(*ranked.keys).agg(*cells, _area().alias("roc_auc")))
 
 
 def _confusion_cells(negatives: Column, positives: Column) -> list[Column]:

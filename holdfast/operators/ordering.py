@@ -1,10 +1,10 @@
 """Running sums, ranks and neighbours within groups of any size.
 
-A window partitioned by model or by customer sends each whole group to one task. That is fine for a small
-table. A larger one is range-partitioned by group and order together, which cuts a large group into as many
-*slices* as it needs, and windows run inside a slice. What they must know about other slices is carried in by
-a summary with at most two rows per slice, because only the first and the last group of a slice can reach
-beyond it. That bound is what makes the summaries safe to broadcast.
+A window partitioned by model or by customer sends each whole group to one task. Here the rows are
+range-partitioned by group and order together, which cuts a large group into as many *slices* as it needs, and
+windows run inside a slice. What they must know about other slices is carried in by a summary with at most two
+rows per slice, because only the first and the last group of a slice can reach beyond it. That bound is what
+makes the summaries safe to broadcast.
 """
 
 from __future__ import annotations
@@ -15,10 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.runtime import checkpointed, has_more_rows_than
-
-# The most rows for which a window may take whole groups.
-UNSLICED_ROW_LIMIT = 200_000
+from holdfast.runtime import cached, checkpointed
 
 _SLICE, _SERIAL, _GROUP, _CARRY = "_slice", "_serial", "_group", "_carry"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -35,13 +32,17 @@ class OrderedGroups:
     keys: Sequence[str]
     window: WindowSpec
 
-    @staticmethod
-    def sort(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
-        """Sort each group of ``keys`` by ``order``, which must leave no ties. No keys make one group."""
-        rows = checkpointed(rows)
-        if has_more_rows_than(rows, UNSLICED_ROW_LIMIT):
-            return _SlicedGroups.cut(rows, keys, order)
-        return OrderedGroups(rows, keys, Window.partitionBy(*keys).orderBy(*order))
+    @classmethod
+    def sort(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+        """Sort each group of ``keys`` by ``order``, which must leave no ties. No keys make one group.
+
+        Range boundaries are sampled anew whenever a plan runs. The rows are cached so that the sampling does not
+        make them twice, and the slices are checkpointed so that later steps and retried tasks see the same ones.
+        """
+        with cached(rows):
+            ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+            placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
+            return cls(checkpointed(placed), keys, Window.partitionBy(_SLICE, *keys).orderBy(_SERIAL))
 
     @property
     def rows(self) -> DataFrame:
@@ -72,28 +73,6 @@ class OrderedGroups:
         """Add the ``value`` of the row after, or null for the last row of a group."""
         return self._with_neighbour(name, value, -1)
 
-    def _with_sums(self, values: Values, span: tuple[int, int]) -> OrderedGroups:
-        sums = {name: F.sum(value).over(self.window.rowsBetween(*span)) for name, value in values.items()}
-        return replace(self, frame=self.frame.withColumns(sums))
-
-    def _with_neighbour(self, name: str, value: Column, lag: int) -> OrderedGroups:
-        return replace(self, frame=self.frame.withColumn(name, F.lag(value, lag).over(self.window)))
-
-
-class _SlicedGroups(OrderedGroups):
-    """The same steps for groups that may span several slices."""
-
-    @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> _SlicedGroups:
-        """Slice the rows and checkpoint them.
-
-        Range boundaries are sampled anew whenever a plan runs. Without the checkpoint, later steps and retried
-        tasks could each see different slices.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
-        return cls(checkpointed(placed), keys, Window.partitionBy(_SLICE, *keys).orderBy(_SERIAL))
-
     def _with_sums(self, values: Values, span: tuple[int, int]) -> OrderedGroups:
         parts = self.frame.groupBy(_SLICE, *self.keys).agg(*(F.sum(v).alias(n) for n, v in values.items()))
         across = Window.partitionBy(_GROUP).orderBy(_SLICE)

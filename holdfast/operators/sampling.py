@@ -26,9 +26,6 @@ TEST_SHARE = 0.2
 FOLDS = 5
 TRAIN, TEST = "train", "test"
 
-_PREFIXES_PER_PARTITION = 16
-_MAX_PREFIX_BITS = 17
-
 
 class ClassWeights(NamedTuple):
     """The weight of a row with label 0 and of one with label 1."""
@@ -138,8 +135,8 @@ def split_rates(assigned: DataFrame) -> DataFrame:
 
 def _cuts(drawn: DataFrame, test_share: float, folds: int) -> list[Row]:
     """The first row of each fold in each label. Empty folds share the first row of the next one."""
-    partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(_MAX_PREFIX_BITS, (partitions * _PREFIXES_PER_PARTITION).bit_length())
+    # Both the counts that are collected and the rows that a task ranks then number about the root of all rows.
+    bits = max(1, drawn.count().bit_length() // 2 - 1)
     drawn = drawn.withColumn("prefix", F.shiftright("draw", 64 - bits))
     prefixes = sorted(drawn.groupBy(LABEL, "prefix").count().collect())
     places = list(_cut_places(prefixes, test_share, folds))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.encoding import Encoding, learn_scales, scaled_numbers
-from holdfast.models.feature_tables import active_slots, feature_table
+from holdfast.frames import evaluated_once
+from holdfast.models.encoding import Encoding, learn_levels, learn_scales, scaled_numbers
 from holdfast.operators.cleaning import model_fields
 from holdfast.operators.correlation import vector_correlations
 from holdfast.operators.drift import category_drift, numeric_drift
@@ -45,9 +45,15 @@ entries AS (
 """
 
 
+def _encoded_subscribers(spark: SparkSession, sf_dir: str) -> tuple[Encoding, DataFrame]:
+    clean = checkpointed(clean_subscribers(spark, sf_dir))
+    encoding = Encoding.learn(clean)
+    return encoding, clean.select(ROW_KEY, LABEL, evaluated_once(encoding.encoded()).alias("features"))
+
+
 def feature_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every encoded feature with its slot, its name, and its category or scaling statistics."""
-    return feature_table(checkpointed(clean_subscribers(spark, sf_dir)))
+    return Encoding.learn(checkpointed(clean_subscribers(spark, sf_dir))).table(spark)
 
 
 FEATURE_NAMES_SQL = f"{_ENCODING} SELECT * FROM encoding"
@@ -55,8 +61,8 @@ FEATURE_NAMES_SQL = f"{_ENCODING} SELECT * FROM encoding"
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each clean row as one feature vector: scaled numeric fields first, then category indicators."""
-    clean = checkpointed(clean_subscribers(spark, sf_dir))
-    return clean.select(ROW_KEY, LABEL, Encoding.learn(clean).vector().alias("features"))
+    encoding, rows = _encoded_subscribers(spark, sf_dir)
+    return rows.withColumn("features", encoding.dense(F.col("features")))
 
 
 ASSEMBLE_FEATURES_SQL = f"""
@@ -84,7 +90,9 @@ FROM (SELECT request_id, tenure, {sql.finite("monthly_charges")} AS monthly_char
 def one_hot_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The indicator slots that each distinct request switches on, and how many of its values are unseen."""
     subscribers, requests = load_table(spark, sf_dir, "subscribers"), load_table(spark, sf_dir, "score_requests")
-    return active_slots(subscribers, requests, "request_id")
+    # Slots depend on the levels alone, and copies add none, so the table need not be cleaned first.
+    unscaled = Encoding(dict.fromkeys(SUBSCRIBERS.numeric, (0.0, 1.0)), learn_levels(subscribers))
+    return distinct_requests(unscaled.active_slots(requests, "request_id"))
 
 
 ONE_HOT_REQUESTS_SQL = f"""
@@ -100,10 +108,10 @@ GROUP BY request_id
 
 def encoded_feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of every encoded feature with every other and with the label."""
-    clean = checkpointed(clean_subscribers(spark, sf_dir))
-    encoding = Encoding.learn(clean)
-    entries = F.array_append(encoding.vector(), F.col(LABEL).cast("double"))
-    return vector_correlations(clean, entries, [*encoding.names, LABEL])
+    encoding, rows = _encoded_subscribers(spark, sf_dir)
+    label = F.struct(F.lit(len(encoding.names)).alias("slot"), F.col(LABEL).cast("double").alias("value"))
+    entries = F.array_append(encoding.entries(F.col("features")), label)
+    return vector_correlations(rows, entries, [*encoding.names, LABEL])
 
 
 ENCODED_FEATURE_CORRELATIONS_SQL = f"""

@@ -25,10 +25,14 @@ class Versions:
     def path(self, number: int) -> str:
         return f"{self.root}/{_PREFIX}{number}"
 
+    def started(self) -> list[int]:
+        """The versions that have a folder, complete or not, in order."""
+        names = files.child_names(self.spark, self.root)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+
     def numbers(self, before: int | None = None) -> list[int]:
         """The complete versions in order. They are written one after another, so only the last is in doubt."""
-        names = files.child_names(self.spark, self.root)
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        numbers = self.started()
         if numbers and not files.is_complete(self.spark, self.path(numbers[-1])):
             numbers.pop()
         return [number for number in numbers if before is None or number < before]

@@ -45,7 +45,7 @@ def serve_messages(
     a stream half way.
     """
     pinned = f"{output}/model"
-    if TrainedModel.is_saved(spark, pinned):
+    if TrainedModel.published(spark, pinned):
         scorer = TrainedModel.load(spark, pinned)
     else:
         scorer = TrainedModel.load(spark, model)

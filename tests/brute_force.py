@@ -3,6 +3,8 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from holdfast.models.learner import TrainingSet
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
@@ -34,7 +36,9 @@ def logistic_probability(features: np.ndarray, parameters: np.ndarray) -> np.nda
     return sigmoid(features @ parameters[:-1] + parameters[-1])
 
 
-def as_arrays(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of encoded rows, in row key order."""
-    rows = sorted(encoded.select("row_key", "features", "label").collect())
-    return np.array([row.features for row in rows]), np.array([row.label for row in rows])
+def as_arrays(data: TrainingSet, other_rows: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The dense features and the labels of a training set, or of other rows in its encoding, in row key order."""
+    rows = sorted((other_rows or data.rows).select("row_key", "features", "label").collect())
+    numbers, places = np.split(np.array([row.features for row in rows]), [len(data.encoding.scales)], axis=1)
+    indicators = [np.equal.outer(own, np.arange(width)) for own, width in zip(places.T, data.encoding.widths)]
+    return np.hstack([numbers, *indicators]), np.array([row.label for row in rows])

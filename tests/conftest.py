@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.search import CrossValidation
-from holdfast.operators import ordering
 from holdfast.operators.sampling import assign_splits
 from tests import samples
 
@@ -18,6 +17,9 @@ _SHORT_JOB_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -52,16 +54,32 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def sliced(monkeypatch: pytest.MonkeyPatch, set_conf: Callable[[str, str], None]) -> None:
-    """Make even a few rows take the path of a large table, in which groups are cut into several slices."""
-    monkeypatch.setattr(ordering, "UNSLICED_ROW_LIMIT", 0)
+def sliced(set_conf: Callable[[str, str], None]) -> None:
+    """Keep even a few rows in several partitions, as those of a large table are, and leave hot keys to the library."""
+    set_conf("spark.sql.adaptive.skewJoin.enabled", "false")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "3")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    return _generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _generated_tables("sf0.1")
+
+
+def _generated_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")

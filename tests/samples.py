@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from holdfast.plans.study import HIGH_RISK_CUSTOMER
 from holdfast.runtime import small_table
 from holdfast.sources import schemas
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
@@ -19,6 +18,13 @@ from holdfast.spec import SUBSCRIBERS, FeatureSpec
 START = datetime(2025, 1, 6, 23, 30)
 HEADER = ",".join(schemas.CUSTOMER_SCHEMA.names)
 
+USUAL_FIELDS = {
+    "tenure": 2,
+    "monthly_charges": 70.5,
+    "total_charges": 141.0,
+    **{name: choices[0] for name, choices in SUBSCRIBERS.choices.items()},
+}
+
 _SCORE_COLUMNS = {"customer_id": pa.string(), "label": pa.int32(), "score": pa.float64()}
 _SCHEMAS = {
     "subscribers": to_arrow_schema(schemas.CUSTOMER_SCHEMA),
@@ -59,10 +65,19 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def customer(customer_id: str | None, **changes: object) -> dict:
-    usual = {**HIGH_RISK_CUSTOMER, "senior_citizen": 0, "total_charges": "190.0", "churn": "No"}
+    usual = {**USUAL_FIELDS, "senior_citizen": 0, "total_charges": "141.0", "churn": "No"}
     return {"customer_id": customer_id, **usual, **changes}
 
 
+def request(request_id: int, **changes: object) -> dict:
+    at = START + timedelta(minutes=request_id)
+    return {"request_id": request_id, "channel": "web", "submitted_at": at, "received_at": at, **USUAL_FIELDS, **changes}
+
+
+def term(term_id: int, field: str, category: str | None, weight: float, version: int = 1) -> dict:
+    return dict(zip(schemas.TERM_SCHEMA.names, (term_id, version, field, category, 0.0, 1.0, weight)))
+
+
 def csv_line(customer_id: str, **changes: object) -> str:
     row = customer(customer_id, **changes)
     return ",".join(str(row[name]) for name in schemas.CUSTOMER_SCHEMA.names)
@@ -78,7 +93,7 @@ def export(name: str, day: int, first_id: int, lines: list[str]) -> list[dict]:
 
 
 def payload(**changes: object) -> str:
-    return json.dumps({**HIGH_RISK_CUSTOMER, **changes})
+    return json.dumps({**USUAL_FIELDS, **changes})
 
 
 def message(message_id: int, text: str | None) -> dict:

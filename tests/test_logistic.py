@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.models import logistic
 from holdfast.models.learner import TrainingSet
@@ -16,7 +17,7 @@ POINTS = [Logistic(0.01), Logistic(10.0), BASELINE]
 
 
 def assert_is_optimum(classifier, point, data):
-    features, labels = brute_force.as_arrays(data.rows)
+    features, labels = brute_force.as_arrays(data)
     weights = brute_force.balanced_weights(labels) if point.balanced else np.ones(len(labels))
     expected = brute_force.logistic_optimum(features, labels, point.c * weights)
     assert [*classifier.coefficients, classifier.intercept] == pytest.approx(expected, abs=1e-4)
@@ -34,9 +35,19 @@ def test_shared_scans_reach_the_same_optima(validation):
             assert_is_optimum(classifier, point, data)
 
 
-def test_a_wide_encoding_reaches_it_without_squared_matrices(validation, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_SQUARED_FEATURES", 3)
-    assert_is_optimum(logistic.fit_together(POINTS[:1], [validation.data])[0][0], POINTS[0], validation.data)
+def test_a_wide_encoding_reaches_them_too(members):
+    notes = {name: F.concat(F.lit("note "), F.xxhash64("row_key", F.lit(name)) % 150) for name in ("plan", "towel")}
+    data = TrainingSet.of(members.withColumns(notes), samples.GYM)
+    assert data.n_features > 500
+    features, labels = brute_force.as_arrays(data)
+    design, penalty = np.column_stack([features, np.ones(len(labels))]), np.diag([1.0] * data.n_features + [0.0])
+    for point, classifier in zip(POINTS, logistic.fit_together(POINTS, [data])[0], strict=True):
+        parameters = np.array([*classifier.coefficients, classifier.intercept])
+        weights = point.c * (brute_force.balanced_weights(labels) if point.balanced else 1)
+        fitted = brute_force.sigmoid(design @ parameters)
+        gradient = design.T @ (weights * (fitted - labels)) + penalty @ parameters
+        way_to_optimum = np.linalg.solve(design.T * (weights * fitted * (1 - fitted)) @ design + penalty, gradient)
+        assert abs(way_to_optimum).max() < 1e-4
 
 
 def test_one_class_fails_clearly(members):

@@ -28,9 +28,9 @@ def by_hand(rows, keyed):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("is_large", [True, False])
-def test_steps_match_a_plain_loop(spark, request, keys, is_large):
-    if is_large:
+@pytest.mark.parametrize("in_several_slices", [True, False])
+def test_steps_match_a_plain_loop(spark, request, keys, in_several_slices):
+    if in_several_slices:
         request.getfixturevalue("sliced")
     odd_amount = F.when(F.col("amount") % 2 == 1, F.col("amount"))
     result = (

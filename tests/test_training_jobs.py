@@ -40,7 +40,7 @@ def test_training_saves_the_model_that_it_reports(spark, customers, tmp_path):
     (winner,) = (row for row in results.values() if row.selected)
     assert winner.roc_auc == max(row.roc_auc for row in results.values())
 
-    (metadata,) = spark.read.json(f"{model}/metadata").collect()
+    (metadata,) = spark.read.json(f"{model}/version=0/metadata").collect()
     assert metadata.best_model == winner.model
     assert (*metadata.numeric_features, *metadata.categorical_features) == SUBSCRIBERS.fields
 
