@@ -9,7 +9,7 @@ from holdfast.operators import exports
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.profiling import missing_total
 from holdfast.operators.sampling import TEST, TEST_SHARE, TRAIN, assign_splits, in_split
-from holdfast.runtime import run_concurrently
+from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.sources.customers import read_customers
 from holdfast.sources.lines import read_export_lines
 from holdfast.sources.schemas import CUSTOMER_SCHEMA
@@ -26,12 +26,12 @@ def ingest_exports(spark: SparkSession, source: Source, output: str) -> DataFram
     taken in are appended to ``customers`` and ``quarantine`` in the ``output`` folder. Returns every line in
     those two tables, with ``accepted`` and the customer columns.
     """
-    lines, identity = read_export_lines(spark, source)
-    parsed, folder = exports.parse_export_lines(lines), OutputFolder(spark, output)
+    folder = OutputFolder(spark, output)
+    parsed = _parsed_once(source, folder)
     customers, quarantine = run_concurrently(
         spark,
-        lambda: folder.append_new("customers", exports.accepted_rows(parsed), identity),
-        lambda: folder.append_new("quarantine", exports.rejected_lines(parsed), identity),
+        lambda: folder.append_new("customers", exports.accepted_rows(parsed), "line_id"),
+        lambda: folder.append_new("quarantine", exports.rejected_lines(parsed), "line_id"),
     )
     accepted = customers.select("line_id", F.lit(True).alias("accepted"), *CUSTOMER_SCHEMA.names)
     rejected = quarantine.select("line_id", F.lit(False).alias("accepted"))
@@ -45,8 +45,8 @@ def merge_exports(spark: SparkSession, snapshot: Source, source: Source, output:
     ``output`` folder. Each writes the next version, and adds rejected lines to ``quarantine``. Returns the
     merged table with each customer's ``outcome``.
     """
-    lines, identity = read_export_lines(spark, source)
-    parsed, folder = exports.parse_export_lines(lines), OutputFolder(spark, output)
+    folder = OutputFolder(spark, output)
+    parsed = _parsed_once(source, folder)
     versions = Versions(spark, folder.path("customers"))
     written = versions.numbers()
     table = versions.latest() if written else exports.as_merge_target(read_customers(spark, snapshot))
@@ -54,7 +54,7 @@ def merge_exports(spark: SparkSession, snapshot: Source, source: Source, output:
     run_concurrently(
         spark,
         lambda: versions.write(max(written, default=-1) + 1, merged),
-        lambda: folder.append_new("quarantine", exports.rejected_lines(parsed), identity),
+        lambda: folder.append_new("quarantine", exports.rejected_lines(parsed), "line_id"),
     )
     return versions.latest().select(*CUSTOMER_SCHEMA.names, "outcome")
 
@@ -67,7 +67,7 @@ def prepare_training_data(
     Copies of a record collapse into the one that arrived first. Replaces ``train``, ``test`` and a JSON
     ``summary`` of their shape in the ``output`` folder, and returns both sets with their ``split``.
     """
-    accepted = exports.accepted_rows(exports.parse_export_lines(read_export_lines(spark, source).rows))
+    accepted = exports.accepted_rows(exports.parse_export_lines(read_export_lines(spark, source)))
     clean = clean_customers(accepted, replace(SUBSCRIBERS, key="line_id"))
     assigned = assign_splits(clean, test_share, folds=1, seed=seed).drop("fold").withColumnRenamed(ROW_KEY, "line_id")
 
@@ -86,3 +86,9 @@ def prepare_training_data(
         lambda: folder.replace_json("summary", summary),
     )
     return training.unionByName(test)
+
+
+def _parsed_once(source: Source, folder: OutputFolder) -> DataFrame:
+    """The parsed lines, stored for several outputs. Only rejected ones keep their text."""
+    parsed = exports.parse_export_lines(read_export_lines(folder.spark, source, ledger=folder.path("line_ids")))
+    return checkpointed(parsed.withColumn("line", F.when(~F.col("accepted"), F.col("line"))))

@@ -20,11 +20,11 @@ def predict_messages(spark: SparkSession, source: Source, model: Source, output:
     scored also to ``quarantine``, with their payloads. Returns all predictions.
     """
     scorer = load_model(spark, model)
-    messages, identity = read_messages(spark, source)
     folder = OutputFolder(spark, output)
+    messages = read_messages(spark, source, ledger=folder.path("line_ids"))
     answered = checkpointed(distinct_messages(answer_messages(messages, scorer)))
-    folder.append_new("quarantine", unscored_messages(answered), identity)
-    return folder.append_new("predictions", message_answers(answered), identity)
+    folder.append_new("quarantine", unscored_messages(answered), "message_id")
+    return folder.append_new("predictions", message_answers(answered), "message_id")
 
 
 def score_customers(spark: SparkSession, source: Source, model: Source, output: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """CSV exports and JSON records, from their tables or from folders of text files."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,38 +8,51 @@ from holdfast.operators.ordering import OrderedGroups
 from holdfast.runtime import broadcast_if_small, checkpointed
 from holdfast.sources.schemas import EXPORT_LINE_SCHEMA
 from holdfast.sources.tables import Source, is_table, read_table
+from holdfast.sources.versioned import Versions
 
 _PLACE_IN_FILE = ("file_name", "line_no")
 
 
-class Arrivals(NamedTuple):
-    """Input rows, and the columns by which a later run recognises a row that it has seen before."""
-
-    rows: DataFrame
-    identity: tuple[str, ...]
+def read_export_lines(spark: SparkSession, source: Source, ledger: str | None = None) -> DataFrame:
+    """The lines of CSV exports. For a folder of files, the time of an export is that of its file.
 
-
-def read_export_lines(spark: SparkSession, source: Source) -> Arrivals:
-    """The lines of CSV exports. For a folder of files, the time of an export is that of its file."""
+    Jobs that read a folder again and again name a ``ledger``, which keeps the ids the same (:func:`with_lasting_ids`).
+    """
     if is_table(spark, source):
-        return Arrivals(require_columns(read_table(spark, source), EXPORT_LINE_SCHEMA.names), ("line_id",))
-    lines = read_numbered_lines(spark, source).withColumnRenamed("modified_at", "exported_at")
-    return Arrivals(lines, _PLACE_IN_FILE)
+        return require_columns(read_table(spark, source), EXPORT_LINE_SCHEMA.names)
+    return with_lasting_ids(read_numbered_lines(spark, source), ledger).withColumnRenamed("modified_at", "exported_at")
 
 
-def read_messages(spark: SparkSession, source: Source) -> Arrivals:
+def read_messages(spark: SparkSession, source: Source, ledger: str | None = None) -> DataFrame:
     """Scoring messages. In a folder of files, every line that is not empty is the payload of one message."""
     if is_table(spark, source):
-        messages = require_columns(read_table(spark, source), ("message_id", "customer_id", "payload"))
-        return Arrivals(messages, ("message_id",))
-    lines = read_numbered_lines(spark, source).where(F.col("line") != "")
-    messages = lines.select(
+        return require_columns(read_table(spark, source), ("message_id", "customer_id", "payload"))
+    lines = with_lasting_ids(read_numbered_lines(spark, source), ledger).where(F.col("line") != "")
+    return lines.select(
         F.col("line_id").alias("message_id"),
         F.get_json_object("line", "$.customer_id").alias("customer_id"),
         F.col("line").alias("payload"),
         *_PLACE_IN_FILE,
     )
-    return Arrivals(messages, _PLACE_IN_FILE)
+
+
+def with_lasting_ids(lines: DataFrame, ledger: str | None) -> DataFrame:
+    """Give numbered lines the ids that the table ``ledger`` holds for them, and enter higher ones for the others.
+
+    A line is known by its file, its place there and a hash of its text. So a file that arrives late renumbers nothing,
+    one that is touched or extended repeats nothing, and one that is replaced under its name loses nothing.
+    """
+    if ledger is None:
+        return lines
+    versions, identity = Versions(lines.sparkSession, ledger), [*_PLACE_IN_FILE, "line_hash"]
+    written, lines, highest = versions.numbers(), lines.withColumn("line_hash", F.xxhash64("line")), 0
+    if written:
+        issued = versions.read_all().withColumnRenamed("line_id", "issued_id")
+        highest = issued.agg(F.max("issued_id")).first()[0] or 0
+        lasting = F.coalesce("issued_id", F.col("line_id") + highest)
+        lines = checkpointed(lines.join(issued, identity, "left").withColumn("line_id", lasting).select(*lines.columns))
+    versions.write(max(written, default=-1) + 1, lines.where(F.col("line_id") > highest).select("line_id", *identity))
+    return lines.drop("line_hash")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,12 @@ class OutputFolder:
         rows.write.options(**files.MARK_COMPLETE).json(self.path(name), mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(self.path(name), rows.schema)
 
-    def append_new(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Append the rows whose ``identity`` the table does not hold yet, so that a rerun repeats none."""
+    def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose ``key`` the table does not hold yet, so that a rerun repeats none."""
         new_rows = rows
         if files.exists(self.spark, self.path(name)):
-            known = self._read_like(name, rows).select(*identity)
-            new_rows = rows.join(known, list(identity), "left_anti").select(*rows.columns)
+            known = self._read_like(name, rows).select(key)
+            new_rows = rows.join(known, key, "left_anti").select(*rows.columns)
         new_rows.write.parquet(self.path(name), mode="append")
         return self._read_like(name, rows)
 
