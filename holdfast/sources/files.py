@@ -21,11 +21,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is on a mounted disk, and not in a distributed file system or an object store."""
-    return _locate(spark, path)[0].getUri().getScheme() == "file"
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has run to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -80,11 +80,6 @@ class KeyedTable:
         rows = _read(self.spark, paths, self.root)
         return self._latest(rows) if len(paths) > 1 else rows
 
-    def replaced_by(self, number: int, rows: DataFrame) -> DataFrame:
-        """What the table held, before the batch with this number, for the non-null keys in its ``rows``."""
-        mentioned = rows.select(*self.keys).distinct()
-        return self._latest(self._stored(rows, before=number).join(mentioned, mentioned.columns, "left_semi"))
-
     @property
     def _snapshots(self) -> Versions:
         return Versions(self.spark, f"{self.root}/snapshots")

@@ -1,45 +1,53 @@
 """Churn rates that follow the CSV exports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import exports
 from holdfast.operators.cleaning import has_churned
-from holdfast.operators.per_key import latest_per_key
 from holdfast.operators.rates import category_rates, revised_rates
-from holdfast.runtime import cached
 from holdfast.sources.schemas import EXPORT_LINE_SCHEMA
 from holdfast.sources.tables import Source, read_stream
-from holdfast.sources.versioned import KeyedTable, Versions
+from holdfast.sources.versioned import Versions
 from holdfast.spec import SUBSCRIBERS
+from holdfast.streaming.changes import newest_changes
 from holdfast.streaming.runner import start_stream
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def track_export_rates(
     spark: SparkSession, source: Source, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the churn rates by segment field current as export lines arrive, counting each customer once.
 
-    The ``output`` folder holds each customer's newest categories in ``customers``, a version of ``rates`` per
-    batch, and rejected lines in ``quarantine``. A batch takes the customers that it mentions out of the rates
-    and puts their newest rows in, so the other customers are never counted again.
+    The ``output`` folder holds a version of ``rates`` per batch, and rejected lines in ``quarantine``. Each
+    customer's newest categories are in the state store. A batch takes the customers that it changes out of the rates
+    and puts their newest rows in, so the other customers are never read again.
     """
-    keys, segments = [SUBSCRIBERS.key], SUBSCRIBERS.segments
-    customers = KeyedTable(spark, f"{output}/customers", keys, exports.EXPORT_ORDER)
-    rates = _rate_versions(spark, output)
-
-    def write_batch(parsed: DataFrame, number: int) -> None:
-        Versions(spark, f"{output}/quarantine").write(number, exports.rejected_lines(parsed))
-        arrived = exports.accepted_rows(parsed).select(*keys, *exports.EXPORT_ORDER, *segments, SUBSCRIBERS.target)
-        with cached(customers.replaced_by(number, arrived)) as before:
-            after = latest_per_key(arrived.unionByName(before), keys, exports.EXPORT_ORDER)
-            added, removed = (category_rates(rows, segments, has_churned()) for rows in (after, before))
-            previous = rates.latest(before=number)
-            rates.write(number, added if previous is None else revised_rates(previous, added, removed))
-        customers.upsert(number, arrived)
-
-    lines = read_stream(spark, source, EXPORT_LINE_SCHEMA)
-    return start_stream(exports.parse_export_lines(lines), write_batch, output, interval)
+    segments, rates = SUBSCRIBERS.segments, _rate_versions(spark, output)
+    parsed = exports.parse_export_lines(read_stream(spark, source, EXPORT_LINE_SCHEMA))
+    counted, refused = [*segments, SUBSCRIBERS.target], exports.rejected_lines(parsed).columns
+    value_schema, accepted = parsed.select(*counted, *refused).schema, F.col("accepted")
+
+    def write_batch(changes: DataFrame, number: int) -> None:
+        rows = changes.select("change", F.inline(F.array(F.from_json("value", value_schema, _EXACT_TIMES))))
+        Versions(spark, f"{output}/quarantine").write(number, rows.where("change = 0").select(*refused))
+        added, removed = (category_rates(rows.where(f"change = {sign}"), segments, has_churned()) for sign in (1, -1))
+        previous = rates.latest(before=number)
+        rates.write(number, added if previous is None else revised_rates(previous, added, removed))
+
+    # Rejected lines pass through under keys of their own, so that each line is read and parsed once.
+    categories, line = (F.to_json(F.struct(*names), _EXACT_TIMES) for names in (counted, refused))
+    exported_at = F.timestamp_diff("MICROSECOND", F.lit("1970").cast("timestamp_ntz"), "exported_at")
+    versions = parsed.select(
+        F.concat_ws(" ", accepted, F.coalesce(SUBSCRIBERS.key, F.col("line_id").cast("string"))).alias("key"),
+        F.when(accepted, exported_at).alias("at"),
+        F.col("line_id").alias("serial"),
+        F.when(accepted, categories).otherwise(line).alias("value"),
+    )
+    return start_stream(newest_changes(versions), write_batch, output, interval)
 
 
 def export_rates(spark: SparkSession, output: str) -> DataFrame | None:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.runtime import cached
-from holdfast.sources import files
 
 _ROWS_PER_FILE = 100_000
 
@@ -20,8 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-
 
 def start_stream(
     stream: DataFrame,
@@ -46,21 +43,10 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(write_cached).outputMode(mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    spark = stream.sparkSession
-    with _defaults(spark, _STATE_SETTINGS | _local_disk_settings(spark, output)):
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def _local_disk_settings(spark: SparkSession, output: str) -> dict[str, str]:
-    """On a local disk Hadoop starts processes for every checkpoint file, so write fewer, and more cheaply."""
-    if not files.is_local(spark, output):
-        return {}
-    return {
-        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Briefly fill in the settings that the user has not chosen. A stream copies them when it starts."""

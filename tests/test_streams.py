@@ -117,4 +117,16 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     for number, rows in enumerate(frames):
         table.upsert(number, rows)
     assert_same_rows(table.read().collect(), [("a", 3), ("b", 2), (None, 5)])
-    assert_same_rows(table.replaced_by(3, frames[3]).collect(), [("a", 3), ("b", 1)])
+
+
+def test_a_batch_of_exports_touches_only_its_own_customers(spark, tmp_path):
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    batches = [[samples.csv_line(f"S-{n}") for n in range(50)], [samples.csv_line("S-7", contract="Two year")] * 2000]
+    for day, lines in enumerate(batches):
+        samples.write_table(source / f"{day}.parquet", "export_lines", samples.export("a.csv", day, 100 * day, lines))
+        stream = exports.track_export_rates(spark, str(source), output)
+        stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
+    rates = exports.export_rates(spark, output).where("field = 'contract'").select("category", "n_customers")
+    assert dict(rates.collect()) == {"Month-to-month": 49, "Two year": 1}
