@@ -7,34 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.frames import require_columns
-from holdfast.functions.csv_fields import null_if_spelled_missing
 from holdfast.functions.numbers import parse_as
+from holdfast.sources.headed_csv import column_named, profile_columns, read_csv_text, with_inferred_types
 from holdfast.sources.schemas import CUSTOMER_SCHEMA
 from holdfast.sources.tables import Source, is_table, read_table
 from holdfast.spec import SUBSCRIBERS, FeatureSpec
 
 
 def read_customers(
-    spark: SparkSession, source: Source, spec: FeatureSpec = SUBSCRIBERS, labelled: bool = True
+    spark: SparkSession, source: Source, spec: FeatureSpec = SUBSCRIBERS, labelled: bool = True, infer: bool = False
 ) -> DataFrame:
     """The uncleaned customer table from a DataFrame, a Parquet path or a CSV path.
 
     Fails unless it has the id, the model fields and, if it should be ``labelled``, the target.
     """
-    rows = read_table(spark, source) if is_table(spark, source) else read_headed_csv(spark, source)
+    rows = read_table(spark, source) if is_table(spark, source) else read_headed_csv(spark, source, infer=infer)
     return require_columns(rows, [spec.key, *spec.fields, *([spec.target] if labelled else [])])
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: StructType = CUSTOMER_SCHEMA) -> DataFrame:
+def read_headed_csv(
+    spark: SparkSession, path: str, schema: StructType = CUSTOMER_SCHEMA, infer: bool = False
+) -> DataFrame:
     """Read CSV files with a header. The declared columns get their types, and any others stay text.
 
     Headers match whatever their case and punctuation, so ``MonthlyCharges`` is ``monthly_charges``. A
     snapshot must be whole: a broken line or a word in a number column fails the job. Files that may hold such
-    lines go through :func:`holdfast.plans.ingest.ingest_exports`, which quarantines them.
+    lines go through :func:`holdfast.plans.ingest.ingest_exports`, which quarantines them. With ``infer``,
+    every column gets the type that its values allow instead, so a word makes a column text and stops nothing.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    text = read_csv_text(spark, path)
     declared = {_letters_and_digits(name): name for name in schema.names}
     text = text.toDF(*(declared.get(_letters_and_digits(header), header) for header in text.columns))
+    if infer:
+        return with_inferred_types(text, profile_columns(text))
     return text.select(*(_typed(schema[c.name] if c.name in schema.names else c) for c in text.schema))
 
 
@@ -43,7 +48,7 @@ def _letters_and_digits(name: str) -> str:
 
 
 def _typed(column: StructField) -> Column:
-    text = null_if_spelled_missing(F.col(column.name))
+    text = column_named(column.name)
     if isinstance(column.dataType, StringType):
         return text.alias(column.name)
     complaint = F.concat(F.lit(f"{column.name} must be a {column.dataType.simpleString()}, not: "), text)

@@ -141,7 +141,7 @@ def _subscribers(draw: random.Random) -> list[dict]:
     rows += [customer(f"o{index}", churn=text) for index, text in enumerate(["yes", "Yes ", None, "", "Yes"])]
     contracts = ["", "nan", None, "One year ", "month-to-month", "\uff5e", "\U0001f600", "it's \\ ${x}", "n" * 600]
     rows += [customer(f"É-{index}", contract=text) for index, text in enumerate(contracts)]
-    return [*rows, {"customer_id": ""}]
+    return [*rows, customer("lines", payment_method='one\r\n"two"\rthree\n'), {"customer_id": ""}]
 
 
 def _export_lines() -> list[dict]:

@@ -45,6 +45,28 @@ def test_ingesting_a_growing_folder_adds_no_row_twice(spark, tmp_path):
     assert (rejected.file_name[-5:], rejected.line_no, rejected.line) == ("b.csv", 5, "cut,off")
 
 
+@pytest.mark.parametrize("kind", ["exports", "messages"])
+def test_ids_stay_unique_and_unchanged_when_files_come_late_or_are_replaced(spark, awkward_tables, tmp_path, kind):
+    source, output = tmp_path / "source", str(tmp_path / "out")
+
+    def deliver(name, customers, modified_at):
+        if kind == "exports":
+            write_lines(source / name, [samples.HEADER, *map(samples.csv_line, customers)], modified_at)
+            rows = ingest.ingest_exports(spark, str(source), output).select("line_id", "customer_id").collect()
+        else:
+            write_lines(source / name, [samples.payload(customer_id=own) for own in customers], modified_at)
+            answers = predict.predict_messages(spark, str(source), f"{awkward_tables}/model_terms.parquet", output)
+            rows = answers.select("message_id", "customer_id").collect()
+        assert len(dict(rows)) == len(rows)
+        return dict(rows)
+
+    first = deliver("b.txt", ["S-1", "S-2"], 120)
+    late = deliver("a.txt", ["S-3"], 60)
+    replaced = deliver("b.txt", ["S-4", "S-2", "S-5"], 30)
+    assert first.items() < late.items() < replaced.items()
+    assert [replaced[line_id] for line_id in sorted(replaced)] == ["S-1", "S-2", "S-3", "S-4", "S-5"]
+
+
 def test_merging_in_any_order_or_after_a_stop_ends_the_same(spark, awkward_tables, tmp_path):
     snapshot = f"{awkward_tables}/subscribers.parquet"
     lines = spark.read.parquet(f"{awkward_tables}/export_lines.parquet")
@@ -103,6 +125,27 @@ def test_a_broken_snapshot_fails_clearly(spark, tmp_path):
         read_customers(spark, write_lines(tmp_path / "b.csv", lines)).collect()
 
 
+def test_any_csv_is_profiled_and_typed_with_its_line_breaks(spark, tmp_path):
+    source = tmp_path / "parcels.csv"
+    source.write_bytes('no.,kg,floor,note\n1,2.5,3,"two\r\nlines, ""quoted"""\n2,NA,ground, C:\\é \n3,4,,"\n"\n'.encode())
+    report = explore.profile_csv(spark, str(source), str(tmp_path / "report"))
+    assert sorted(report["summary"].collect(), key=lambda row: row.column_no) == [
+        ("no.", 1, "bigint", 3, 0, 0, 0, None),
+        ("kg", 2, "double", 3, 1, 0, 0, None),
+        ("floor", 3, "string", 3, 1, 1, 0, 7),
+        ("note", 4, "string", 3, 0, 3, 2, 27),
+    ]
+    expected = [(1, 2.5, "3", 'two\r\nlines, "quoted"'), (2, None, "ground", " C:\\é "), (3, 4.0, None, "\n")]
+    assert sorted(report["records"].collect()) == expected
+
+
+def test_a_word_in_a_number_column_is_reported_by_the_profile(spark, tmp_path):
+    lines = [samples.HEADER, samples.csv_line("S-1", tenure="two"), samples.csv_line("S-2")]
+    report = explore.profile_raw(spark, write_lines(tmp_path / "a.csv", lines), str(tmp_path / "report"))
+    types = dict(report["columns"].select("column_name", "data_type").collect())
+    assert (types["tenure"], types["senior_citizen"], types["total_charges"]) == ("string", "bigint", "double")
+
+
 def test_a_profile_replaces_its_own_tables_and_nothing_else(spark, tmp_path):
     samples.write_table(tmp_path / "summary/stale.parquet", "grid_points", [{"grid_id": 1}])
     notes = write_lines(tmp_path / "notes.txt", ["keep me"])
