@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.plans import evaluate, explore, ingest, predict, study, train
+from holdfast.plans import evaluate, explore, ingest, predict, refresh, study, train
 from holdfast.streaming import exports, monitoring, scoring
 
 
@@ -24,11 +24,13 @@ JOBS = {
     "ingest": Job(ingest.ingest_exports, ["source", "output"]),
     "merge": Job(ingest.merge_exports, ["snapshot", "source", "output"]),
     "prepare": Job(ingest.prepare_training_data, ["source", "output"], ["test_share", "seed"]),
+    "profile-csv": Job(explore.profile_csv, ["source", "output"]),
     "profile-raw": Job(explore.profile_raw, ["source", "output"]),
     "profile-clean": Job(explore.profile_clean, ["source", "output"]),
     "baseline": Job(train.fit_baseline, ["source", "output"]),
     "train": Job(train.train_and_select, ["source", "model", "output"], ["select_by"]),
     "retrain": Job(train.retrain, ["source", "model"]),
+    "refresh": Job(refresh.refresh_model, ["snapshot", "source", "model", "output"]),
     "next-version": Job(train.next_logistic_version, ["source", "terms", "output"]),
     "evaluate": Job(evaluate.evaluate_tuned_models, ["source", "output"]),
     "compare": Job(evaluate.compare_logged_models, ["holdout_scores", "fold_scores", "grid_points", "output"]),

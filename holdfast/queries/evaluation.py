@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import curves, metrics
 from holdfast.operators.calibration import calibrate, reliability
 from holdfast.operators.selection import CANDIDATES, rank_grid_points
+from holdfast.operators.significance import auc_leads
 from holdfast.plans import evaluate
 from holdfast.queries import sql_parts as sql
 from holdfast.runtime import scratch_folder
@@ -76,6 +77,39 @@ def roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 ROC_AUC_SQL = f"SELECT model, n_positive, n_negative, roc_auc FROM {_MODEL_PERFORMANCE}"
 
 
+def auc_lead_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every two models, whether one's ROC-AUC lead on the customers that both scored is more than chance."""
+    return auc_leads(_holdout(spark, sf_dir))
+
+
+AUC_LEAD_SIGNIFICANCE_SQL = f"""
+WITH cases AS (SELECT customer_id, label, model, max(score) AS score FROM {_HOLDOUT} GROUP BY ALL),
+sides AS (
+    SELECT a.model AS model_a, b.model AS model_b, customer_id, label, unnest([1, -1]) AS side,
+           unnest([a.score, b.score]) AS score
+    FROM cases AS a JOIN cases AS b USING (customer_id, label) WHERE a.model < b.model
+),
+ranked AS (
+    SELECT *, (rank() OVER both_labels + count(*) OVER both_labels - rank() OVER own_label - count(*) OVER own_label)
+              / 2 / nullif(count(*) OVER model - count(*) OVER (PARTITION BY model_a, model_b, side, label), 0) AS below
+    FROM sides
+    WINDOW model AS (PARTITION BY model_a, model_b, side),
+           both_labels AS (PARTITION BY model_a, model_b, side ORDER BY score),
+           own_label AS (PARTITION BY model_a, model_b, side, label ORDER BY score)
+),
+placed AS (
+    SELECT model_a, model_b, label, max(below) FILTER (side = 1) AS a, max(below) FILTER (side = -1) AS b
+    FROM ranked GROUP BY model_a, model_b, customer_id, label
+)
+SELECT model_a, model_b, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+       avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (label = 1) / n_positive + var_samp(a - b) FILTER (label = 0) / n_negative)
+       AS std_error,
+       CASE WHEN abs(auc_a - auc_b) > 1.96 * std_error THEN if(auc_a > auc_b, model_a, model_b) END AS better_model
+FROM placed GROUP BY model_a, model_b
+"""
+
+
 def approx_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's ROC-AUC from one scan, with bounds that enclose the exact value and are under 0.002 apart."""
     return metrics.approx_roc_auc(_holdout(spark, sf_dir))

@@ -1,14 +1,17 @@
 """Queries that fit models to the customer table. The searches use their full default grids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.frames import union_all
-from holdfast.models import logistic, search
+from holdfast.models import logistic, permutation, search
 from holdfast.models.boosting import BoostedTrees
+from holdfast.models.comparison import Comparison
 from holdfast.models.forest import Forest
 from holdfast.models.learner import TrainingSet
-from holdfast.operators.sampling import TEST, in_split
-from holdfast.plans import evaluate, study, train
+from holdfast.models.shapley import with_shapley_values
+from holdfast.operators.sampling import TEST, TRAIN, in_split
+from holdfast.plans import evaluate, refresh, study, train
 from holdfast.queries.cleaning import clean_subscribers
 from holdfast.runtime import checkpointed, map_concurrently, scratch_folder
 from holdfast.sources.tables import table_path
@@ -90,6 +93,28 @@ def evaluate_tuned_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluate.evaluate_tuned_models(spark, _subscribers(sf_dir), scratch_folder(spark, "evaluation"))
 
 
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields ranked by how much shuffling each lowers the test ROC-AUC of the training job's winner."""
+    assigned = train.split_customers(spark, _subscribers(sf_dir))
+    winner = Comparison.run(assigned).winner
+    ranked = permutation.permutation_importance(winner, in_split(assigned, TEST))
+    return ranked.select("field", F.lit(winner.name).alias("model"), *ranked.columns[1:])
+
+
+def shapley_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every clean row's log-odds under the boosted trees, divided among the fields as Shapley values."""
+    assigned = train.split_customers(spark, _subscribers(sf_dir))
+    training = in_split(assigned, TRAIN)
+    explained = with_shapley_values(BoostedTrees().fit(TrainingSet.of(training)), training, assigned)
+    return explained.select(ROW_KEY, "split", "probability", "base_value", "contributions")
+
+
+def refresh_and_promote_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the exports and retrain: every clean row under the old and the new model, and whether the new one won."""
+    tables = (table_path(sf_dir, name) for name in ("subscribers", "export_lines", "model_terms"))
+    return refresh.refresh_model(spark, *tables, scratch_folder(spark, "refresh"))
+
+
 def retrain_and_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save the boosted trees, load them again, and score every distinct request with the loaded model."""
     folder, requests = scratch_folder(spark, "retraining"), table_path(sf_dir, "score_requests")
