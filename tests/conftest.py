@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.getbasetemp() / "shared"))
         .config(map=_SHORT_JOB_SETTINGS)
         .getOrCreate()
     )

@@ -1,12 +1,13 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast import runtime
+from holdfast import runtime, skew
 from holdfast.models.terms import TermModel
 from holdfast.operators import cleaning, metrics, retention, serving
 from holdfast.sources.tables import load_table
@@ -57,6 +58,20 @@ def test_a_huge_group_of_copies_is_spread_over_tasks(spark, awkward_tables, slic
     assert len({task for size, task in placed if size >= 40}) == 3
 
 
+def test_a_hot_key_is_spread_over_the_tasks_of_a_salted_join(spark, sliced, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(900).selectExpr("id", "if(id < 600, 0, nullif(id, 899)) AS key")
+    joined = skew.join_salted(rows, spark.range(700).selectExpr("id AS key", "-id AS value"), ["key"], "id", "left")
+    counted = skew.with_group_figures(rows, ["key"], "id", n=(F.sum, F.lit(1)), last=(F.max, "id"))
+    expected = [(n, 0 if n < 600 else -n if n < 700 else None) for n in range(900)]
+    assert sorted(joined.select("id", "value").collect()) == expected
+    expected = [(n, 600, 599) if n < 600 else (n, 1, n) for n in range(899)]
+    assert sorted(counted.select("id", "n", "last").collect()) == expected
+    for result in (joined, counted):
+        tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+        assert max(tasks.values()) < 0.75 * tasks.total()
+
+
 def test_only_small_tables_are_broadcast(spark, set_conf, monkeypatch, plan_of):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 5)
