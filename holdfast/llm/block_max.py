@@ -70,7 +70,8 @@ class BlockMaxIndex:
             found = self._scores(queries.take(active), blocks[active])
             matters = found.max(axis=1) >= scores[active, -1]
             changed = active[matters]
-            all_rows = np.hstack([rows[changed], blocks[changed, None] * self._block_size + np.arange(self._block_size)])
+            new_rows = blocks[changed, None] * self._block_size + np.arange(self._block_size)
+            all_rows = np.hstack([rows[changed], new_rows])
             all_scores = np.hstack([scores[changed], found[matters]])
             best = np.lexsort((all_rows, -all_scores))[:, : rows.shape[1]]
             rows[changed] = np.take_along_axis(all_rows, best, 1)

@@ -83,7 +83,7 @@ class ChatTemplate:
         """The texts under a transcript's loss mask, as they were before escaping."""
 
         def texts_in(encoded: Column) -> Column:
-            return F.transform(spans, lambda span: self.unescaped(between_bytes(encoded, span.byte_start, span.byte_end)))
+            return F.transform(spans, lambda own: self.unescaped(between_bytes(encoded, own.byte_start, own.byte_end)))
 
         return let(formatted.cast("binary"), texts_in)
 

@@ -78,7 +78,8 @@ def _contracted(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    return ends.groupBy("id").agg(F.min("end").alias("end"), F.count("*").alias("n")).where("end = 0 AND n > 1").isEmpty()
+    uses = ends.groupBy("id").agg(F.bool_or(F.col("end") == 0).alias("has_root"), F.count("*").alias("n_links"))
+    return uses.where("has_root AND n_links > 1").isEmpty()
 
 
 def _large_stars(links: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from holdfast.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, NAME, TITLES
 EMAIL, PHONE, CARD, IBAN, SSN = "email", "phone", "card", "iban", "ssn"
 IPV4, IPV6, MAC, SECRET = "ipv4", "ipv6", "mac", "secret"
 
+# The leading digits of the large card networks.
+_CARD_ISSUERS = "2[2-7]|3[04-9]|4|5[0-8]|6[0-7]"
+
 
 class Mention(NamedTuple):
     start: int
@@ -35,12 +38,18 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def _lower(value: str) -> str:
+    """Lower case of the same length. Only the dotted capital I would become two characters."""
+    return value.replace("İ", "i").lower()
+
+
 def _compact(value: str) -> str:
     return "".join(filter(str.isalnum, value)).lower()
 
 
 def _card(value: str) -> str | None:
-    return None if luhn_remainder(_compact(value)) else _compact(value)
+    digits = _compact(value)
+    return digits if re.match(_CARD_ISSUERS, digits) and not luhn_remainder(digits) else None
 
 
 def _iban(value: str) -> str | None:
@@ -64,7 +73,10 @@ def _secret(value: str) -> str:
 
 
 class _Rule(NamedTuple):
-    """``context`` and then ``value``, between what ``not_after`` and ``not_before`` forbid. Only the value changes."""
+    """``context`` and then ``value``, between what ``not_after`` and ``not_before`` forbid. Only the value changes.
+
+    A text is searched only if it holds the ``hint``, which by default is the context and the value.
+    """
 
     kind: str
     identity: Callable[[str], str | None]
@@ -72,20 +84,22 @@ class _Rule(NamedTuple):
     value: str
     not_after: str = r"\w"
     not_before: str = r"\w"
+    hint: str | None = None
 
 
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']?[ \t]{0,3}[=:][ \t]{0,3}"""
+_SECRET_NAME = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
+_SECRET_LABEL = _SECRET_NAME + r"""["']?[ \t]{0,3}[=:][ \t]{0,3}"""
 _COUNTRY_CODE = r"\+(?:[17]|[0-9]{3}\b|[0-9]{2})[ .-]?"
 
 # Where mentions overlap, the one that starts first stays, and then that of the earlier rule.
 _RULES = (
-    _Rule(EMAIL, str.lower, "", r"[\p{L}\p{N}_][\p{L}\p{N}_.+%-]*@[\p{L}\p{N}.-]+\.\p{L}{2,}", r"\w[.+%-]?", "@"),
+    _Rule(EMAIL, _lower, "", r"\w[\w.+%-]{0,127}+@[\w.-]{1,253}\.\p{L}{2,}", not_before="@", hint="@"),
     _Rule(SECRET, _secret, _SECRET_LABEL + "[\"']", r"""[^\s"']{6,}""", "@", "[^\"']"),
     _Rule(SECRET, _secret, _SECRET_LABEL, r"[A-Za-z_+/-]{0,40}[0-9][A-Za-z0-9_+/-]{7,}", "@"),
     _Rule(SECRET, _secret, "AKIA|ASIA", "[A-Z0-9]{16}"),
     _Rule(SECRET, _secret, "gh[pousr]_|sk-|sk_live_|xox[abprs]-|AIza|Bearer ", r"[A-Za-z0-9_.-]{19,}[A-Za-z0-9]"),
     _Rule(SECRET, _secret, '"', "[0-9A-Fa-f]{32,}", "@", '[^"]'),
-    _Rule(CARD, _card, "", r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", r"\w|\d\."),
+    _Rule(CARD, _card, "", r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", r"[\w+]|\d\."),
     _Rule(IBAN, _iban, "", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     _Rule(SSN, _compact, "", "[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}", r"\w|\d-", r"\w|-\d"),
     _Rule(PHONE, _phone, r"(?:\+?1[ .-]?)?", r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}", r"\w|\d[.-]"),
@@ -95,7 +109,7 @@ _RULES = (
     _Rule(IPV6, _address, "", "[0-9A-Fa-f]{3,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}", r"\w|\w:", r":?\w"),
 )
 
-_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
+_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,3}"
 
 
 class EntityFinder:
@@ -120,7 +134,7 @@ class EntityFinder:
         """The mentions of the texts that have any, by row, in order and without overlaps."""
         found = {}
         for rule, pattern in zip(_RULES, self._patterns):
-            for row, text in _matching(texts, f"(?:{rule.context})(?:{rule.value})"):
+            for row, text in _matching(texts, rule.hint or f"(?:{rule.context})(?:{rule.value})"):
                 for match in pattern.finditer(text):
                     if (identity := rule.identity(match[1])) and any(map(str.isalnum, identity)):
                         found.setdefault(row, []).append(Mention(*match.span(1), rule.kind, identity))
@@ -132,12 +146,12 @@ class EntityFinder:
         """People who are named with a title or a known given name, and every other use of their names in the text."""
         kinds = {}
         for person in self._person.finditer(text):
-            *given, family = map(str.lower, person.captures("word"))
+            *given, family = map(_lower, person.captures("word"))
             by_title = min((self._titles[title.lower()] for title in person.captures("title")), default=NAME)
             kinds |= {name: self._given.get(name, by_title) for name in given}
             kinds.setdefault(_stem(family), self._given.get(family, NAME))
         for word in self._capitalised.finditer(text):
-            lowered = word[0].lower()
+            lowered = _lower(word[0])
             name = lowered if lowered in kinds else _stem(lowered)
             if name in kinds:
                 end = word.end() - (len(lowered) - len(name))

@@ -27,7 +27,7 @@ from holdfast.llm.batches import texts_of
 from holdfast.llm.components import LINK_SUMMARY, connected_components, summarise_links
 from holdfast.llm.incidence import overlap_counts
 from holdfast.llm.shingles import shared_prefixes, shingle_sets
-from holdfast.runtime import broadcast_if_small, checkpointed
+from holdfast.runtime import broadcast_if_small, checkpointed, small_table
 from holdfast.skew import join_salted, with_group_figures
 
 # A group that fills several blocks is tied together as a tree: one row in so many also visits the parent block.
@@ -84,7 +84,7 @@ class JaccardJoin:
         wanted = broadcast_if_small(nodes.select("node"))
         node_texts = checkpointed(texts.toDF("node", "text").join(wanted, "node", "left_semi"))
 
-        found = documents.sparkSession.createDataFrame([], "node long, root long").limit(0)
+        found = small_table(documents.sparkSession, [], "node long, root long")
         if not count_links:
             found = connected_components(self._multiply(self._diagonal_tiles(nodes), node_texts))
         links = checkpointed(self._multiply(self._remaining_tiles(nodes, entries, found), node_texts))

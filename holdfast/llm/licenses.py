@@ -154,7 +154,7 @@ def _spans(text: pa.Scalar, words: Segments, passages: list[_Passage], text_star
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per document: the ``license``, ``category`` and ``dice`` of its best match, all its ``licenses``, and ``matches``.
+    """Per document: the ``license``, ``category`` and ``dice`` of its best match, all ``licenses``, and ``matches``.
 
     A match has its span in code points. Where matches overlap, the one with the most shared and the fewest other
     bigrams stays, ties to the earlier template. A null text, an empty one and one without a licence have no matches

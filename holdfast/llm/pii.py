@@ -116,15 +116,18 @@ def _located(text: str, mentions: list[Mention]) -> Iterator[tuple]:
 def _edits(mentions: DataFrame) -> DataFrame:
     """Per text, its ``edits`` in order, each with its surrogate as it is to be written."""
 
-    def write(wordings: pa.Array, identities: pa.Array) -> pa.Array:
-        return pa.array(map(written_like, wordings.to_pylist(), identities.to_pylist()), pa.string())
+    def write(wordings: pa.Array, kinds: pa.Array, identities: pa.Array) -> pa.Array:
+        return pa.array(map(written_like, wordings.to_pylist(), kinds.to_pylist(), identities.to_pylist()), pa.string())
 
-    written = mentions.withColumn("surrogate", F.arrow_udf(write, "string")("mention", "surrogate"))
+    written = mentions.withColumn("surrogate", F.arrow_udf(write, "string")("mention", "kind", "surrogate"))
     edit = F.struct("start", "end", "kind", "surrogate", "kept_from", "kept_to", "resumes_at")
     return written.groupBy(*_ROW).agg(F.sort_array(F.collect_set(edit)).alias("edits"))
 
 
 def _spliced(encoded: Column) -> Column:
-    parts = F.transform("edits", lambda own: F.concat(between_bytes(encoded, own.kept_from, own.kept_to), own.surrogate))
+    def up_to_surrogate(edit: Column) -> Column:
+        return F.concat(between_bytes(encoded, edit.kept_from, edit.kept_to), edit.surrogate)
+
+    parts = F.transform("edits", up_to_surrogate)
     rest = between_bytes(encoded, F.element_at("edits", -1).resumes_at, F.length(encoded))
     return F.concat(F.array_join(parts, ""), rest)

@@ -13,6 +13,7 @@ from holdfast.llm.names import FEMALE_NAME, GIVEN_NAMES, MALE_NAME, NAME, SOUNDS
 # After so many collisions a format's values may be running out, so each time it is made a little wider.
 _ATTEMPTS_PER_WIDTH = 4
 
+_NAMES = (FEMALE_NAME, MALE_NAME, NAME)
 _OCTETS_BY_DIGITS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
 
@@ -34,7 +35,7 @@ class _Draws:
 def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
     """A made-up identity for an entity. Each attempt gives another."""
     draws, extra = _Draws(key, kind, identity, attempt), attempt // _ATTEMPTS_PER_WIDTH
-    if kind in (FEMALE_NAME, MALE_NAME, NAME):
+    if kind in _NAMES:
         return _name(draws, kind, identity, extra)
     if kind == EMAIL:
         address, _, top_level = identity.rpartition(".")
@@ -46,7 +47,7 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
         drawn = re.sub("[^:]+", lambda part: draws.pick("123456789") + draws.alike(part[0][1:], "abcdef"), identity)
         return str(ipaddress.ip_address(drawn))
     if kind == CARD:
-        body = identity[0] + draws.alike(identity[1:-1])
+        body = identity[:2] + draws.alike(identity[2:-1])
         return body + str(-luhn_remainder(body + "0") % 10)
     if kind == IBAN:
         country, account = identity[:2], draws.alike(identity[4:])
@@ -57,16 +58,14 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
     return draws.alike(identity + "0" * extra, "abcdef" if is_hex else None)
 
 
-def written_like(mention: str, identity: str) -> str:
+def written_like(mention: str, kind: str, identity: str) -> str:
     """A surrogate identity in the case and the layout of the mention that it replaces."""
     characters = [own for own in identity if own.isalnum()]
-    is_bare = len(characters) == len(identity) and not mention.replace("-", "").replace("'", "").isalpha()
-    same_layout = re.sub(r"\w", "x", mention) == re.sub(r"\w", "x", identity)
-    if (is_bare or same_layout) and len(characters) == sum(map(str.isalnum, mention)):
-        fresh = iter(characters)
-        laid_out = (next(fresh) if own.isalnum() else own for own in mention)
-        return "".join(new.upper() if own.isupper() else new for own, new in zip(mention, laid_out))
-    return identity.upper() if mention.isupper() else identity.title() if mention[0].isupper() else identity
+    if kind in (*_NAMES, IPV4, IPV6) or len(characters) != sum(map(str.isalnum, mention)):
+        return identity.upper() if mention.isupper() else identity.title() if kind in _NAMES else identity
+    fresh = iter(characters)
+    laid_out = (next(fresh) if own.isalnum() else own for own in mention)
+    return "".join(new.upper() if own.isupper() else new for own, new in zip(mention, laid_out))
 
 
 def _name(draws: _Draws, kind: str, name: str, extra: int) -> str:

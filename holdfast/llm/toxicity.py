@@ -56,7 +56,8 @@ class NearestExamples:
         With no toxic example, every score is 0.
         """
         texts = texts_of(documents)
-        marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+        label = F.max("toxic").cast("int").alias("label")
+        marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(label)
         present = checkpointed(marked.join(texts, "doc_id", "left_semi"))
         sample = checkpointed(bounded_sample(present, "doc_id", self.max_examples))
         rate = sample.agg(F.avg("label")).first()[0] or 0.0

@@ -34,7 +34,8 @@ def random_log():
             for seq in chance.sample((None, *range(50)), chance.randint(1, 7)):
                 kind = chance.choice((*KINDS, "delta", "delta", "delta", "typing", None))
                 role = chance.choice(("user", "assistant", "assistant", "system", "a<|im_sep|>\n", None, None))
-                events += [(conv_id, turn, message_id, seq, kind, role, chance.choice(FRAGMENTS))] * chance.randint(1, 2)
+                event = conv_id, turn, message_id, seq, kind, role, chance.choice(FRAGMENTS)
+                events += [event] * chance.randint(1, 2)
     events.append((99, 0, 0, 0, "message", "assistant", corpus.prose(60_000, seed=1)))
     return chance.sample(events, len(events))
 

@@ -17,7 +17,8 @@ PIECE_COLUMNS = "doc_id long, piece int, length long"
 def plain_pieces(doc_id, ids, longest=2048):
     ends = range((len(ids) - 1) % longest + 1, len(ids) + 1, longest)
     spans = [(max(end - longest, 0), end) for end in ends]
-    return [(doc_id, n, low, high - low, np.array(ids[low:high], "<u4").tobytes()) for n, (low, high) in enumerate(spans)]
+    packed = np.array(ids, "<u4")
+    return [(doc_id, n, low, high - low, packed[low:high].tobytes()) for n, (low, high) in enumerate(spans)]
 
 
 def plain_best_fit(lengths, capacity):

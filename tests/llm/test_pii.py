@@ -14,7 +14,7 @@ from tests.llm import corpus
 # Every name, number, address, key and credential in this file is made up for the tests.
 KEY = "made-up key"
 MENTIONS = {
-    "write to <Jo.Doe+news@mail.example.org>": ("email", r"write to <[A-Z][a-z]\.[A-Z][a-z]{2}\+[a-z]{4}@[a-z.]{12}\.org>"),
+    "to <Jo.Doe+news@mail.example.org>": ("email", r"to <[A-Z][a-z]\.[A-Z][a-z]{2}\+[a-z]{4}@[a-z.]{12}\.org>"),
     "почта@пример.рф": ("email", r"[а-я]{5}@[а-я]{6}\.рф"),
     "+1 (202) 555-0143.": ("phone", r"\+1 \(\d{3}\) \d{3}-\d{4}\."),
     "+44 20 7946 0958": ("phone", r"\+44 \d\d \d{4} \d{4}"),
@@ -24,6 +24,9 @@ MENTIONS = {
     "203.0.113.77": ("ipv4", r"\d{3}\.\d\.\d{3}\.\d\d"),
     "2001:db8::8a2e:370": ("ipv6", "[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}"),
     "00:1A:2B:3C:4D:5E": ("mac", "[0-9A-F]{2}(:[0-9A-F]{2}){5}"),
+    "AA-BB-CC-DD-EE-FF": ("mac", "[A-F]{2}(-[A-F]{2}){5}"),
+    "+4915112345678": ("phone", r"\+49\d{11}"),
+    "İsmail@example.com": ("email", r"[A-Z][a-z]{5}@[a-z]{7}\.com"),
     'TOKEN = "0123456789ABCDEF0123"!!': ("secret", 'TOKEN = "[0-9A-F]{20}"!!'),
     "password: madeUp12345678": ("secret", r"password: [a-z]{4}[A-Z][a-z]\d{8}"),
 }

@@ -37,7 +37,8 @@ def test_empty_table(spark, merger):
 
 
 def test_query_counts_every_document(spark, small_tables, library_ids):
-    expected = {row.doc_id: len(library_ids(row.text)) for row in load_table(spark, small_tables, "documents").collect()}
+    documents = load_table(spark, small_tables, "documents").collect()
+    expected = {row.doc_id: len(library_ids(row.text)) for row in documents}
     assert {row.doc_id: row.n_tokens for row in queries.token_counts(spark, small_tables).collect()} == expected
 
 

@@ -1,4 +1,3 @@
-import os
 import random
 import zlib
 
@@ -23,14 +22,16 @@ def sparse(matrix):
 
 @pytest.fixture(scope="module")
 def rows():
-    return [(n, corpus.abusive(n) if n % 8 == 0 else corpus.prose(random.Random(n).randint(20, 200), n)) for n in range(800)]
+    lengths = [random.Random(n).randint(20, 200) for n in range(800)]
+    return [(n, corpus.prose(length, n) if n % 8 else corpus.abusive(n)) for n, length in enumerate(lengths)]
 
 
 @pytest.fixture(scope="module")
 def model(spark, rows):
     """Fitted on a sample of the first 600 rows, beside labels that are null, repeated or of no document."""
     labels = [*((n, int(n % 8 == 0)) for n in range(600)), (0, 1), (601, None), (None, 1), (5000, 1)]
-    documents = corpus.with_clashing_columns(corpus.documents(spark, rows + rows[:3] + [(None, None)]), "label", "toxic")
+    documents = corpus.documents(spark, rows + rows[:3] + [(None, None)])
+    documents = corpus.with_clashing_columns(documents, "label", "toxic")
     return NearestExamples(max_examples=500).fit(documents, corpus.table(spark, labels, LABEL_COLUMNS))
 
 
@@ -86,9 +87,9 @@ def test_empty_tables(spark, rows):
     assert {row.score for row in model.score(corpus.documents(spark, rows[:9])).collect()} == {0}
 
 
-def test_query_is_accurate_and_calibrated_on_held_out_labels(spark, small_tables):
-    folder = os.path.join(os.path.dirname(small_tables), "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).join(load_table(spark, folder, "labels"), "doc_id").collect()
+def test_query_is_accurate_and_calibrated_on_held_out_labels(spark, large_tables):
+    labels = load_table(spark, large_tables, "labels")
+    scored = queries.toxicity_scores(spark, large_tables).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     score, predicted, toxic = np.array([(row.score, row.predicted, row.toxic) for row in scored if row.held_out]).T
     assert toxic[predicted == 1].mean() > 0.97 and predicted[toxic == 1].mean() > 0.88
