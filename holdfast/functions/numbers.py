@@ -56,7 +56,7 @@ def number_in(rows: DataFrame, name: str) -> Column:
 
 
 def without_overflow(figure: Callable[[Column, float], Column], value: Column) -> Column:
-    """An aggregate that squares ``value``. It is given the values times a factor that keeps that finite, and the factor."""
+    """An aggregate that squares ``value``. It gets the values times a factor that keeps it finite, and the factor."""
     is_huge = F.max(F.abs(value)) > _HUGE
     return F.when(is_huge, figure(value * SHRINKING_FACTOR, SHRINKING_FACTOR)).otherwise(figure(value, 1.0))
 

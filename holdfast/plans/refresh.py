@@ -35,7 +35,8 @@ def refresh_model(
     scored = assigned
     for name, scorer in (("old_probability", old), ("new_probability", new)):
         scored = scorer.score(scored).withColumnRenamed("probability", name)
-    scores = folder.replace_table("scores", scored.select(ROW_KEY, LABEL, "split", "old_probability", "new_probability"))
+    both = scored.select(ROW_KEY, LABEL, "split", "old_probability", "new_probability")
+    scores = folder.replace_table("scores", both)
     log = in_split(scores, TEST).unpivot(LABEL, ["old_probability", "new_probability"], "model", "score")
     aucs = dict(roc_auc(log).select("model", "roc_auc").collect())
     decision = {"old_roc_auc": aucs["old_probability"], "new_roc_auc": aucs["new_probability"]}

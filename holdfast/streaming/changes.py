@@ -1,4 +1,4 @@
-"""A stream of versions of keyed rows, turned into what each batch adds to the table of newest rows and takes from it."""
+"""A stream of versions of keyed rows, turned into what each batch changes in the table of newest rows."""
 
 from collections.abc import Iterable, Iterator
 
@@ -34,4 +34,5 @@ def newest_changes(versions: DataFrame) -> DataFrame:
     rows = versions.selectExpr("key", "coalesce(at, 0) AS at", "serial", "value", "at IS NOT NULL AS is_version")
     # Thinning each Arrow batch first keeps a key that is restated over and over from flooding one task.
     by_key = rows.mapInPandas(newest_of_each_key, rows.schema).groupBy("key")
-    return by_key.applyInPandasWithState(changes, "change long, value string", _STATE, "append", GroupStateTimeout.NoTimeout)
+    schema = "change long, value string"
+    return by_key.applyInPandasWithState(changes, schema, _STATE, "append", GroupStateTimeout.NoTimeout)

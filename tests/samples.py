@@ -71,7 +71,8 @@ def customer(customer_id: str | None, **changes: object) -> dict:
 
 def request(request_id: int, **changes: object) -> dict:
     at = START + timedelta(minutes=request_id)
-    return {"request_id": request_id, "channel": "web", "submitted_at": at, "received_at": at, **USUAL_FIELDS, **changes}
+    about = {"request_id": request_id, "channel": "web", "submitted_at": at, "received_at": at}
+    return about | USUAL_FIELDS | changes
 
 
 def term(term_id: int, field: str, category: str | None, weight: float, version: int = 1) -> dict:

@@ -15,7 +15,8 @@ N, HUGE = 40, 1e200
 def tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("extreme")
     rows = [
-        samples.customer(f"{n:02}", tenure=n, monthly_charges=2.0 * n, total_charges=str(9 * n), churn="No" if n % 3 else "Yes")
+        samples.customer(f"{n:02}", tenure=n, monthly_charges=2.0 * n, total_charges=str(9 * n))
+        | {"churn": "No" if n % 3 else "Yes"}
         for n in range(N)
     ]
     rows[0] |= {"total_charges": "1e200", "monthly_charges": None}

@@ -15,7 +15,8 @@ def run(spark, small_tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "size"), [(training.tune_logistic, 4), (training.tune_random_forest, 12), (training.tune_boosted_trees, 8)]
+    ("query", "size"),
+    [(training.tune_logistic, 4), (training.tune_random_forest, 12), (training.tune_boosted_trees, 8)],
 )
 def test_searches(run, query, size):
     points = run(query)

@@ -127,7 +127,8 @@ def test_a_broken_snapshot_fails_clearly(spark, tmp_path):
 
 def test_any_csv_is_profiled_and_typed_with_its_line_breaks(spark, tmp_path):
     source = tmp_path / "parcels.csv"
-    source.write_bytes('no.,kg,floor,note\n1,2.5,3,"two\r\nlines, ""quoted"""\n2,NA,ground, C:\\é \n3,4,,"\n"\n'.encode())
+    text = 'no.,kg,floor,note\n1,2.5,3,"two\r\nlines, ""quoted"""\n2,NA,ground, C:\\é \n3,4,,"\n"\n'
+    source.write_bytes(text.encode())
     report = explore.profile_csv(spark, str(source), str(tmp_path / "report"))
     assert sorted(report["summary"].collect(), key=lambda row: row.column_no) == [
         ("no.", 1, "bigint", 3, 0, 0, 0, None),

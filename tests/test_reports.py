@@ -60,7 +60,11 @@ def check(spark, tmp_path_factory):
     }
     for name, rows in tables.items():
         samples.write_table(folder / f"{name}.parquet", name, rows)
-    return lambda query, expected, where="true": assert_same_rows(query(spark, str(folder)).where(where).collect(), expected)
+
+    def compare(query, expected, where="true"):
+        assert_same_rows(query(spark, str(folder)).where(where).collect(), expected)
+
+    return compare
 
 
 def test_outreach_list(check):
@@ -78,7 +82,8 @@ def test_revenue_at_risk(check):
 
 
 def test_contract_offers(check):
-    offers = [("A", YEARLY, 0.9, 0.75), ("A", BIENNIAL, 0.9, 0.25), ("B", YEARLY, 0.75, 0.5), ("B", BIENNIAL, 0.75, 0.1)]
+    offers = [("A", YEARLY, 0.9, 0.75), ("A", BIENNIAL, 0.9, 0.25)]
+    offers += [("B", YEARLY, 0.75, 0.5), ("B", BIENNIAL, 0.75, 0.1)]
     check(scoring.contract_offer_effects, [(*row, row[1] == BIENNIAL) for row in [*offers, ("C", BIENNIAL, 0.5, 0.1)]])
 
 
@@ -121,7 +126,8 @@ def test_numeric_drift(check):
 
 
 def test_lift(check):
-    deciles = [(1, 1, 1, 0.95, 2.0, 0.5), (3, 1, 0, 0.65, 0.0, 0.5), (6, 1, 1, 0.62, 2.0, 1.0), (8, 1, 0, 0.15, 0.0, 1.0)]
+    deciles = [(1, 1, 1, 0.95, 2.0, 0.5), (3, 1, 0, 0.65, 0.0, 0.5)]
+    deciles += [(6, 1, 1, 0.62, 2.0, 1.0), (8, 1, 0, 0.15, 0.0, 1.0)]
     tied = [("b", 1, 2, 2, 0.9, 2.0, 1.0), ("b", 6, 2, 0, 0.1, 0.0, 1.0)]
     check(evaluation.lift_by_decile, [("a", *decile) for decile in deciles] + tied)
 
