@@ -10,21 +10,19 @@ Both directions are a single scan with no shuffle.
 """
 
 import math
-from array import array
+import struct
 from collections.abc import Callable, Hashable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import SLICE_BYTES, map_texts
-from holdfast.llm.ragged import bounded_ranges
-from holdfast.llm.segments import PreTokenizer, flat_bytes
+from holdfast.llm.batches import in_slices, map_texts
+from holdfast.llm.segments import PreTokenizer, binary_array, flat_bytes
 
 # How many pre-tokens, and how many pairs of tokens, a task remembers.
 _MEMO_ENTRIES = 300_000
@@ -70,19 +68,19 @@ class BacktrackingEncoder:
         self._compatible = _Memo(self._are_compatible)
         self._encoded = _Memo(self._encode_pretoken)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
         if self._automaton is None:
             self._start()
         pretokens = self._splitter.split(texts)
         packed = [self._encoded[pretoken] for pretoken in pretokens.distinct.to_numpy(zero_copy_only=False)]
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(pretokens.codes))
-        return pa.ListArray.from_arrays(offsets[pretokens.offsets] // _ID_BYTES, data.view(np.int32))
+        return binary_array(data, offsets[pretokens.offsets])
 
     def _encode_pretoken(self, pretoken: bytes) -> bytes:
         text = pretoken.decode("latin-1")
         tokens = [text] if text in self._ranks else self._backtrack(text)
-        return array("i", map(self._ranks.get, tokens)).tobytes()
+        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.get, tokens))
 
     def _backtrack(self, text: str) -> list[str]:
         untried = [[] for _ in text]
@@ -132,27 +130,43 @@ class BacktrackingEncoder:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
-def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every whole text. No string is special.
+class Decoder:
+    """Turns ids back into the bytes that they stand for."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ids, self._tokens = pa.array(ranks.values(), pa.uint32()), pa.array(list(ranks), pa.binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each row of ids, or null if the row is null, cut off or holds an unknown id."""
+        is_whole = pc.equal(pc.bit_wise_and(pc.binary_length(ids), _ID_BYTES - 1), 0).fill_null(False)
+        data, offsets = flat_bytes(pc.if_else(is_whole, ids, b""))
+        pieces = self._tokens.take(pc.index_in(data.view("<u4"), self._ids))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets // _ID_BYTES, pieces, mask=pc.invert(is_whole)), b"")
+
+
+def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], decode_again: bool = False) -> DataFrame:
+    """``doc_id`` and the ``ids`` of every whole text, as little-endian unsigned 32-bit integers. No string is special.
+
+    ``decode_again`` adds the ``decoded`` bytes of those ids in the same pass, by which an encoding can be audited.
 
     A null or empty text has no ids. Every input row gives one row, so repeated rows stay repeated, a null id stays
     null and an empty table gives an empty result. Other columns are ignored.
     """
-    encoder = BacktrackingEncoder(ranks)
-    return map_texts(documents, lambda texts: [encoder.encode(texts)], "ids array<int>")
+    encoder, decoder = BacktrackingEncoder(ranks), Decoder(ranks)
 
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)] if decode_again else [ids]
 
-def decoded(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for. They are null if the array is, or holds a null or unknown id."""
-    known_ids, tokens = pa.array(list(ranks.values()), pa.int64()), pa.array(list(ranks), pa.binary())
+    return map_texts(documents, encode, "ids binary, decoded binary" if decode_again else "ids binary")
 
-    def decode_slice(rows: pa.ListArray) -> pa.Array:
-        pieces = tokens.take(pc.index_in(rows.flatten(), known_ids.cast(rows.type.value_type)))
-        offsets = pc.subtract(rows.offsets, rows.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=rows.is_null()), b"")
+
+def decoded(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
+    """:meth:`Decoder.decode` as an expression, for ids that were stored."""
+    decoder = Decoder(ranks)
 
     def decode(rows: pa.Array) -> pa.Array:
-        slices = bounded_ranges(rows.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // _ID_BYTES)
-        return pa.chunked_array([decode_slice(rows[low:high]) for low, high in slices], pa.binary()).combine_chunks()
+        slices = in_slices([pa.record_batch({"ids": rows})], "ids")
+        return pa.chunked_array([decoder.decode(part["ids"]) for part in slices], pa.binary()).combine_chunks()
 
     return F.arrow_udf(decode, "binary")(ids)

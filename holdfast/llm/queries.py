@@ -1,14 +1,11 @@
 """Ready-made ``(spark, folder)`` queries that apply the corpus operators to the standard tables."""
 
-import hashlib
 import warnings
-from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.bpe import decoded, encode_documents
+from holdfast.llm.bpe import encode_documents
 from holdfast.llm.embedding_dedup import PivotIndex
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.licenses import scan_licenses
@@ -60,11 +57,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = read_ranks(vocabulary_path(RANKS_FILE))
-    return encode_documents(load_table(spark, folder, "documents"), ranks).select(
+    return encode_documents(load_table(spark, folder, "documents"), ranks, decode_again=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -90,14 +87,3 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles, and its component at a Jaccard similarity of 0.75."""
     return JaccardJoin().components(load_table(spark, folder, "documents"))
-
-
-def _ids_sha256(ids: str) -> Column:
-    """The digest of an array of ids, written as little-endian unsigned 32-bit integers."""
-
-    def digest(rows: pa.Array) -> pa.Array:
-        values, bounds = rows.values.to_numpy(), pairwise(rows.offsets.to_pylist())
-        digests = [hashlib.sha256(values[low:high].astype("<u4")).hexdigest() for low, high in bounds]
-        return pa.array(digests, pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)
