@@ -106,6 +106,19 @@ class Encoding:
         )
         return F.array(*scaled_numbers(self.scales).values(), *(place.cast("double") for place in places))
 
+    def level_numbers(self) -> dict[str, Column]:
+        """Each categorical field as the number of its level, for the rows that this encoding was learned from."""
+        numbers = {field: {level: n for n, level in enumerate(levels)} for field, levels in self.levels.items()}
+        return {field: lookup(F.col(field), own, default=_UNSEEN) for field, own in numbers.items()}
+
+    def encoded_from_numbers(self, numbering: Encoding) -> Column:
+        """:meth:`encoded` for rows whose categories are the :meth:`level_numbers` of another encoding."""
+        places = []
+        for field, levels in self.indicated.items():
+            own = {level: place for place, level in enumerate(levels)}
+            places.append(F.get(constant_array(own.get(level, len(own)) for level in numbering.levels[field]), field))
+        return F.array(*scaled_numbers(self.scales).values(), *places)
+
     def dense(self, encoded: Column) -> Column:
         """An encoded row as an array with a double for every slot."""
         blocks = [F.slice(encoded, 1, len(self.scales))]

@@ -94,7 +94,10 @@ def encode_folds(dealt: DataFrame, folds: int, spec: FeatureSpec = SUBSCRIBERS)
 def _training_sets(
     clean: DataFrame, subsets: Sequence[Column], spec: FeatureSpec
 ) -> list[tuple[TrainingSet, DataFrame]]:
-    """For each condition, the rows that meet it as a training set, and the other rows in that set's encoding."""
+    """For each condition, the rows that meet it as a training set, and the other rows in that set's encoding.
+
+    The first condition must hold for all rows. They are stored once, with their categories as level numbers.
+    """
     spark = clean.sparkSession
     counts, encodings = run_concurrently(
         spark, lambda: ClassCounts.of_each(clean, subsets), lambda: Encoding.learn_each(clean, subsets, spec)
@@ -103,10 +106,14 @@ def _training_sets(
         if not all(own):
             raise ValueError(f"Training needs both classes, but {own.positives} of {own.total} rows have label 1.")
 
+    membership = F.array(*subsets).alias("_is_member")
+    stored = clean.select(ROW_KEY, LABEL, *spec.fields, membership).withColumns(encodings[0].level_numbers())
+    stored = checkpointed(stored)
+
     def encode(index: int) -> tuple[TrainingSet, DataFrame]:
-        features = evaluated_once(encodings[index].encoded()).alias(FEATURES)
-        sides = subsets[index], ~subsets[index]
-        inside, outside = (clean.where(side).select(ROW_KEY, LABEL, features) for side in sides)
+        features = evaluated_once(encodings[index].encoded_from_numbers(encodings[0])).alias(FEATURES)
+        is_member = F.col("_is_member")[index]
+        inside, outside = (stored.where(side).select(ROW_KEY, LABEL, features) for side in (is_member, ~is_member))
         return TrainingSet(inside, FeatureEncoder.of(encodings[index], spec), counts[index]), outside
 
     return list(map(encode, range(len(subsets))))

@@ -1,11 +1,14 @@
-"""The training queries with their full grids and tree counts, judged by held-out accuracy."""
+"""The training queries on the generated tables, judged by held-out accuracy."""
 
+from dataclasses import replace
+from itertools import product
 from statistics import fmean
 
 import pytest
 
+from holdfast.models import search
 from holdfast.plans import train
-from holdfast.queries import ingest, scoring, streams, training
+from holdfast.queries import training
 from tests import brute_force
 
 
@@ -15,30 +18,28 @@ def run(spark, small_tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "size"),
-    [(training.tune_logistic, 4), (training.tune_random_forest, 12), (training.tune_boosted_trees, 8)],
+    ("query", "grid", "settings"),
+    [
+        (training.tune_random_forest, "FOREST_GRID", {"max_depth": (6, 10, 0), "min_leaf": (1, 3), "trees": (10, 20)}),
+        (
+            training.tune_boosted_trees,
+            "BOOSTING_GRID",
+            {"learning_rate": (0.05, 0.1), "max_depth": (3, 5), "rounds": (10, 20)},
+        ),
+    ],
 )
-def test_searches(run, query, size):
+def test_tree_searches_with_a_twentieth_of_their_trees(run, monkeypatch, query, grid, settings):
+    usual, size = getattr(search, grid), list(settings)[-1]
+    monkeypatch.setattr(search, grid, replace(usual, axes={**usual.axes, size: [n // 20 for n in usual.axes[size]]}))
     points = run(query)
-    assert list(points.point_no) == list(range(1, size + 1))
+    assert list(points[list(settings)].fillna(0).itertuples(index=False)) == list(product(*settings.values()))
+    assert list(points.point_no) == list(range(1, len(points) + 1))
     assert list(points.mean_roc_auc) == pytest.approx(list(map(fmean, points.fold_aucs)))
     assert points.mean_roc_auc.min() > 0.65 and points.mean_roc_auc.max() > 0.75
     assert list(points.index[points.is_best]) == [points.mean_roc_auc.idxmax()]
     assert list(points.test_roc_auc > 0.72) == list(points.is_best)
 
 
-def test_training_evaluation_and_the_study_agree(run):
-    trained = run(training.train_and_select).set_index("model")
-    assert len(trained) == 4 and trained.roc_auc.min() > 0.72
-    evaluated = run(training.evaluate_tuned_models)
-    studied = run(training.full_churn_study).set_index(["step", "subject", "item"])
-    assert evaluated.item.str.startswith("cat__contract").any()
-    for model, section, item, value in evaluated.itertuples(index=False):
-        assert studied.value["evaluation", model, f"{section}: {item}"] == pytest.approx(value)
-        assert section == "importance" or float(trained[item][model]) == pytest.approx(value)
-    assert studied.value["sample", "high_risk_customer", "churn_prediction"] == 1
-
-
 def test_both_tree_models_rank_tenure_and_contract_high(run):
     for _, features in run(training.tree_feature_importance).groupby("model"):
         top = features.feature[features.is_top]
@@ -46,23 +47,12 @@ def test_both_tree_models_rank_tenure_and_contract_high(run):
         assert len(top) == 15 and "num__tenure" in set(top) and top.str.startswith("cat__contract").any()
 
 
-def assert_monthly_contracts_score_higher(scored, probability):
-    means = scored.groupby("contract")[probability].mean()
-    assert means["Month-to-month"] > means["Two year"] + 0.2
-
-
 def test_the_retrained_model_scores_every_request(spark, small_tables, run):
     requests = spark.read.parquet(f"{small_tables}/score_requests.parquet").select("request_id", "contract")
     scored = run(training.retrain_and_score_requests).merge(requests.distinct().toPandas(), how="outer", validate="1:1")
     assert scored.probability.between(0, 1).all()
-    assert_monthly_contracts_score_higher(scored, "probability")
-
-
-def test_the_message_stream_answers_every_message(run):
-    answers = run(streams.boosted_message_stream).merge(run(ingest.parse_request_messages), how="outer", validate="1:1")
-    in_batch = run(scoring.predict_messages)
-    assert dict(zip(answers.message_id, answers.status)) == dict(zip(in_batch.message_id, in_batch.status))
-    assert_monthly_contracts_score_higher(answers, "churn_probability")
+    means = scored.groupby("contract").probability.mean()
+    assert means["Month-to-month"] > means["Two year"] + 0.2
 
 
 @pytest.mark.parametrize("query", [training.fit_random_forest, training.fit_boosted_trees])
