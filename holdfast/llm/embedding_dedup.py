@@ -130,27 +130,29 @@ class PivotIndex:
         visits = visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         sides = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
         tiles = visits.withColumns(sides).drop("blocks", "other_block").groupBy("space", "pivot", *sides)
-        return tiles.applyInArrow(lambda tile: self._links(tile), LINK_SUMMARY)
-
-    def _links(self, tile: pa.Table) -> pa.Table:
-        """The links between two blocks of a list. A pair that meets in several lists counts in the lowest."""
-        tile = tile.sort_by("block")
-        height, is_diagonal = pc.sum(pc.equal(tile["block"], tile["low"])).as_py(), tile["low"][0] == tile["high"][0]
-        sides = slice(0, height), slice(0 if is_diagonal else height, len(tile))
-        pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
-
-        def shared(counts: np.ndarray) -> np.ndarray:
-            return overlap_counts(*(Incidence(pivots[side][counts[side]], counts[side].sum(axis=1)) for side in sides))
-
-        in_lower_list = (pivots < tile["pivot"][0].as_py()) & (np.arange(pivots.shape[1]) < self.posted_in)
-        candidates = (shared(pivots >= 0) >= min(self.min_shared, pivots.shape[1])) & (shared(in_lower_list) == 0)
-        left, right = np.nonzero(np.triu(candidates, 1) if is_diagonal else candidates)
-        right += sides[1].start
-
-        units, linked = _unit_rows(tile["vector"]), np.empty(len(left), bool)
-        for part in _row_slices(len(left), units.shape[1]):
-            linked[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= self.threshold
-        return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked])
+        settings = self.posted_in, self.min_shared, self.threshold
+        return tiles.applyInArrow(lambda tile: _links(tile, *settings), LINK_SUMMARY)
+
+
+def _links(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) -> pa.Table:
+    """The links between two blocks of a list. A pair that meets in several lists counts in the lowest."""
+    tile = tile.sort_by("block")
+    height, is_diagonal = pc.sum(pc.equal(tile["block"], tile["low"])).as_py(), tile["low"][0] == tile["high"][0]
+    sides = slice(0, height), slice(0 if is_diagonal else height, len(tile))
+    pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
+
+    def shared(counts: np.ndarray) -> np.ndarray:
+        return overlap_counts(*(Incidence(pivots[side][counts[side]], counts[side].sum(axis=1)) for side in sides))
+
+    in_lower_list = (pivots < tile["pivot"][0].as_py()) & (np.arange(pivots.shape[1]) < posted_in)
+    candidates = (shared(pivots >= 0) >= min(min_shared, pivots.shape[1])) & (shared(in_lower_list) == 0)
+    left, right = np.nonzero(np.triu(candidates, 1) if is_diagonal else candidates)
+    right += sides[1].start
+
+    units, linked = _unit_rows(tile["vector"]), np.empty(len(left), bool)
+    for part in _row_slices(len(left), units.shape[1]):
+        linked[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= threshold
+    return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked])
 
 
 def _vectors_of(embeddings: DataFrame) -> DataFrame:

@@ -148,19 +148,21 @@ class JaccardJoin:
         """Send rows to their tiles as text, which is smaller than their n-grams, and sum up each tile's links."""
         sides = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
         tiles = visits.join(node_texts, "node").withColumns(sides).groupBy(*sides)
-        return tiles.applyInArrow(lambda tile: self._links(tile), LINK_SUMMARY)
-
-    def _links(self, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        texts, height = tile["text"].combine_chunks(), pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
-        is_diagonal = tile["low"][0] == tile["high"][0]
-        above = shingle_sets(texts[:height], self.width)
-        below = above if is_diagonal else shingle_sets(texts[height:], self.width)
-        over, under = self._ratio.as_integer_ratio()
-        linked = overlap_counts(above, below) * np.int64(over + under) >= np.add.outer(above.sizes, below.sizes) * over
-        left, right = np.nonzero(np.triu(linked, 1) if is_diagonal else linked)
-        right += 0 if is_diagonal else height
-        return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left, right)
+        settings = self.width, self._ratio
+        return tiles.applyInArrow(lambda tile: _links(tile, *settings), LINK_SUMMARY)
+
+
+def _links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    tile = tile.sort_by("block")
+    texts, height = tile["text"].combine_chunks(), pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
+    is_diagonal = tile["low"][0] == tile["high"][0]
+    above = shingle_sets(texts[:height], width)
+    below = above if is_diagonal else shingle_sets(texts[height:], width)
+    over, under = threshold.as_integer_ratio()
+    linked = overlap_counts(above, below) * np.int64(over + under) >= np.add.outer(above.sizes, below.sizes) * over
+    left, right = np.nonzero(np.triu(linked, 1) if is_diagonal else linked)
+    right += 0 if is_diagonal else height
+    return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left, right)
 
 
 def _shared_entries(nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ Text repeats itself, so the segments come dictionary-encoded, and costly work is
 
 import re
 import sys
-from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +20,9 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
 
+# A plain dictionary, because a function wrapped by functools.cache could not travel to the tasks by value.
+_class_tables: dict[tuple[str, ...], np.ndarray] = {}
+
 
 class Segments(NamedTuple):
     """The segments of a batch of texts, in reading order.
@@ -55,12 +57,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-@cache
 def _class_table(*classes: str) -> np.ndarray:
     """For each code point, the number from 1 of the regular-expression class that holds it, or else 0.
 
     The tokenizers' own engine is asked, because Python's tables follow another version of Unicode.
     """
+    if classes in _class_tables:
+        return _class_tables[classes]
     points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     everything = points.tobytes().decode("utf-32-le")
     blocks = [everything[low : low + 2**16] for low in range(0, len(everything), 2**16)]
@@ -68,7 +71,7 @@ def _class_table(*classes: str) -> np.ndarray:
     for number, members in enumerate(classes, 1):
         kept = "".join(map(normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str, blocks))
         table[np.frombuffer(kept.encode("utf-32-le"), "<u4")] = number
-    return table
+    return _class_tables.setdefault(classes, table)
 
 
 def _classes_of_bytes(data: np.ndarray, table: np.ndarray) -> np.ndarray:

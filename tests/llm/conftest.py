@@ -1,4 +1,8 @@
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from holdfast.llm.queries import MERGES_FILE, standard_tokenizer
@@ -6,6 +10,27 @@ from holdfast.llm.token_counts import ArrayMerger
 from holdfast.llm.vocabularies import vocabulary_path
 
 
+class BareExecutor(pickle.Unpickler):
+    def find_class(self, module: str, name: str) -> object:
+        assert not module.startswith("holdfast"), f"A task would import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def tasks_do_not_need_the_package_installed():
+    """Everything that any test sends to a task must load on an executor that lacks this library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
+        shipped = dumps(serializer, task)
+        BareExecutor(io.BytesIO(shipped)).load()
+        return shipped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def merger() -> ArrayMerger:
     return standard_tokenizer()
