@@ -2,6 +2,7 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
@@ -23,7 +24,9 @@ def tasks_do_not_need_the_package_installed():
 
     def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
         shipped = dumps(serializer, task)
-        BareExecutor(io.BytesIO(shipped)).load()
+        # A large task comes here twice: as itself, and then as the handle of its broadcast.
+        if not isinstance(task, Broadcast):
+            BareExecutor(io.BytesIO(shipped)).load()
         return shipped
 
     with pytest.MonkeyPatch.context() as patch:
