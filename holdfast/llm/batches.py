@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,11 +12,23 @@ from pyspark.sql.types import StructType
 from holdfast.llm.ragged import bounded_ranges
 
 # Array code needs some twenty times the size of its texts as working memory.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a little under a slice at a time, unless its user has chosen a size.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the heap. The setting is read when a
+    plan runs, which is after an operator has returned, so it stays in place.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -24,6 +36,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the whole ``text`` alone, so that no other column can clash with an operator's own."""
+    use_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.llm.batches import Batches, arrow_schema, in_slices, texts_of
+from holdfast.llm.batches import Batches, arrow_schema, in_slices, texts_of, use_small_batches
 from holdfast.llm.ragged import offsets_of, owners, ranges, run_offsets
 from holdfast.llm.segments import binary_array
 
@@ -121,6 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, shards: int) -> DataFrame
     Other columns travel along. Pieces of equal length are placed in the order of their ids, so the result does not
     depend on how the input is laid out. A length that is null, or that no sequence could take, is an error.
     """
+    use_small_batches(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     fits = F.col("length").between(1, capacity.longest_piece)

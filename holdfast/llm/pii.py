@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Batches, arrow_schema, in_slices, whole_text
+from holdfast.llm.batches import Batches, arrow_schema, in_slices, use_small_batches, whole_text
 from holdfast.llm.entities import EntityFinder, Mention
 from holdfast.llm.expressions import between_bytes, let
 from holdfast.llm.surrogates import surrogate, written_like
@@ -45,6 +45,7 @@ def replace_pii(documents: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("Surrogates need a secret key.")
+    use_small_batches(documents.sparkSession)
     documents = documents.drop("replacements")
     keyed = documents.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_ROW, "row")
     mentions = checkpointed(_mentions(keyed.select(*_ROW, whole_text("row.text").alias("text"))))
