@@ -7,6 +7,10 @@ Two vectors that meet in a list are candidates if their descriptions share enoug
 
 Equal vectors are indexed once. A long list is cut into blocks, and each pair of blocks is a task of its own, which
 returns one row per vector and never one per pair.
+
+Vectors within half a link's angle of one pivot all link with each other, by the triangle inequality. Where they would
+fill a block they are a *crowd*, whose inner links are counted from its size and never measured. So a tight group of
+near copies costs time in proportion to its size. A looser one still needs all its tiles, which spread over all tasks.
 """
 
 import math
@@ -15,7 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Batches
@@ -28,6 +33,12 @@ from holdfast.skew import join_salted
 
 _WORKING_CELLS = 2**21
 
+# A crowd ends this far inside half a link's angle, so that rounding cannot make a false link.
+_ROUNDING = 1e-9
+_NO_CROWD = -1
+_CROWD = ["space", "crowd"]
+_LIST = ["space", "pivot"]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -40,7 +51,7 @@ class PivotIndex:
         min_shared: How many pivots two descriptions must share before the vectors are compared.
         max_pivots: The bound on the sample that pivots are picked from. Below it, the sample grows with the square
             root of the largest label, which balances describing vectors against searching lists.
-        block_rows: About how many vectors a block of a list holds at most. It does not change the result.
+        block_rows: About how many vectors a block of a list holds at most, and the least size of a crowd.
     """
 
     threshold: float = 0.93
@@ -109,29 +120,57 @@ class PivotIndex:
         return pivots[:kept]
 
     def _search(self, nodes: DataFrame) -> DataFrame:
-        pivots = self._pivots(nodes)
-        length = min(self.described_by, len(pivots))
+        described = checkpointed(nodes.withColumn("own", self._description(self._pivots(nodes))))
+        described = described.select(*nodes.columns, "own.*")
+        figures = F.count("*").alias("n_nodes"), F.sum("copies").alias("n_rows"), F.min("node").alias("root")
+        crowds = described.where(F.col("crowd") != _NO_CROWD).groupBy(*_CROWD).agg(*figures)
+        marked = described.join(broadcast_if_small(crowds.where(F.col("n_nodes") >= self.block_rows)), _CROWD, "left")
+        in_crowd = F.isnotnull("root")
+        inner_links = marked.where(in_crowd).select("node", "root", F.col("n_rows") - F.col("copies"))
+
+        crowd = F.when(in_crowd, F.col("crowd")).otherwise(_NO_CROWD).alias("crowd")
+        pivot = F.explode(F.slice("pivots", 1, self.posted_in)).alias("pivot")
+        tiles = self._in_tiles(marked.select(*nodes.columns, "pivots", crowd, pivot)).groupBy(*_LIST, "low", "high")
+        settings = self.posted_in, self.min_shared, self.threshold
+        return tiles.applyInArrow(lambda tile: _links(tile, *settings), LINK_SUMMARY).union(inner_links)
 
-        def nearest_pivots(vectors: pa.Array) -> pa.Array:
-            nearest = np.empty((len(vectors), length), np.int32)
+    def _description(self, pivots: np.ndarray) -> Column:
+        """A vector's nearest ``pivots`` in order, and as ``crowd`` the first if it is within half a link's angle."""
+        length, half_angle_cosine = min(self.described_by, len(pivots)), math.sqrt((1 + self.threshold) / 2)
+
+        def describe(vectors: pa.Array) -> pa.Array:
+            nearest, is_close = np.empty((len(vectors), length), np.int32), np.empty(len(vectors), bool)
             for part in _row_slices(len(vectors), max(pivots.shape)):
                 distances = -_unit_rows(vectors[part], pivots.shape[1]) @ pivots.T
                 chosen = np.sort(np.argpartition(distances, length - 1)[:, :length])
                 order = np.argsort(np.take_along_axis(distances, chosen, 1), kind="stable")
                 nearest[part] = np.take_along_axis(chosen, order, 1)
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * length, nearest.ravel())
-
-        described = checkpointed(nodes.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("vector")))
-        postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, self.posted_in)))
-        lists = postings.groupBy("space", "pivot").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
-        postings = postings.join(broadcast_if_small(lists.where("blocks > 1")), ["space", "pivot"], "left")
-        blocks = F.coalesce("blocks", F.lit(1))
-        visits = postings.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        visits = visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        sides = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
-        tiles = visits.withColumns(sides).drop("blocks", "other_block").groupBy("space", "pivot", *sides)
-        settings = self.posted_in, self.min_shared, self.threshold
-        return tiles.applyInArrow(lambda tile: _links(tile, *settings), LINK_SUMMARY)
+                is_close[part] = -distances.min(axis=1) >= half_angle_cosine + _ROUNDING
+            listed = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * length, nearest.ravel())
+            crowds = np.where(is_close, nearest[:, 0], _NO_CROWD)
+            return pa.StructArray.from_arrays([listed, crowds], ["pivots", "crowd"])
+
+        return F.arrow_udf(describe, "pivots array<int>, crowd int")("vector")
+
+    def _in_tiles(self, postings: DataFrame) -> DataFrame:
+        """Each posting with its ``block``, once for each tile of the blocks ``low`` and ``high`` that it must visit.
+
+        A list's blocks are numbered in one run, crowd by crowd. A member skips those of its own crowd.
+        """
+        parts = postings.groupBy(*_LIST, "crowd").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
+        in_list = W.partitionBy(*_LIST)
+        before = F.sum("blocks").over(in_list.orderBy("crowd")) - F.col("blocks")
+        parts = parts.withColumns({"first": before, "total": F.sum("blocks").over(in_list)})
+        sized = postings.join(broadcast_if_small(parts.where("total > 1")), [*_LIST, "crowd"], "left")
+        sized = sized.fillna({"blocks": 1, "first": 0, "total": 1})
+
+        first, step = F.col("first"), F.col("step")
+        skipped = F.when(F.col("crowd") == _NO_CROWD, 0).otherwise(F.col("blocks"))
+        n_visits = F.col("total") - skipped
+        visits = sized.withColumn("step", F.explode(F.when(n_visits > 0, F.sequence(F.lit(0), n_visits - 1))))
+        block, other = first + F.pmod(F.xxhash64("node"), "blocks"), step + F.when(step >= first, skipped).otherwise(0)
+        sides = {"block": block, "low": F.least(block, other), "high": F.greatest(block, other)}
+        return visits.withColumns(sides).drop("crowd", "blocks", "first", "total", "step")
 
 
 def _links(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) -> pa.Table:

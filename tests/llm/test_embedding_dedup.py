@@ -50,6 +50,29 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_blocks(spark):
     assert sorted(map(tuple, found.collect())) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_crowds_and_the_vectors_round_their_edge_match_brute_force(spark):
+    chance = np.random.default_rng(3)
+    vectors = list(chance.normal(size=(100, 64)))
+    for centre in chance.normal(size=(2, 64)):
+        vectors += [at_cosine(centre, 0.99999, chance) for _ in range(300)]
+        # Each lies opposite another, so those just beyond half a link's angle do not link with that one.
+        edge = [at_cosine(centre, cosine, chance) for cosine in np.linspace(0.975, 0.99, 20)]
+        vectors += edge + [2 * (own @ centre) / (centre @ centre) * centre - own for own in edge]
+    labels = [0] * len(vectors)
+    links = true_links(vectors, labels)
+    roots = smallest_reachable(range(len(vectors)), zip(*np.nonzero(links)))
+    found = PivotIndex(block_rows=50).near_duplicates(embeddings(spark, vectors, labels))
+    assert sorted(map(tuple, found.collect())) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
+
+
+def test_members_of_a_crowd_visit_only_the_blocks_outside_it(spark):
+    postings = [(n, 0, 0, -1 if n < 10 else 3 if n < 30 else 5) for n in range(1030)]
+    postings += [(n, 0, 1, 5) for n in range(30, 1030)]
+    table = corpus.table(spark, postings, "node long, space int, pivot int, crowd int")
+    visits = dict(PivotIndex(block_rows=10)._in_tiles(table).groupBy("node").count().collect())
+    assert visits == {n: 103 if n < 10 else 101 if n < 30 else 3 for n in range(1030)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
