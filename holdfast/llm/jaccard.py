@@ -104,9 +104,19 @@ class JaccardJoin:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The documents, with all their columns, that have the smallest id of their component or no id."""
-        copies = self.components(documents).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-        return documents.join(broadcast_if_small(copies), "doc_id", "left_anti").to(documents.schema)
+        """The documents, with all their columns, that have the smallest id of their component or no id.
+
+        Of rows that repeat both an id and a text with words, one stays: the first when they are written as JSON.
+        """
+        ids = self.components(documents).where("n_shingles > 0").groupBy("doc_id", "component_id").count()
+        is_first = F.col("doc_id") == F.col("component_id")
+        surplus = checkpointed(ids.where(~is_first | (F.col("count") > 1)))
+        kept = documents.join(broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
+        if not (repeated := surplus.where(is_first).select("doc_id")).isEmpty():
+            rows = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+            once = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+            kept = kept.unionByName(rows.groupBy("doc_id", "text").agg(once).select("row.*"))
+        return kept.to(documents.schema.toNullable())
 
     def _in_parts(self, nodes: DataFrame) -> DataFrame:
         """Add ``part``, which deals each ``group`` of rows by hash into as many blocks as it needs."""
@@ -128,15 +138,14 @@ class JaccardJoin:
         known = with_group_figures(known, ["root"], "node", n_rows=(F.sum, F.lit(1)))
         group = F.when(F.col("n_rows") >= _OWN_BLOCKS_FROM, F.xxhash64("root")).otherwise(F.col("group"))
         placed = self._in_parts(checkpointed(known.withColumn("group", group)))
-        placed = placed.select("node", "root", F.xxhash64("group", "part").alias("block"))
+        placed = placed.select("node", "root", "n_rows", F.xxhash64("group", "part").alias("block"))
 
         extent = F.struct(*(f(name).alias(f"{f.__name__}_{name}") for name in ("root", "size") for f in (F.min, F.max)))
         holders = F.sort_array(F.collect_set(F.struct("node", "copies"))).alias("holders")
-        cells = entries.join(placed, "node").groupBy("column", "block").agg(extent.alias("own"), holders)
-        cells = checkpointed(cells)
-        others = cells.select("column", F.col("block").alias("other_block"), F.col("own").alias("other"))
+        largest = F.max(F.struct("n_rows", "root")).alias("largest")
+        cells = entries.join(placed, "node").groupBy("column", "block").agg(extent.alias("own"), largest, holders)
         over, under = self._ratio.as_integer_ratio()
-        meetings = join_salted(cells, others, ["column"], "block").where(
+        meetings = _meetings(checkpointed(cells)).where(
             (F.least("own.min_root", "other.min_root") != F.greatest("own.max_root", "other.max_root"))
             & (F.col("own.max_size") * under >= F.col("other.min_size") * over)
             & (F.col("other.max_size") * under >= F.col("own.min_size") * over)
@@ -165,6 +174,20 @@ def _links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left, right)
 
 
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Pair the blocks that hold one ``column``, unless in both it is held by its largest component alone.
+
+    Those pairs are never formed, since a group of near copies would have the square of its blocks of them.
+    """
+    cells = with_group_figures(cells, ["column"], "block", leader=(F.max, "largest"))
+    is_outside = (F.col("own.min_root") != F.col("leader.root")) | (F.col("own.max_root") != F.col("leader.root"))
+    cells = checkpointed(cells.select("column", "block", "own", "holders", is_outside.alias("is_outside")))
+    # A cell outside the largest component is met from both sides, and one inside it only from outside.
+    met_from = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_outside")))).alias("is_outside")
+    others = cells.select("column", F.col("block").alias("other_block"), F.col("own").alias("other"), met_from)
+    return join_salted(cells, others, ["column", "is_outside"], "block")
+
+
 def _shared_entries(nodes: DataFrame) -> DataFrame:
     """A row per node and ``column`` of its prefix that is in another prefix too, with that column's ``first`` node."""
     entries = nodes.select("node", "size", "copies", F.explode("prefix").alias("column"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm.components import connected_components
 from holdfast.llm.incidence import Incidence, overlap_counts
-from holdfast.llm.jaccard import JaccardJoin
+from holdfast.llm.jaccard import JaccardJoin, _meetings
 from holdfast.llm.shingles import shingle_sets
 from tests.llm import corpus
 from tests.llm.graphs import smallest_reachable
@@ -58,14 +58,28 @@ def test_link_counts_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
-def test_deduplication_keeps_columns_repeated_rows_and_rows_without_id(spark):
+def test_blocks_of_the_largest_component_meet_only_the_others(spark):
+    roots = {block: (7, 7) for block in range(500)} | {500: (7, 9), 501: (3, 3)}
+    cells = [
+        (1, block, {"min_root": low, "max_root": high}, {"n_rows": 500 if low == 7 else 1, "root": low}, [block])
+        for block, (low, high) in roots.items()
+    ]
+    columns = (
+        "column long, block long, own struct<min_root: long, max_root: long>, "
+        "largest struct<n_rows: long, root: long>, holders array<long>"
+    )
+    found = _meetings(corpus.table(spark, cells, columns)).select("block", "other_block").collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in roots for b in roots if max(a, b) >= 500]
+
+
+def test_deduplication_keeps_columns_one_of_repeated_rows_and_rows_without_id(spark):
     text = corpus.prose(50, seed=1)
-    rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, None), (4, None)]
+    rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, None), (4, None), (5, "a"), (5, "b")]
     documents = corpus.with_clashing_columns(corpus.documents(spark, rows), "node", "size", "component_id")
     documents = documents.select("node", "text", "doc_id", "size", "component_id")
     kept = JaccardJoin().deduplicate(documents)
     assert kept.columns == documents.columns
-    assert Counter(row.doc_id for row in kept.collect()) == {1: 2, None: 1, 3: 1, 4: 1}
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1, 3: 1, 4: 1, 5: 2}
 
 
 def test_empty_table(spark):
