@@ -65,27 +65,41 @@ class Capacity:
 
 
 class _Sequences:
-    """The room that is left in the sequences of one shard."""
+    """The room that is left in the open sequences of one shard."""
 
     def __init__(self, capacity: Capacity) -> None:
         self._capacity = capacity
         self._limits = np.array(capacity.limits, np.int64)
         self._scales = np.array(capacity.weights) / self._limits.astype(float) ** 2
         self._room = np.empty((0, len(self._limits)), np.int64)
+        self._numbers, self._n_opened = np.empty(0, np.int64), 0
 
     def place(self, length: int, count: int) -> Iterator[tuple[int, int]]:
-        """The sequence and the offset for each of ``count`` pieces of one length. Ties go to the older sequence."""
-        needs, opened = np.array([length, 1, length**2]), len(self._room)
-        costs = np.concatenate([self._costs(self._room, needs), np.full(count, np.inf)])
-        room = np.concatenate([self._room, np.tile(self._limits, (count, 1))])
-        for _ in range(count):
-            best = int(costs.argmin())
-            if costs[best] == np.inf:
-                best, opened = opened, opened + 1
-            yield best, self._capacity.tokens - room[best, 0]
-            room[best] -= needs
-            costs[best] = self._costs(room[best], needs)
-        self._room = room[:opened]
+        """The sequence and the offset for each of ``count`` pieces of one length. Ties go to the older sequence.
+
+        Taking a piece only lowers a sequence's cost, so the best one stays the best until no more fit into it.
+        """
+        needs = np.array([length, 1, length**2])
+        costs = self._costs(self._room, needs)
+        while count and len(costs) and costs[best := costs.argmin()] < np.inf:
+            taken = min(count, (self._room[best] // needs).min())
+            used = self._capacity.tokens - self._room[best, 0]
+            yield from ((self._numbers[best], used + place * length) for place in range(taken))
+            self._room[best] -= taken * needs
+            costs[best], count = np.inf, count - taken
+        if count:
+            yield from self._open(needs, count)
+
+    def _open(self, needs: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
+        """Put equal pieces into new sequences, and forget all the sequences that are full."""
+        sequence, place = np.divmod(np.arange(count), (self._limits // needs).min())
+        taken = np.bincount(sequence)
+        numbers = self._n_opened + np.arange(len(taken))
+        room = np.concatenate([self._room, self._limits - np.outer(taken, needs)])
+        has_room = (room > 0).all(axis=1)
+        self._room, self._numbers = room[has_room], np.concatenate([self._numbers, numbers])[has_room]
+        self._n_opened += len(taken)
+        return zip(numbers[sequence].tolist(), (place * needs[0]).tolist())
 
     def _costs(self, room: np.ndarray, needs: np.ndarray) -> np.ndarray:
         left = room - needs

@@ -60,6 +60,13 @@ def test_placement_matches_brute_force_when_all_three_capacities_bind(spark, set
     assert {row.doc_id: (row.sequence_id, row.offset) for row in packed} == plain_best_fit(lengths, capacity)
 
 
+def test_very_many_equal_pieces_fill_their_sequences(spark):
+    lengths = "CASE WHEN id < 200000 THEN 2048 WHEN id < 201000 THEN 2000 ELSE 16 END AS length"
+    packed = pack_pieces(spark.range(204_000).selectExpr("id AS doc_id", "0 AS piece", lengths), Capacity(), shards=1)
+    totals = packed.groupBy("sequence_id").sum("length").groupBy("sum(length)").count()
+    assert totals.collect() == [(2048, 201_000)]
+
+
 def test_odd_rows_are_cut_exactly_and_packed_over_several_shards(spark, merger, library_ids):
     rows = corpus.odd_rows() + [(200 + extra, " the" * (2046 + extra)) for extra in range(3)]
     documents = corpus.with_clashing_columns(corpus.documents(spark, rows), "piece", "length", "sequence_id")
