@@ -51,6 +51,8 @@ def in_slices(batches: Batches, column: str = "text", max_rows: int = 30_000) ->
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().clip(min=-(-SLICE_BYTES // max_rows))
         for low, high in bounded_ranges(sizes, SLICE_BYTES):
             yield batch.slice(low, high - low)
+            # Arrow keeps freed memory for itself, where it would count against the executor while a worker idles.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(documents: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import map_texts
-from holdfast.llm.ragged import offsets_of, ranges
+from holdfast.llm.ragged import bounded_ranges, offsets_of, ranges
 from holdfast.llm.segments import PreTokenizer, flat_bytes
 from holdfast.llm.vocabularies import MergeRules, read_merge_rules
 
@@ -23,6 +23,9 @@ TOKEN_LIMIT = 1024
 
 _NO_RANK = np.iinfo(np.uint32).max
 
+# So many symbols are merged side by side. More need more memory, and fewer need more rounds.
+_SYMBOLS_AT_ONCE = 2**19
+
 
 class ArrayMerger:
     """A byte-level BPE tokenizer for whole batches, which gives the ids of the ``tokenizers`` library."""
@@ -57,6 +60,11 @@ class ArrayMerger:
 
     def _merge(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The surviving symbols of the pre-tokens end to end, and how many each has."""
+        spans = list(bounded_ranges(pc.binary_length(pretokens).to_numpy(), _SYMBOLS_AT_ONCE)) or [(0, 0)]
+        symbols, counts = zip(*(self._merge_together(pretokens[low:high]) for low, high in spans))
+        return np.concatenate(symbols), np.concatenate(counts)
+
+    def _merge_together(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         symbols, lengths = self._first_symbols(pretokens)
         homes, rows = offsets_of(lengths), np.arange(len(lengths))
         survivors, counts = np.full(len(symbols), self._row_end, np.int32), np.zeros(len(lengths), np.int64)
