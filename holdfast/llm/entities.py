@@ -14,10 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from holdfast.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, NAME, TITLES
+from holdfast.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, NAME, STREET_PARTICLES, STREET_WORDS, TITLES
 
 EMAIL, PHONE, CARD, IBAN, SSN = "email", "phone", "card", "iban", "ssn"
-IPV4, IPV6, MAC, SECRET = "ipv4", "ipv6", "mac", "secret"
+IPV4, IPV6, MAC, SECRET, STREET = "ipv4", "ipv6", "mac", "secret", "street"
 
 # The leading digits of the large card networks.
 _CARD_ISSUERS = "2[2-7]|3[04-9]|4|5[0-8]|6[0-7]"
@@ -72,6 +72,14 @@ def _secret(value: str) -> str:
     return value.lower() if re.fullmatch("[0-9A-Fa-f]+", value) else value
 
 
+def _unwrapped(value: str) -> str:
+    return "".join(value.split())
+
+
+def _street(value: str) -> str:
+    return _lower(value).replace(",", "")
+
+
 class _Rule(NamedTuple):
     """``context`` and then ``value``, between what ``not_after`` and ``not_before`` forbid. Only the value changes.
 
@@ -90,6 +98,23 @@ class _Rule(NamedTuple):
 _SECRET_NAME = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
 _SECRET_LABEL = _SECRET_NAME + r"""["']?[ \t]{0,3}[=:][ \t]{0,3}"""
 _COUNTRY_CODE = r"\+(?:[17]|[0-9]{3}\b|[0-9]{2})[ .-]?"
+_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,3}"
+
+
+def _street_rule() -> _Rule:
+    """A house number with the name of a street, in the order of each language. A street alone is nobody's address."""
+    words = {language: "|".join(own) for language, own in STREET_WORDS.items()}
+    english, name = words["english"].title(), f"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+    joined, number = f"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{name}", "[1-9][0-9]{0,4}[A-Da-d]?"
+    forms_and_hints = {
+        f"{number} {name} (?:{english})": rf"[0-9][A-Da-d]? [^0-9\n.]+ (?:{english})\b",
+        f"{number},? (?i:{words['french']}) {joined}": f"[0-9][A-Da-d]?,? (?i:{words['french']}) ",
+        f"{_NAME_WORD}(?:{words['german']}) {number}": f"(?:{words['german']}) [1-9]",
+        f"(?i:{words['spanish']}) {joined},? {number}": rf"(?i:{words['spanish']}) [^0-9\n.]+ [1-9]",
+    }
+    forms, hints = "|".join(forms_and_hints), "|".join(forms_and_hints.values())
+    return _Rule(STREET, _street, "", forms, r"\w|\d[.,]", r"\w|[.,]\d", hints)
+
 
 # Where mentions overlap, the one that starts first stays, and then that of the earlier rule.
 _RULES = (
@@ -99,6 +124,9 @@ _RULES = (
     _Rule(SECRET, _secret, "AKIA|ASIA", "[A-Z0-9]{16}"),
     _Rule(SECRET, _secret, "gh[pousr]_|sk-|sk_live_|xox[abprs]-|AIza|Bearer ", r"[A-Za-z0-9_.-]{19,}[A-Za-z0-9]"),
     _Rule(SECRET, _secret, '"', "[0-9A-Fa-f]{32,}", "@", '[^"]'),
+    _Rule(SECRET, _secret, "eyJ", r"[A-Za-z0-9_-]{8,512}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", hint="eyJ"),
+    _Rule(SECRET, _secret, "://", r"[^\s:/@]{0,64}:[^\s/@]{1,256}", "@", r"[^@]|\Z", r"://[^\s/@]+@"),
+    _Rule(SECRET, _unwrapped, r"PRIVATE KEY-----\s+", r"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*", "@"),
     _Rule(CARD, _card, "", r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", r"[\w+]|\d\."),
     _Rule(IBAN, _iban, "", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     _Rule(SSN, _compact, "", "[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}", r"\w|\d-", r"\w|-\d"),
@@ -107,10 +135,9 @@ _RULES = (
     _Rule(IPV4, _address, "", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", r"\w|\d\.", r"\w|\.\d"),
     _Rule(MAC, _compact, "", "[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}", r"\w|\w[:-]", r"[:-]?\w"),
     _Rule(IPV6, _address, "", "[0-9A-Fa-f]{3,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}", r"\w|\w:", r":?\w"),
+    _street_rule(),
 )
 
-_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,3}"
-
 
 class EntityFinder:
     """Finds mentions. A fast automaton picks the texts that may match a rule, and only those are searched."""

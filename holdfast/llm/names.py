@@ -1,4 +1,4 @@
-"""What the PII operator knows about personal names, in lower case."""
+"""What the PII operator knows about the names of people and streets, in lower case."""
 
 FEMALE_NAME, MALE_NAME, NAME = "female_name", "male_name", "name"
 
@@ -28,6 +28,15 @@ TITLES = {
 # Endings of Russian and Greek family names that show gender.
 GENDERED_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский", "ος", "ου", "ης", "ας")
 
+# The words for a street in each language, and the particles that may join them to its name.
+STREET_WORDS = {
+    "english": ("street", "avenue", "road", "lane", "boulevard", "parkway", "st", "ave", "rd", "blvd"),
+    "french": ("rue", "avenue", "boulevard", "impasse", "allée", "quai"),
+    "german": ("straße", "strasse", "gasse", "allee", "weg", "platz"),
+    "spanish": ("calle", "avenida", "paseo"),
+}
+STREET_PARTICLES = ("de", "del", "des", "du", "la", "las", "los")
+
 # The consonants and vowels of which names are made up in each script.
 SOUNDS = {
     "LATIN": ("bcdfghklmnprstvz", "aeiou"),

@@ -37,7 +37,7 @@ def replace_pii(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in their ``text``, and with ``replacements``, in place of any column so named.
 
     Each replacement has its ``kind``, its ``start`` and ``end`` in code points of the original, and the ``surrogate``.
-    Names, e-mail addresses, phone, card, bank account and social security numbers, network addresses and secrets are
+    Names, street, e-mail and network addresses, phone, card, bank account and social security numbers and secrets are
     replaced (:mod:`holdfast.llm.entities`). A surrogate depends on the key and the entity alone, unless it collides.
 
     A null text stays null, and a text without mentions stays as it is. Every input row gives one row, so repeated rows

@@ -7,8 +7,21 @@ import string
 import unicodedata
 from collections.abc import Sequence
 
-from holdfast.llm.entities import CARD, EMAIL, IBAN, IPV4, IPV6, MAC, PHONE, SECRET, SSN, iban_remainder, luhn_remainder
-from holdfast.llm.names import FEMALE_NAME, GIVEN_NAMES, MALE_NAME, NAME, SOUNDS
+from holdfast.llm.entities import (
+    CARD,
+    EMAIL,
+    IBAN,
+    IPV4,
+    IPV6,
+    MAC,
+    PHONE,
+    SECRET,
+    SSN,
+    STREET,
+    iban_remainder,
+    luhn_remainder,
+)
+from holdfast.llm.names import FEMALE_NAME, GIVEN_NAMES, MALE_NAME, NAME, SOUNDS, STREET_PARTICLES, STREET_WORDS
 
 # After so many collisions a format's values may be running out, so each time it is made a little wider.
 _ATTEMPTS_PER_WIDTH = 4
@@ -46,6 +59,8 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
     if kind == IPV6:
         drawn = re.sub("[^:]+", lambda part: draws.pick("123456789") + draws.alike(part[0][1:], "abcdef"), identity)
         return str(ipaddress.ip_address(drawn))
+    if kind == STREET:
+        return " ".join(_street_word(draws, word, extra) for word in identity.split())
     if kind == CARD:
         body = identity[:2] + draws.alike(identity[2:-1])
         return body + str(-luhn_remainder(body + "0") % 10)
@@ -60,6 +75,9 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
 
 def written_like(mention: str, kind: str, identity: str) -> str:
     """A surrogate identity in the case and the layout of the mention that it replaces."""
+    if kind == STREET:
+        words = iter(identity.split())
+        return re.sub("[^ ,]+", lambda word: _cased_like(word[0], next(words)), mention)
     characters = [own for own in identity if own.isalnum()]
     if kind in (*_NAMES, IPV4, IPV6) or len(characters) != sum(map(str.isalnum, mention)):
         return identity.upper() if mention.isupper() else identity.title() if kind in _NAMES else identity
@@ -68,6 +86,20 @@ def written_like(mention: str, kind: str, identity: str) -> str:
     return "".join(new.upper() if own.isupper() else new for own, new in zip(mention, laid_out))
 
 
+def _cased_like(original: str, word: str) -> str:
+    return "".join(new.upper() if own.isupper() else new for own, new in zip(original.ljust(len(word)), word))
+
+
+def _street_word(draws: _Draws, word: str, extra: int) -> str:
+    """Another house number or name. What only says that this is a street stays."""
+    if word in STREET_PARTICLES or any(word in words for words in STREET_WORDS.values()):
+        return word
+    if word[0].isdigit():
+        return draws.pick("123456789") + draws.alike("0" * extra + word[1:], "abcd")
+    ending = next(filter(word.endswith, STREET_WORDS["german"]), "")
+    return draws.alike(word.removesuffix(ending)) + ending
+
+
 def _name(draws: _Draws, kind: str, name: str, extra: int) -> str:
     script = _script(name[0])
     if (script, kind) in GIVEN_NAMES:

@@ -29,10 +29,21 @@ MENTIONS = {
     "İsmail@example.com": ("email", r"[A-Z][a-z]{5}@[a-z]{7}\.com"),
     'TOKEN = "0123456789ABCDEF0123"!!': ("secret", 'TOKEN = "[0-9A-F]{20}"!!'),
     "password: madeUp12345678": ("secret", r"password: [a-z]{4}[A-Z][a-z]\d{8}"),
+    "db://admin:madeUp1@localhost:5432": ("secret", r"db://[a-z]{5}:[a-z]{4}[A-Z][a-z]\d@localhost:5432"),
+    "eyJmadeupaa.madeupbb.madeupcc.": ("secret", r"eyJ([a-z]{8}\.){3}"),
+    f"-----BEGIN PRIVATE KEY-----\n{'Made' * 16}\nUp==\n-----END PRIVATE KEY-----": (
+        "secret",
+        r"-----BEGIN PRIVATE KEY-----\n([A-Z][a-z]{3}){16}\n[A-Z][a-z]==\n-----END PRIVATE KEY-----",
+    ),
+    "at 221B Old Quill Street.": ("street", r"at [1-9]\d\d[A-D] [A-Z][a-z]{2} [A-Z][a-z]{4} Street\."),
+    "12, rue de la Plume": ("street", r"[1-9]\d, rue de la [A-Z][a-z]{4}"),
+    "in der Federstraße 7a": ("street", r"in der [A-Z][a-z]{4}straße [1-9][a-d]"),
+    "Calle del Tintero, 40": ("street", r"Calle del [A-Z][a-z]{6}, [1-9]\d"),
 }
 HARMLESS = (
     "Order 4111111111111112 of 2024-01-15 at 12:30:45 cost 1,234.50, see version 1.2.3.4.5 or 999.1.1.1 and std::cout.",
     "Anna went to Paris with Will. Meet @noon on 127.0.0.1, pi is 3.4111111111111111 and the token: expired.",
+    "Quill Street is 3 miles down the road, at 2.5 Quill Road a mile. See ftp://guest@files or http://localhost:8080",
 )
 
 
@@ -77,6 +88,7 @@ def test_one_entity_has_one_surrogate_however_written_and_another_under_another_
 def test_collisions_in_crowded_formats_are_settled(spark):
     entities = [("ipv4", f"1.{n // 81 + 1}.{n // 9 % 9 + 1}.{n % 9 + 1}") for n in range(729)]
     entities += [("female_name", name) for name in GIVEN_NAMES["GREEK", "female_name"]]
+    entities += [("street", f"{number} avenue road") for number in range(1, 10)]
     assigned = assign_surrogates(corpus.table(spark, entities * 2, "kind string, identity string"), KEY).collect()
     assert sorted(row[:2] for row in assigned) == sorted(entities)
     assert len({value for row in assigned for value in row[1:]}) == 2 * len(entities)
@@ -89,7 +101,7 @@ def test_neighbouring_entities_are_told_apart():
 
 
 def test_odd_rows_and_harmless_texts_stay_as_they_are(spark):
-    rows = [*corpus.odd_rows(), *enumerate(HARMLESS, 200), (202, "a." * 100_000 + " @ " + "1" * 100_000)]
+    rows = [*corpus.odd_rows(), *enumerate(HARMLESS, 200), (299, "a." * 100_000 + " @ " + "1" * 100_000)]
     long = corpus.prose(60_000, seed=1)
     touched = [(300, f"{long} a@example.com"), (300, f"{long} a@example.com"), (None, "😀 a@example.com")]
     documents = corpus.documents(spark, rows + touched)
