@@ -6,7 +6,8 @@ Two vectors that meet in a list are candidates if their descriptions share enoug
 2013), and candidates are verified by their cosine in double precision. So no link is false, though a few are missed.
 
 Equal vectors are indexed once. A long list is cut into blocks, and each pair of blocks is a task of its own, which
-returns one row per vector and never one per pair.
+returns one row per vector and never one per pair. Postings carry their vectors rounded to 16 bits, which settles
+every cosine that is further from the threshold than rounding can move it. Whole vectors are fetched for the rest.
 
 Vectors within half a link's angle of one pivot all link with each other, by the triangle inequality. Where they would
 fill a block they are a *crowd*, whose inner links are counted from its size and never measured. So a tight group of
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import Batches
 from holdfast.llm.components import LINK_SUMMARY, connected_components, summarise_links
 from holdfast.llm.incidence import Incidence, overlap_counts
-from holdfast.llm.ragged import owners, ranges
+from holdfast.llm.ragged import offsets_of, owners, ranges
 from holdfast.llm.samples import bounded_sample
+from holdfast.llm.segments import binary_array, flat_bytes
 from holdfast.runtime import broadcast_if_small, checkpointed
 from holdfast.skew import join_salted
 
@@ -38,6 +40,11 @@ _ROUNDING = 1e-9
 _NO_CROWD = -1
 _CROWD = ["space", "crowd"]
 _LIST = ["space", "pivot"]
+_TILE = [*_LIST, "low", "high"]
+
+_CODE_SCALE = 2**15 - 1
+_VISIT = ["serial", "pivot", "low", "high", "block"]
+_SCREENED = ", ".join([LINK_SUMMARY, *(f"{name} long" for name in _VISIT)])
 
 
 @dataclass(frozen=True)
@@ -120,8 +127,8 @@ class PivotIndex:
         return pivots[:kept]
 
     def _search(self, nodes: DataFrame) -> DataFrame:
-        described = checkpointed(nodes.withColumn("own", self._description(self._pivots(nodes))))
-        described = described.select(*nodes.columns, "own.*")
+        added = {"own": self._description(self._pivots(nodes)), "serial": F.monotonically_increasing_id()}
+        described = checkpointed(nodes.withColumns(added)).select(*nodes.columns, "serial", "own.*")
         figures = F.count("*").alias("n_nodes"), F.sum("copies").alias("n_rows"), F.min("node").alias("root")
         crowds = described.where(F.col("crowd") != _NO_CROWD).groupBy(*_CROWD).agg(*figures)
         marked = described.join(broadcast_if_small(crowds.where(F.col("n_nodes") >= self.block_rows)), _CROWD, "left")
@@ -130,17 +137,26 @@ class PivotIndex:
 
         crowd = F.when(in_crowd, F.col("crowd")).otherwise(_NO_CROWD).alias("crowd")
         pivot = F.explode(F.slice("pivots", 1, self.posted_in)).alias("pivot")
-        tiles = self._in_tiles(marked.select(*nodes.columns, "pivots", crowd, pivot)).groupBy(*_LIST, "low", "high")
+        postings = marked.select("space", "node", "copies", "serial", "pivots", "code", crowd, pivot)
+        return self._verify(self._in_tiles(postings), described).union(inner_links)
+
+    def _verify(self, visits: DataFrame, described: DataFrame) -> DataFrame:
+        """The links in all tiles: first those that codes prove, then those that need the vectors themselves."""
         settings = self.posted_in, self.min_shared, self.threshold
-        return tiles.applyInArrow(lambda tile: _links(tile, *settings), LINK_SUMMARY).union(inner_links)
+        screened = checkpointed(visits.groupBy(*_TILE).applyInArrow(lambda tile: _screen(tile, *settings), _SCREENED))
+        in_doubt = F.isnotnull("serial")
+        again = described.join(broadcast_if_small(screened.where(in_doubt).select(*_VISIT)), "serial")
+        settled = again.groupBy(*_TILE).applyInArrow(lambda tile: _settle(tile, *settings), LINK_SUMMARY)
+        return screened.where(~in_doubt).drop(*_VISIT).union(settled)
 
     def _description(self, pivots: np.ndarray) -> Column:
-        """A vector's nearest ``pivots`` in order, and as ``crowd`` the first if it is within half a link's angle."""
+        """A vector's ``code``, its nearest ``pivots`` in order, and as ``crowd`` the first if it is close enough."""
         length, half_angle_cosine = min(self.described_by, len(pivots)), math.sqrt((1 + self.threshold) / 2)
 
         def describe(vectors: pa.Array) -> pa.Array:
             nearest, is_close = np.empty((len(vectors), length), np.int32), np.empty(len(vectors), bool)
-            for part in _row_slices(len(vectors), max(pivots.shape)):
+            parts = _row_slices(len(vectors), max(pivots.shape))
+            for part in parts:
                 distances = -_unit_rows(vectors[part], pivots.shape[1]) @ pivots.T
                 chosen = np.sort(np.argpartition(distances, length - 1)[:, :length])
                 order = np.argsort(np.take_along_axis(distances, chosen, 1), kind="stable")
@@ -148,9 +164,10 @@ class PivotIndex:
                 is_close[part] = -distances.min(axis=1) >= half_angle_cosine + _ROUNDING
             listed = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * length, nearest.ravel())
             crowds = np.where(is_close, nearest[:, 0], _NO_CROWD)
-            return pa.StructArray.from_arrays([listed, crowds], ["pivots", "crowd"])
+            codes = pa.chunked_array([_codes(vectors[part]) for part in parts], pa.binary()).combine_chunks()
+            return pa.StructArray.from_arrays([listed, crowds, codes], ["pivots", "crowd", "code"])
 
-        return F.arrow_udf(describe, "pivots array<int>, crowd int")("vector")
+        return F.arrow_udf(describe, "pivots array<int>, crowd int, code binary")("vector")
 
     def _in_tiles(self, postings: DataFrame) -> DataFrame:
         """Each posting with its ``block``, once for each tile of the blocks ``low`` and ``high`` that it must visit.
@@ -173,9 +190,27 @@ class PivotIndex:
         return visits.withColumns(sides).drop("crowd", "blocks", "first", "total", "step")
 
 
-def _links(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) -> pa.Table:
-    """The links between two blocks of a list. A pair that meets in several lists counts in the lowest."""
+def _screen(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) -> pa.Table:
+    """The links of a tile that its codes prove, and then the visit of each row that has a pair in doubt."""
+    tile = tile.sort_by("block")
+    proven, in_doubt = _sorted_by_codes(tile, _candidates(tile, posted_in, min_shared), threshold)
+    visits = tile.select(_VISIT).take(np.unique(in_doubt)).cast(pa.schema(dict.fromkeys(_VISIT, pa.int64())))
+    return pa.concat_tables([_summary(tile, proven), visits], promote_options="default")
+
+
+def _settle(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) -> pa.Table:
+    """The links among the pairs that :func:`_screen` left in doubt, by their cosine in double precision."""
     tile = tile.sort_by("block")
+    _, in_doubt = _sorted_by_codes(tile, _candidates(tile, posted_in, min_shared), threshold)
+    return _summary(tile, in_doubt[:, _products(_unit_rows(tile["vector"]), in_doubt) >= threshold])
+
+
+def _summary(tile: pa.Table, pairs: np.ndarray) -> pa.Table:
+    return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), *pairs)
+
+
+def _candidates(tile: pa.Table, posted_in: int, min_shared: int) -> np.ndarray:
+    """The pairs of rows, as columns, that share enough pivots. One that meets in several lists counts in the lowest."""
     height, is_diagonal = pc.sum(pc.equal(tile["block"], tile["low"])).as_py(), tile["low"][0] == tile["high"][0]
     sides = slice(0, height), slice(0 if is_diagonal else height, len(tile))
     pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
@@ -186,12 +221,32 @@ def _links(tile: pa.Table, posted_in: int, min_shared: int, threshold: float) ->
     in_lower_list = (pivots < tile["pivot"][0].as_py()) & (np.arange(pivots.shape[1]) < posted_in)
     candidates = (shared(pivots >= 0) >= min(min_shared, pivots.shape[1])) & (shared(in_lower_list) == 0)
     left, right = np.nonzero(np.triu(candidates, 1) if is_diagonal else candidates)
-    right += sides[1].start
+    return np.stack([left, right + sides[1].start])
 
-    units, linked = _unit_rows(tile["vector"]), np.empty(len(left), bool)
-    for part in _row_slices(len(left), units.shape[1]):
-        linked[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= threshold
-    return summarise_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked])
+
+def _sorted_by_codes(tile: pa.Table, pairs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that link whatever was rounded away, and those for which it may decide.
+
+    Codes multiply as whole numbers, without error, so both passes over a tile doubt the very same pairs.
+    """
+    codes = flat_bytes(tile["code"].combine_chunks())[0].view("<i2").reshape(len(tile), -1).astype(float)
+    moved = math.sqrt(codes.shape[1]) / (2 * _CODE_SCALE)
+    lead, slack = _products(codes, pairs) / _CODE_SCALE**2 - threshold, 2 * moved + moved**2 + _ROUNDING
+    return pairs[:, lead > slack], pairs[:, np.abs(lead) <= slack]
+
+
+def _products(rows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    products = np.empty(pairs.shape[1])
+    for part in _row_slices(len(products), rows.shape[1]):
+        products[part] = np.einsum("ij,ij->i", *rows[pairs[:, part]])
+    return products
+
+
+def _codes(vectors: pa.Array) -> pa.Array:
+    """The vectors at length 1, with each component rounded to a 16-bit integer."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    components = _unit_rows(vectors)[owners(lengths), ranges(0, lengths)]
+    return binary_array(np.rint(components * _CODE_SCALE).astype("<i2"), offsets_of(lengths)).cast(pa.binary())
 
 
 def _vectors_of(embeddings: DataFrame) -> DataFrame:

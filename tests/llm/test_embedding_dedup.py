@@ -65,6 +65,18 @@ def test_crowds_and_the_vectors_round_their_edge_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_cosines_closer_to_the_threshold_than_rounding_are_settled_exactly(spark):
+    chance = np.random.default_rng(4)
+    centre = chance.normal(size=16)
+    vectors = [centre, *(at_cosine(centre, 0.93 + gap, chance) for gap in np.linspace(-2e-6, 2e-6, 60))]
+    labels = [0] * len(vectors)
+    links = true_links(vectors, labels)
+    exhaustive = PivotIndex(max_pivots=2, posted_in=2, min_shared=1, block_rows=16)
+    found = exhaustive.near_duplicates(embeddings(spark, vectors, labels))
+    assert 25 < links[0].sum() < 35
+    assert [row.n_links for row in sorted(found.collect())] == links.sum(axis=1).tolist()
+
+
 def test_members_of_a_crowd_visit_only_the_blocks_outside_it(spark):
     postings = [(n, 0, 0, -1 if n < 10 else 3 if n < 30 else 5) for n in range(1030)]
     postings += [(n, 0, 1, 5) for n in range(30, 1030)]
