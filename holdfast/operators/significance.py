@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.metrics import thresholds
-from holdfast.runtime import checkpointed
-from holdfast.skew import join_salted
+from holdfast.operators.bands import all_tie, band_edges, twice_below, with_band
+from holdfast.runtime import broadcast_if_small, checkpointed
 from holdfast.spec import LABEL, SUBSCRIBERS
 
 STANDARD_ERRORS = 1.96
@@ -19,23 +18,19 @@ def auc_leads(scores: DataFrame, key: str = SUBSCRIBERS.key, standard_errors: fl
     A case is a customer with a label, and of a model's scores for it the highest counts. ``better_model`` is the one
     that leads by more than so many standard errors, if any. Cases are ranked, and never paired with each other.
     """
-    shared = checkpointed(_shared_cases(scores, key))
-    sides = shared.select(*_PAIR, LABEL, F.explode(F.expr("map('a', score_a, 'b', score_b)")).alias("side", "score"))
-    ranked = thresholds(sides, [*_PAIR, "side"]).with_totals(all_negatives="negatives").rows
-    # By label, twice the pairings with the other label that a case with this score has in the right order.
-    twice_right = F.expr("array(2 * tp - positives, 2 * (all_negatives - fp) + negatives)").alias("right")
-    ranked = checkpointed(ranked.select("side", *_PAIR, "score", twice_right))
+    shared = _shared_cases(scores, key)
+    outside = _outscored_by_band(shared)
     for side in "ab":
-        own = ranked.where(F.col("side") == side).drop("side").toDF(*_PAIR, f"score_{side}", f"right_{side}")
-        shared = checkpointed(join_salted(shared, own, [*_PAIR, f"score_{side}"], key))
+        shared = _with_outscored(shared, outside, side)
 
+    # The placement of a case with label 0 counts the cases that it does not outscore. The variance is the same.
     label, n_positive, n_negative = F.col(LABEL), F.col("n_positive"), F.col("n_negative")
-    right_a, right_b = F.get("right_a", label), F.get("right_b", label)
+    under_a, under_b = F.col("outscored_a"), F.col("outscored_b")
     sums = shared.groupBy(*_PAIR).agg(
         F.count_if(label == 1).alias("n_positive"),
         F.count_if(label == 0).alias("n_negative"),
-        *(F.sum((label * own).cast("decimal(20,0)")).alias(name) for name, own in (("a", right_a), ("b", right_b))),
-        *(F.var_samp(F.when(label == own, right_a - right_b)).alias(f"variance_{own}") for own in (0, 1)),
+        *(F.sum((label * own).cast("decimal(20,0)")).alias(name) for name, own in (("a", under_a), ("b", under_b))),
+        *(F.var_samp(F.when(label == own, under_a - under_b)).alias(f"variance_{own}") for own in (0, 1)),
     )
 
     def share(twice: str) -> Column:
@@ -53,9 +48,35 @@ def auc_leads(scores: DataFrame, key: str = SUBSCRIBERS.key, standard_errors: fl
 
 def _shared_cases(scores: DataFrame, key: str) -> DataFrame:
     """A row per case and pair of its models. What is gathered for a case is one score per model."""
-    highest = scores.groupBy(key, LABEL, "model").agg(F.max("score").alias("score"))
-    cases = highest.groupBy(key, LABEL).agg(F.sort_array(F.collect_list(F.struct("model", "score"))).alias("scored"))
+    highest = with_band(scores.groupBy(key, LABEL, "model").agg(F.max("score").alias("score")), band_edges(scores))
+    parts, salts = ("model", "score", "band"), int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cases = highest.groupBy(key, LABEL).agg(F.sort_array(F.collect_list(F.struct(*parts))).alias("scored"))
+    cases = checkpointed(cases.select(F.pmod(F.xxhash64(key), F.lit(salts)).alias("salt"), LABEL, "scored"))
     laters = cases.select("*", F.posexplode("scored").alias("place", "b"))
     pairs = laters.withColumn("a", F.explode(F.slice("scored", 1, F.col("place"))))
-    named = (F.col(side)[name].alias(f"{name}_{side}") for name in ("model", "score") for side in "ab")
-    return pairs.select(F.hash(key).alias(key), LABEL, *named)
+    return pairs.select("salt", LABEL, *(F.col(side)[name].alias(f"{name}_{side}") for name in parts for side in "ab"))
+
+
+def _outscored_by_band(shared: DataFrame) -> DataFrame:
+    """By pair, side and band, and indexed by label, the part of :func:`_with_outscored` that the band alone tells."""
+    sides = shared.select(*_PAIR, LABEL, F.expr("stack(2, 'a', band_a, 'b', band_b) AS (side, band)"))
+    counts = sides.groupBy(*_PAIR, "side", "band").agg(
+        F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")
+    )
+    outside = (
+        twice_below(others, [*_PAIR, "side"], "band") - F.when(all_tie("band"), 0).otherwise(others)
+        for others in map(F.col, ("positives", "negatives"))
+    )
+    return checkpointed(counts.select("side", *_PAIR, "band", F.array(*outside).alias("outside")))
+
+
+def _with_outscored(shared: DataFrame, outside: DataFrame, side: str) -> DataFrame:
+    """Add twice the number of cases with the other label that a case outscores on one side, ties counting half."""
+    band, score, label = f"band_{side}", f"score_{side}", F.col(LABEL)
+    own = outside.where(F.col("side") == side).drop("side").withColumnRenamed("band", band)
+    # Spark's size estimates ignore that a case makes many pairs, so without the hint it may broadcast them all.
+    joined = shared.hint("merge").join(broadcast_if_small(own), [*_PAIR, band])
+    spread = joined.withColumn("part", F.when(all_tie(band), F.col("salt")))
+    positives, negatives = (twice_below(others, [*_PAIR, band, "part"], score) for others in (label, 1 - label))
+    inside = F.when(all_tie(band), 0).when(label == 1, negatives).otherwise(positives)
+    return spread.withColumn(f"outscored_{side}", F.get("outside", label) + inside).drop(band, score, "part", "outside")
