@@ -1,20 +1,28 @@
 """A stream of versions of keyed rows, turned into what each batch changes in the table of newest rows."""
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_STATE = "at long, serial long, value string"
+# A row of state costs a Python call, which takes far longer than a key's own work, so keys share this many rows.
+# A stream's checkpoint holds only for the number that it was started with.
+STATE_BUCKETS = 2**14
+
+# A JSON object from each key of the bucket to its newest at, serial and value.
+_STATE = "newest string"
 
 
 def newest_changes(versions: DataFrame) -> DataFrame:
     """From a stream of ``key``, ``at``, ``serial`` and ``value``, the rows of ``change`` and ``value``.
 
     When a key gets a version that is later in ``at`` and ``serial``, and has another value, that value comes with the
-    change 1 and the one that it replaces with -1. Each key's newest version is kept in the state store, so a batch
-    reads only its own keys. A row without an ``at`` is no version: it passes with the change 0 and leaves no state.
+    change 1 and the one that it replaces with -1. Each key's newest version is kept in the state store, in small
+    buckets, and a batch reads only the buckets of its own keys. A row without an ``at`` is no version: it passes with
+    the change 0 and leaves no state.
     """
 
     def newest_of_each_key(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -22,17 +30,26 @@ def newest_changes(versions: DataFrame) -> DataFrame:
             yield batch.sort_values(["at", "serial"]).drop_duplicates("key", keep="last")
 
     def changes(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *version, is_version = max(row[1:] for batch in batches for row in batch.itertuples(index=False, name=None))
-        if not is_version:
-            yield pd.DataFrame({"change": [0], "value": version[-1:]})
-        elif not state.exists or tuple(version) > state.get:
-            values = [version[-1], *(state.get[-1:] if state.exists else ())]
-            state.update(tuple(version))
-            if len(set(values)) == len(values):
-                yield pd.DataFrame({"change": [1, -1][: len(values)], "value": values})
+        arrived = {}
+        for batch in batches:
+            for key, *version, _bucket in batch.to_numpy(object).tolist():
+                arrived[key] = max(arrived.get(key, version), version)
+        known, newer, changed = json.loads(state.get[0]) if state.exists else {}, {}, []
+        for key, (*version, is_version) in arrived.items():
+            if not is_version:
+                changed.append((0, version[-1]))
+            elif version > known.get(key, []):
+                newer[key], values = version, [version[-1], *known.get(key, [])[-1:]]
+                if len(set(values)) == len(values):
+                    changed += zip((1, -1), values)
+        if newer:
+            state.update((json.dumps(known | newer),))
+        if changed:
+            yield pd.DataFrame(changed, columns=["change", "value"])
 
     rows = versions.selectExpr("key", "coalesce(at, 0) AS at", "serial", "value", "at IS NOT NULL AS is_version")
     # Thinning each Arrow batch first keeps a key that is restated over and over from flooding one task.
-    by_key = rows.mapInPandas(newest_of_each_key, rows.schema).groupBy("key")
+    thinned = rows.mapInPandas(newest_of_each_key, rows.schema)
+    buckets = thinned.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STATE_BUCKETS))).groupBy("bucket")
     schema = "change long, value string"
-    return by_key.applyInPandasWithState(changes, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return buckets.applyInPandasWithState(changes, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
