@@ -70,7 +70,8 @@ def _leaf_counts(state: dict, encoded: DataFrame, turns_right: Callable) -> np.n
     def count(batches: Batches) -> Batches:
         for batch in batches:
             features = feature_matrix(batch[FEATURES])
-            reached = (descend(np.array([turns_right(features, *node) for node in tree])) for tree in trees)
+            turns = (np.packbits([turns_right(features, *node) for node in tree], axis=1) for tree in trees)
+            reached = (descend(own, len(batch)) for own in turns)
             own = np.concatenate([np.bincount(leaves, minlength=n_leaves) for leaves in reached])
             yield pa.record_batch({"leaf": np.arange(len(own)), "n": own})
 
