@@ -8,6 +8,7 @@ Shapley values depend only on which of those few fields a row passes, and can be
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -25,6 +26,9 @@ from holdfast.models.trained import TrainedModel
 # A field's splits on the way to a leaf, each as its threshold and whether the way turns right.
 Tests = tuple[int, tuple[tuple[float, bool], ...]]
 
+# Paths share most of their tests, so a batch remembers the outcomes of this many.
+_REMEMBERED_TESTS = 1024
+
 
 def with_shapley_values(model: TrainedModel, training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``probability``, ``base_value`` and the ``contributions`` of the spec's fields, which sum to the log-odds.
@@ -48,10 +52,16 @@ def with_shapley_values(model: TrainedModel, training: DataFrame, rows: DataFram
     def explain(encoded: pa.Array) -> pa.Array:
         features = feature_matrix(encoded)
         contributions = np.zeros(features.shape)
+
+        @lru_cache(_REMEMBERED_TESTS)
+        def passes(field: int, tests: tuple) -> np.ndarray:
+            return np.all([turns_right(features, field, at) == turn for at, turn in tests], axis=0).view(np.uint8)
+
         for path, table in tables.items():
-            passed = np.zeros(len(encoded), int)
-            for field, tests in path:
-                passed += passed + np.all([turns_right(features, field, at) == turn for at, turn in tests], axis=0)
+            passed = np.zeros(len(encoded), np.min_scalar_type(len(table) - 1))
+            for own in path:
+                passed += passed + passes(*own)
+            passed = passed.astype(np.intp)
             for (field, _), values in zip(path, table.T):
                 contributions[field] += values.take(passed)
         return pa.ListArray.from_arrays(np.arange(len(encoded) + 1) * n_fields, contributions.T.ravel())
