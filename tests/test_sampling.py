@@ -63,3 +63,10 @@ def test_queries_and_jobs_use_the_same_split(spark, awkward_tables):
 )
 def test_class_weights(spark, counts, weights):
     assert {row[1:] for row in with_class_weights(labelled(spark, *counts)).collect()} == weights
+
+
+def test_reading_a_split_hashes_no_key_again(spark, capsys):
+    assigned = assign_splits(labelled(spark, 30, 20))
+    assigned.explain()
+    assert "xxhash64" not in capsys.readouterr().out
+    assert assigned.columns == ["row_key", "label", "split", "fold"]
