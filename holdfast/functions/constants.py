@@ -18,13 +18,18 @@ def constant_array(values: Iterable, element_type: str = "double") -> Column:
 def lookup(category: Column, values: Mapping[str | None, float], default: float) -> Column:
     """The value of a category, or ``default`` if it has none. The key ``None`` matches null.
 
-    Spark searches a map from end to end, so the entries are dealt by a checksum into maps of a few each.
+    Spark searches a map from end to end, so many entries are dealt by a checksum into maps of a few each.
     """
+    kind, names = "int" if isinstance(default, int) else "double", [key for key in values if key is not None]
+    if len(names) <= _BUCKET_SIZE:
+        place = F.coalesce(F.array_position(constant_array(names, "string"), category), F.lit(len(names) + 1))
+        answers = constant_array([default, *map(values.get, names), values.get(None, default)], kind)
+        return F.coalesce(F.get(answers, place.cast("int")), F.lit(default))
     buckets = [{} for _ in range(1 + len(values) // _BUCKET_SIZE)]
     for key, value in values.items():
         if key is not None:
             buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    maps = constant_array(buckets, f"map<string, {'int' if isinstance(default, int) else 'double'}>")
+    maps = constant_array(buckets, f"map<string, {kind}>")
     bucket = F.get(maps, (F.crc32(category.cast("binary")) % len(buckets)).cast("int"))
     found = F.coalesce(F.try_element_at(bucket, category), F.lit(default))
     return F.nvl2(category, found, F.lit(values[None])) if None in values else found

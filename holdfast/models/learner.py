@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.frames import evaluated_once, union_all
+from holdfast.frames import compiled_apart, evaluated_once, union_all
 from holdfast.models.encoding import Encoding
 from holdfast.models.stages import FEATURES, FeatureEncoder
 from holdfast.models.trained import TrainedModel, classify
@@ -113,8 +113,8 @@ def _training_sets(
         if not all(own):
             raise ValueError(f"Training needs both classes, but {own.positives} of {own.total} rows have label 1.")
 
-    membership = F.array(*subsets).alias("_is_member")
-    stored = clean.select(ROW_KEY, LABEL, *spec.fields, membership).withColumns(encodings[0].level_numbers())
+    label, membership = compiled_apart(F.col(LABEL)).alias(LABEL), F.array(*subsets).alias("_is_member")
+    stored = clean.select(ROW_KEY, label, *spec.fields, membership).withColumns(encodings[0].level_numbers())
     stored = checkpointed(stored)
 
     def encode(index: int) -> tuple[TrainingSet, DataFrame]:
