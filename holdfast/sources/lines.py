@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.frames import require_columns
 from holdfast.operators.ordering import OrderedGroups
-from holdfast.runtime import broadcast_if_small, checkpointed
+from holdfast.runtime import broadcast_if_small, checkpointed, compressed_copy
 from holdfast.sources.schemas import EXPORT_LINE_SCHEMA
 from holdfast.sources.tables import Source, is_table, read_table
 from holdfast.sources.versioned import Versions
@@ -62,7 +62,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     file is read in many splits. Each numbers its own lines, and only the splits' line counts are sorted.
     """
     modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = checkpointed(
+    lines = compressed_copy(
         spark.read.text(path).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_name"),
@@ -79,7 +79,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = overall.with_running_sums(last_id="lines").rows.drop("modified_at")
 
     lines_after = F.col("first_serial") + F.col("lines") - 1 - F.col("serial")
-    return lines.join(broadcast_if_small(splits), ["file_name", "split_start"]).select(
+    return lines.hint("merge").join(broadcast_if_small(splits), ["file_name", "split_start"]).select(
         (F.col("last_id") - lines_after).alias("line_id"),
         "file_name",
         "modified_at",
