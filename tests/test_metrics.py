@@ -95,3 +95,13 @@ def test_the_best_candidate_wins_and_never_the_baseline(spark, by, winner):
     rows = [("baseline", 0.99, 0.99), ("boosted_trees", 0.8, 0.9), ("random_forest", 0.8, 0.7), ("other", None, None)]
     results = with_selected(small_table(spark, rows, "model string, roc_auc double, cv_roc_auc double"), by=by)
     assert [row.model for row in results.collect() if row.selected] == [winner]
+
+
+def test_bands_give_exactly_the_auc_of_a_full_sort(spark, sliced):
+    random = np.random.default_rng(0)
+    labels, fine = random.integers(0, 2, 400), random.random(400)
+    scores = {"fine": fine, "coarse": fine.round(1), "flat": np.full(400, 0.5), "zeros": 0.0 * (fine - 0.5)}
+    log = score_log(spark, {**{model: (labels, own) for model, own in scores.items()}, "one class": ([1], [0.3])})
+    expected = dict(metrics.roc_auc(log).select("model", "roc_auc").collect())
+    assert dict(metrics.banded_roc_auc(log.repartition(3)).collect()) == expected
+    assert metrics.banded_roc_auc(log.limit(0)).collect() == []
