@@ -60,13 +60,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def compressed_copy(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: text takes a fraction of the space, and reads skip unused columns."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
     """A size check that stops reading as soon as the answer is known."""
     return bool(rows.select().offset(limit).take(1))
