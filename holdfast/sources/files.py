@@ -1,6 +1,7 @@
 """Looking at paths through the session's Hadoop file systems, so that any path Spark can read works here."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def first_bytes(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 from holdfast.functions.csv_fields import null_if_spelled_missing
 from holdfast.functions.numbers import parse_as, parse_integer, parse_number
+from holdfast.sources.csv_pieces import read_in_pieces
 
 PROFILE_SCHEMA = (
     "column_name string, column_no int, inferred_type string, n_rows bigint, n_missing bigint, n_not_number bigint, "
@@ -32,10 +33,12 @@ class ColumnProfile(NamedTuple):
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Every field as text, or as null if it is spelled missing. White space and backslashes survive.
 
-    A quoted line break belongs to its value, so a file cannot be split and is read by one task. Files that are known to
-    hold none can be read in parallel with ``multi_line=False``. A record with another number of fields fails the job.
+    A quoted line break belongs to its value, so a large file is first copied into pieces of whole records for tasks to
+    share. ``multi_line=False`` spares that for files known to hold none. A record with another number of fields fails
+    the job.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
+    text = read_in_pieces(spark, path, **options) if multi_line else spark.read.csv(path, **options)
     return text.select(*(null_if_spelled_missing(column_named(name)).alias(name) for name in text.columns))
 
 
